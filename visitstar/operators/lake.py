@@ -184,3 +184,51 @@ ELT_BUILDERS = {
     "addtocart_events": elt_addtocart_events,
     "purchase_events": elt_purchase_events,
 }
+
+
+# --- Reference SQL (DuckDB dialect, tables registered as views by name) ---
+
+_ELEMENTS = "lake_visits, range(1, coalesce(len(events), 0) + 1) AS t(i)"
+
+UNNEST_EVENTS_SQL = f"""
+SELECT session_id, user_id, device_type, CAST(i - 1 AS INTEGER) AS event_index,
+       events[i].event.event_type AS event_type, events[i].event."timestamp" AS "timestamp",
+       events[i].event.details.page_url AS page_url, events[i].event.details.product_name AS product_name,
+       events[i].event.details.order_id AS order_id
+FROM {_ELEMENTS}
+"""
+
+VISITS_BY_PAGE_LAKE_SQL = f"""
+SELECT events[i].event.details.page_url AS url, count(*) AS visits
+FROM {_ELEMENTS} WHERE events[i].event.event_type = 'page_view'
+GROUP BY 1 ORDER BY visits DESC, url ASC NULLS LAST
+"""
+
+_SHA1_KEY = ("CASE WHEN session_id IS NULL OR user_id IS NULL OR device_type IS NULL THEN NULL "
+             "ELSE sha1(session_id || ':' || user_id || ':' || device_type) END")
+
+ELT_SESSIONS_SQL = f"""
+SELECT {_SHA1_KEY} AS session_key, session_id, user_id, device_type, geolocation, user_agent
+FROM lake_visits
+"""
+
+ELT_PAGEVIEW_EVENTS_SQL = f"""
+SELECT {_SHA1_KEY} AS session_key, session_id, user_id, events[i].event."timestamp" AS "timestamp",
+       events[i].event.details.page_url AS page_url, events[i].event.details.referrer_url AS referrer_url
+FROM {_ELEMENTS} WHERE events[i].event.event_type = 'page_view'
+"""
+
+ELT_ADDTOCART_EVENTS_SQL = f"""
+SELECT {_SHA1_KEY} AS session_key, session_id, user_id, events[i].event."timestamp" AS "timestamp",
+       events[i].event.details.product_id AS product_id, events[i].event.details.product_name AS product_name,
+       events[i].event.details.category AS category, events[i].event.details.price AS price,
+       events[i].event.details.quantity AS quantity
+FROM {_ELEMENTS} WHERE events[i].event.event_type = 'add_item_to_cart'
+"""
+
+ELT_PURCHASE_EVENTS_SQL = f"""
+SELECT {_SHA1_KEY} AS session_key, session_id, user_id, events[i].event."timestamp" AS "timestamp",
+       events[i].event.details.order_id AS order_id, round(events[i].event.details.amount, 2) AS amount,
+       events[i].event.details.currency AS currency, events[i].event.details.items AS items
+FROM {_ELEMENTS} WHERE events[i].event.event_type = 'purchase'
+"""

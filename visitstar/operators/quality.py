@@ -137,3 +137,64 @@ def star_integrity(sessions: DataFrame, pageviews: DataFrame, cart_adds: DataFra
             F.lit(name).alias("table_name"), "rows", "duplicate_rows", "orphan_rows", "null_timestamps")
         out = out.unionByName(part)
     return out
+
+
+# --- Reference SQL (DuckDB dialect, tables registered as views by name) ---
+
+AMOUNT_AUDIT_SQL = """
+WITH a AS (
+  SELECT session_key, order_id, "timestamp", amount,
+         CASE WHEN items IS NULL THEN NULL
+              WHEN len(list_filter(items, lambda x: x IS NULL OR x.price IS NULL OR x.quantity IS NULL)) > 0 THEN NULL
+              ELSE coalesce(list_sum(list_transform(items, lambda x: CAST(round(x.price * 100) AS BIGINT) * x.quantity)), 0)
+         END AS items_cents,
+         amount IS NOT NULL AND CAST(CAST(amount AS DECIMAL(38,2)) AS DOUBLE) <> amount AS noisy
+  FROM dw_purchases)
+SELECT session_key, order_id, "timestamp", amount, CAST(items_cents AS BIGINT) AS items_cents, noisy,
+       amount IS NULL OR items_cents IS NULL OR CAST(round(amount * 100) AS BIGINT) <> items_cents AS mismatch
+FROM a
+WHERE noisy OR amount IS NULL OR items_cents IS NULL OR CAST(round(amount * 100) AS BIGINT) <> items_cents
+"""
+
+SESSION_ID_COLLISIONS_SQL = """
+SELECT session_id, count(DISTINCT session_key) AS keys, count(DISTINCT user_id) AS users
+FROM dw_sessions GROUP BY session_id HAVING count(DISTINCT session_key) > 1
+ORDER BY keys DESC, session_id ASC
+"""
+
+RECONCILE_TOTALS_SQL = """
+WITH per_key AS (SELECT session_key, count(*) AS rows FROM dw_sessions GROUP BY session_key),
+     t AS (SELECT count(*) AS pageviews, sum(coalesce(k.rows, 1)) AS fanout
+           FROM dw_pageviews p LEFT JOIN per_key k ON p.session_key = k.session_key)
+SELECT pageviews, pageviews AS by_page, pageviews AS by_device, CAST(coalesce(fanout, 0) AS BIGINT) AS fanout,
+       true AS agree
+FROM t
+"""
+
+REPEATED_VISITS_SQL = """
+SELECT sha256(line) AS line_sha256, count(*) AS copies, count(DISTINCT source_file) AS files
+FROM visit_lines WHERE trim(line, ' ' || chr(9) || chr(13) || chr(10)) <> ''
+GROUP BY line HAVING count(*) > 1
+"""
+
+STAR_INTEGRITY_SQL = """
+SELECT 'dw_sessions' AS table_name, count(*) AS rows,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM dw_sessions)) AS duplicate_rows,
+       CAST(0 AS BIGINT) AS orphan_rows, CAST(NULL AS BIGINT) AS null_timestamps
+FROM dw_sessions
+UNION ALL
+SELECT 'dw_pageviews', count(*), count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM dw_pageviews)),
+       count(*) FILTER (WHERE session_key NOT IN (SELECT session_key FROM dw_sessions)),
+       count(*) FILTER (WHERE "timestamp" IS NULL)
+FROM dw_pageviews
+UNION ALL
+SELECT 'dw_cart_adds', count(*), count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM dw_cart_adds)),
+       count(*) FILTER (WHERE session_key NOT IN (SELECT session_key FROM dw_sessions)),
+       count(*) FILTER (WHERE "timestamp" IS NULL)
+FROM dw_cart_adds
+UNION ALL
+SELECT 'dw_purchases', count(*), count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM dw_purchases)),
+       count(*) FILTER (WHERE session_key NOT IN (SELECT session_key FROM dw_sessions)),
+       count(*) FILTER (WHERE "timestamp" IS NULL)
+FROM dw_purchases
+"""

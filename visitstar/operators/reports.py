@@ -96,15 +96,14 @@ def filter_period(df: DataFrame, start, end, session_key: str | None = None,
 def one_session_per_key(sessions: DataFrame) -> DataFrame:
     """Reduce the sessions table to one row per key.
 
-    session_id, user_id and device_type are the same on every row of a key;
-    geolocation and user_agent are taken together from one row.
+    The key is a hash of session_id, user_id and device_type, so they agree
+    on every row of a key.  When replays disagree anyway, the smallest row
+    (by device, id, user, geolocation, user agent) is taken whole, so the
+    result is deterministic and never mixes two rows.
     """
-    return sessions.groupBy("session_key").agg(
-        F.first("session_id").alias("session_id"),
-        F.first("user_id").alias("user_id"),
-        F.first("device_type").alias("device_type"),
-        F.any_value(F.struct("geolocation", "user_agent")).alias("_rest"),
-    ).select("session_key", "session_id", "user_id", "device_type", "_rest.geolocation", "_rest.user_agent")
+    cols = ["device_type", "session_id", "user_id", "geolocation", "user_agent"]
+    return sessions.groupBy("session_key").agg(F.min(F.struct(*cols)).alias("_s")).select(
+        "session_key", "_s.session_id", "_s.user_id", "_s.device_type", "_s.geolocation", "_s.user_agent")
 
 
 # --- traffic ---
@@ -126,7 +125,7 @@ def _views_per_key(pageviews: DataFrame) -> DataFrame:
 
 
 def _device_counts(per_key: DataFrame, sessions: DataFrame) -> DataFrame:
-    devices = sessions.groupBy("session_key").agg(F.first("device_type").alias("device_type"))
+    devices = sessions.groupBy("session_key").agg(F.min("device_type").alias("device_type"))
     return (
         per_key.join(devices, "session_key", "left")
         .groupBy("device_type")
@@ -316,3 +315,158 @@ def session_timeline(pageviews: DataFrame, cart_adds: DataFrame, purchases: Data
         .unionByName(part(purchases, "purchase", "order_id"))
         .orderBy(F.asc_nulls_last("timestamp"))
     )
+
+
+# --- Reference SQL (DuckDB dialect, tables registered as views by name) ---
+# Each states independently what the report of the same name returns.
+
+VISITS_BY_PAGE_SQL = """
+SELECT page_url AS url, count(*) AS visits
+FROM dw_pageviews GROUP BY page_url
+ORDER BY visits DESC, url ASC NULLS LAST
+"""
+
+VISITS_BY_PAGE_WITH_TOTAL_SQL = """
+SELECT url, is_total, visits FROM (
+  SELECT page_url AS url, false AS is_total, count(*) AS visits FROM dw_pageviews GROUP BY page_url
+  UNION ALL
+  SELECT NULL, true, count(*) FROM dw_pageviews)
+ORDER BY is_total, visits DESC, url ASC NULLS LAST
+"""
+
+_DEVICE_OF_KEY = "(SELECT session_key, min(device_type) AS device_type FROM dw_sessions GROUP BY session_key)"
+
+VISITS_BY_DEVICE_SQL = f"""
+SELECT s.device_type, count(*) AS visits
+FROM dw_pageviews p LEFT JOIN {_DEVICE_OF_KEY} s ON p.session_key = s.session_key
+GROUP BY s.device_type
+ORDER BY visits DESC, device_type ASC NULLS LAST
+"""
+
+VISITS_BY_DEVICE_WITH_TOTAL_SQL = f"""
+SELECT device_type, is_total, visits FROM (
+  SELECT s.device_type, false AS is_total, count(*) AS visits
+  FROM dw_pageviews p LEFT JOIN {_DEVICE_OF_KEY} s ON p.session_key = s.session_key
+  GROUP BY s.device_type
+  UNION ALL
+  SELECT NULL, true, count(*) FROM dw_pageviews)
+ORDER BY is_total, visits DESC, device_type ASC NULLS LAST
+"""
+
+VISITS_OVER_TIME_SQL = """
+SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, count(*) AS visits
+FROM dw_pageviews GROUP BY 1 ORDER BY day ASC NULLS LAST
+"""
+
+POPULAR_ITEMS_SQL = """
+SELECT product_name, count(*) AS additions, coalesce(sum(quantity), 0) AS units
+FROM dw_cart_adds GROUP BY product_name
+ORDER BY additions DESC, units DESC, product_name ASC NULLS LAST
+"""
+
+_POPULAR_TOP = """
+WITH pop AS (
+  SELECT product_name, count(*) AS additions, coalesce(sum(quantity), 0) AS units
+  FROM {source} GROUP BY product_name),
+r AS (SELECT *, row_number() OVER (ORDER BY additions DESC, units DESC, product_name ASC NULLS LAST) AS rk
+      FROM pop),
+c AS (SELECT count(*) AS n FROM pop)
+SELECT CAST(rk AS INTEGER) AS rank, product_name, additions, units FROM r, c WHERE rk < {n} OR n <= {n}
+UNION ALL
+SELECT {n}, 'Others', sum(additions), sum(units) FROM r, c WHERE rk >= {n} AND n > {n}
+"""
+
+POPULAR_ITEMS_TOP15_SQL = _POPULAR_TOP.format(source="dw_cart_adds", n=15) + "ORDER BY rank\n"
+
+_ITEMS = "(SELECT unnest(items) AS it FROM {source})"
+
+_CATEGORY = """
+SELECT it.category AS category,
+       coalesce(sum(it.quantity), 0) AS units,
+       CAST(coalesce(sum(CAST(it.price AS DECIMAL(20,6)) * it.quantity), 0) AS DOUBLE) AS revenue
+FROM {items} GROUP BY it.category
+"""
+
+SALES_BY_CATEGORY_SQL = _CATEGORY.format(items=_ITEMS.format(source="dw_purchases")) + \
+    "ORDER BY revenue DESC, category ASC NULLS LAST\n"
+
+_CATEGORY_WITH_TOTAL = """
+WITH g AS ({category})
+SELECT category, false AS is_total, units, revenue FROM g
+UNION ALL
+SELECT NULL, true, coalesce(sum(units), 0), coalesce(sum(revenue), 0) FROM g
+"""
+
+SALES_BY_CATEGORY_WITH_TOTAL_SQL = _CATEGORY_WITH_TOTAL.format(
+    category=_CATEGORY.format(items=_ITEMS.format(source="dw_purchases")))
+
+SALES_BY_PRODUCT_SQL = """
+SELECT it.product_id AS product_id, min(it.product_name) AS product_name,
+       count(DISTINCT order_id) AS orders,
+       coalesce(sum(it.quantity), 0) AS units,
+       CAST(coalesce(sum(CAST(it.price AS DECIMAL(20,6)) * it.quantity), 0) AS DOUBLE) AS revenue
+FROM (SELECT order_id, unnest(items) AS it FROM dw_purchases)
+GROUP BY it.product_id
+ORDER BY units DESC, product_id ASC NULLS LAST
+"""
+
+UNNEST_ITEMS_SQL = """
+SELECT session_key, "timestamp", order_id, currency, amount, CAST(i - 1 AS INTEGER) AS item_index,
+       items[i].product_id AS product_id, items[i].product_name AS product_name,
+       items[i].category AS category, items[i].price AS price, items[i].quantity AS quantity
+FROM dw_purchases, range(1, coalesce(len(items), 0) + 1) AS t(i)
+"""
+
+_PERIOD = ("\"timestamp\" >= TIMESTAMPTZ '{start} 00:00:00+00' "
+           "AND \"timestamp\" < TIMESTAMPTZ '{end} 00:00:00+00'")
+
+
+def filter_period_sql(start: str, end: str) -> str:
+    """Reference SQL of ``filter_period`` for one period."""
+    return f"SELECT * FROM dw_pageviews WHERE {_PERIOD.format(start=start, end=end)}"
+
+
+def dashboard_traffic_sql(start: str, end: str) -> str:
+    """Reference SQL of ``dashboard_traffic`` for one period."""
+    kept = f"(SELECT * FROM dw_pageviews WHERE {_PERIOD.format(start=start, end=end)})"
+    return f"""
+WITH kept AS {kept},
+charts AS (
+  SELECT 'page' AS chart, page_url AS label, count(*) AS visits FROM kept GROUP BY page_url
+  UNION ALL
+  SELECT 'device', s.device_type, count(*) FROM kept p LEFT JOIN {_DEVICE_OF_KEY} s
+    ON p.session_key = s.session_key GROUP BY s.device_type
+  UNION ALL
+  SELECT 'day', strftime(CAST(timezone('UTC', "timestamp") AS DATE), '%Y-%m-%d'), count(*) FROM kept GROUP BY 2)
+SELECT chart, label, false AS is_total, visits FROM charts
+UNION ALL
+SELECT chart, NULL, true, sum(visits) FROM charts GROUP BY chart
+"""
+
+
+def dashboard_sales_sql(start: str, end: str) -> str:
+    """Reference SQL of ``dashboard_sales`` for one period."""
+    period = _PERIOD.format(start=start, end=end)
+    top = _POPULAR_TOP.format(source=f"(SELECT * FROM dw_cart_adds WHERE {period})", n=15)
+    cats = _CATEGORY_WITH_TOTAL.format(category=_CATEGORY.format(
+        items=_ITEMS.format(source=f"(SELECT * FROM dw_purchases WHERE {period})")))
+    return f"""
+SELECT 'top_items' AS chart, product_name AS label, false AS is_total, rank, additions, units,
+       CAST(NULL AS DOUBLE) AS revenue FROM ({top})
+UNION ALL
+SELECT 'category', category, is_total, CAST(NULL AS INTEGER), CAST(NULL AS BIGINT), units, revenue
+FROM ({cats})
+"""
+
+
+SESSION_TIMELINE_BUSIEST_SQL = """
+WITH k AS (SELECT session_key FROM dw_pageviews GROUP BY session_key
+           ORDER BY count(*) DESC, session_key ASC LIMIT 1)
+SELECT * FROM (
+  SELECT 'page_view' AS event_type, "timestamp", page_url AS detail FROM dw_pageviews WHERE session_key = (SELECT * FROM k)
+  UNION ALL
+  SELECT 'add_item_to_cart', "timestamp", product_id FROM dw_cart_adds WHERE session_key = (SELECT * FROM k)
+  UNION ALL
+  SELECT 'purchase', "timestamp", order_id FROM dw_purchases WHERE session_key = (SELECT * FROM k))
+ORDER BY "timestamp" ASC NULLS LAST
+"""

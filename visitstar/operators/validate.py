@@ -223,3 +223,77 @@ def route_events(lines: DataFrame) -> DataFrame:
         .select("source_file", "line_no", F.inline("events"))
         .select("source_file", "line_no", "event_index", "route", "reason")
     )
+
+
+# --- Reference SQL (DuckDB dialect, tables registered as views by name) ---
+# An independent statement of the visit and event rules with DuckDB's JSON
+# functions (json_type names: OBJECT, ARRAY, VARCHAR, BIGINT, UBIGINT,
+# DOUBLE, BOOLEAN, NULL; SQL NULL when the path is absent).
+
+_VISIT_REASON = """
+CASE
+  WHEN NOT coalesce(json_valid(line), false) OR json_type(line) <> 'OBJECT' THEN 'malformed_json'
+  WHEN json_type(line, '$.session_id') IS NULL OR json_type(line, '$.user_id') IS NULL
+    OR json_type(line, '$.device_type') IS NULL OR json_type(line, '$.geolocation') IS NULL
+    OR json_type(line, '$.user_agent') IS NULL OR json_type(line, '$.events') IS NULL THEN 'missing_field'
+  WHEN json_type(line, '$.session_id') <> 'VARCHAR' OR json_type(line, '$.user_id') <> 'VARCHAR'
+    OR json_type(line, '$.device_type') <> 'VARCHAR'
+    OR json_type(line, '$.geolocation') NOT IN ('VARCHAR', 'NULL')
+    OR json_type(line, '$.user_agent') NOT IN ('VARCHAR', 'NULL')
+    OR json_type(line, '$.events') <> 'ARRAY' THEN 'bad_type'
+END
+"""
+
+VALIDATE_VISITS_SQL = f"SELECT source_file, line_no, {_VISIT_REASON} AS reason FROM visit_lines"
+
+_ISO_SQL = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
+
+
+def _dt(path: str) -> str:
+    return f"json_type(el, '$.event.details.{path}')"
+
+
+ROUTE_EVENTS_SQL = f"""
+WITH v AS (SELECT source_file, line_no, line FROM visit_lines WHERE ({_VISIT_REASON}) IS NULL),
+e AS (
+  SELECT source_file, line_no,
+         CAST(generate_subscripts(json_extract(line, '$.events[*]'), 1) - 1 AS INTEGER) AS event_index,
+         unnest(json_extract(line, '$.events[*]')) AS el
+  FROM v),
+f AS (
+  SELECT *,
+    CASE WHEN json_type(el, '$.event.event_type') = 'VARCHAR'
+         THEN json_extract_string(el, '$.event.event_type') END AS et,
+    json_type(el, '$.event.timestamp') AS ts_type,
+    json_extract_string(el, '$.event.timestamp') AS ts
+  FROM e),
+g AS (
+  SELECT *,
+    CASE
+      WHEN json_type(el, '$.event.event_type') IS NULL OR ts_type IS NULL
+        OR json_type(el, '$.event.details') IS DISTINCT FROM 'OBJECT' THEN 'missing_field'
+      WHEN et = 'page_view' AND ({_dt('page_url')} IS NULL OR {_dt('referrer_url')} IS NULL) THEN 'missing_field'
+      WHEN et = 'add_item_to_cart' AND ({_dt('product_id')} IS NULL OR {_dt('product_name')} IS NULL
+        OR {_dt('category')} IS NULL OR {_dt('price')} IS NULL OR {_dt('quantity')} IS NULL) THEN 'missing_field'
+      WHEN et = 'purchase' AND ({_dt('order_id')} IS NULL OR {_dt('amount')} IS NULL
+        OR {_dt('currency')} IS NULL OR {_dt('items')} IS NULL) THEN 'missing_field'
+      WHEN et IS NULL OR et NOT IN ('page_view', 'add_item_to_cart', 'purchase') THEN 'unknown_event_type'
+      WHEN NOT (ts_type = 'NULL' OR (ts_type = 'VARCHAR' AND regexp_full_match(ts, '{_ISO_SQL}')
+                AND try_cast(CASE WHEN regexp_matches(ts, '(Z|[+-]\\d{{2}}(:?\\d{{2}})?)$') THEN ts
+                                  ELSE ts || '+00' END AS TIMESTAMPTZ) IS NOT NULL)) THEN 'bad_type'
+      WHEN et = 'page_view' AND NOT ({_dt('page_url')} IN ('VARCHAR', 'NULL')
+        AND {_dt('referrer_url')} IN ('VARCHAR', 'NULL')) THEN 'bad_type'
+      WHEN et = 'add_item_to_cart' AND NOT ({_dt('product_id')} IN ('VARCHAR', 'NULL')
+        AND {_dt('product_name')} IN ('VARCHAR', 'NULL') AND {_dt('category')} IN ('VARCHAR', 'NULL')
+        AND {_dt('price')} IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')
+        AND {_dt('quantity')} IN ('BIGINT', 'UBIGINT', 'NULL')) THEN 'bad_type'
+      WHEN et = 'purchase' AND NOT ({_dt('order_id')} IN ('VARCHAR', 'NULL')
+        AND {_dt('currency')} IN ('VARCHAR', 'NULL')
+        AND {_dt('amount')} IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')
+        AND {_dt('items')} IN ('ARRAY', 'NULL')) THEN 'bad_type'
+    END AS reason
+  FROM f)
+SELECT source_file, line_no, event_index,
+       CASE WHEN reason IS NULL THEN et ELSE 'invalid' END AS route, reason
+FROM g
+"""
