@@ -1,13 +1,14 @@
 """The star schema cut out of split visits, and checks over the split.
 
-Input is the output of ``validate.split_visits``: one row per visit text with
-its verdict and routed events.  Each star table is a filter and projection
-of it, so one parse feeds every output.
+Input is the output of ``validate.split_visits``: one row per event element
+(or one row for a visit without elements) with the visit's verdict and the
+element's route.  Each star table is a filter and projection of it, so one
+parse feeds every output.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitstar import schemas as S
@@ -20,38 +21,35 @@ def accepted(split: DataFrame) -> DataFrame:
     return split.where(F.col("reason").isNull())
 
 
-def routed_events(split: DataFrame, *keep: str) -> DataFrame:
-    """One row per event element of an accepted visit, with ``keep`` visit columns."""
-    return accepted(split).select(*keep, F.inline("events"))
+def visit_rows(split: DataFrame) -> DataFrame:
+    """One row per visit text: the row of its first element, or its only row."""
+    return split.where(F.col("event_index").isNull() | (F.col("event_index") == 0))
+
+
+def routed_events(split: DataFrame) -> DataFrame:
+    """One row per event element of an accepted visit."""
+    return split.where(F.col("reason").isNull() & F.col("event_index").isNotNull())
 
 
 def sessions(split: DataFrame) -> DataFrame:
     """One row per accepted visit: surrogate key and the five attributes."""
-    return accepted(split).select(*S.SESSIONS.fieldNames())
+    return accepted(visit_rows(split)).select(*S.SESSIONS.fieldNames())
+
+
+def _events_of(split: DataFrame, route: str, schema) -> DataFrame:
+    return routed_events(split).where(F.col("route") == route).select(*schema.fieldNames())
 
 
 def pageview_events(split: DataFrame) -> DataFrame:
-    return (
-        routed_events(split, "session_key")
-        .where(F.col("route") == S.PAGE_VIEW)
-        .select(*S.PAGEVIEW_EVENTS.fieldNames())
-    )
+    return _events_of(split, S.PAGE_VIEW, S.PAGEVIEW_EVENTS)
 
 
 def addtocart_events(split: DataFrame) -> DataFrame:
-    return (
-        routed_events(split, "session_key")
-        .where(F.col("route") == S.ADD_TO_CART)
-        .select(*S.ADDTOCART_EVENTS.fieldNames())
-    )
+    return _events_of(split, S.ADD_TO_CART, S.ADDTOCART_EVENTS)
 
 
 def purchase_events(split: DataFrame) -> DataFrame:
-    return (
-        routed_events(split, "session_key")
-        .where(F.col("route") == S.PURCHASE)
-        .select(*S.PURCHASE_EVENTS.fieldNames())
-    )
+    return _events_of(split, S.PURCHASE, S.PURCHASE_EVENTS)
 
 
 STAR_BUILDERS = {
@@ -62,79 +60,63 @@ STAR_BUILDERS = {
 }
 
 
-def dead_letters(split: DataFrame, text: str = "line", visit_payload=None) -> DataFrame:
+def _reject_level() -> Column:
+    return (
+        F.when(F.col("reason").isNotNull(), F.lit(VISIT_LEVEL))
+        .when(F.col("route") == "invalid", F.lit(EVENT_LEVEL))
+    )
+
+
+def dead_letters(split: DataFrame, text: str = "line", visit_payload: Column | None = None) -> DataFrame:
     """Rejected visits (payload: the text unchanged) and rejected events (payload: the element as JSON).
 
-    ``visit_payload`` replaces the payload of visit rejects, for inputs whose
-    rejected rows have no text (bytes that are not UTF-8).
+    ``visit_payload`` stands in for the text of visit rejects that have none
+    (bytes that were not UTF-8).  Both kinds come from one filter of the split.
     """
-    payload = F.col(text) if visit_payload is None else F.coalesce(F.col(text), visit_payload)
-    visits = split.where(F.col("reason").isNotNull()).select(
-        F.lit(VISIT_LEVEL).alias("level"), "reason", payload.alias("payload")
-    )
-    events = (
-        routed_events(split)
-        .where(F.col("route") == "invalid")
-        .select(F.lit(EVENT_LEVEL).alias("level"), "reason", "payload")
+    text_payload = F.col(text) if visit_payload is None else F.coalesce(F.col(text), visit_payload)
+    level = _reject_level()
+    return split.where(level.isNotNull()).select(
+        level.alias("level"),
+        F.coalesce(F.col("reason"), F.col("event_reason")).alias("reason"),
+        F.when(F.col("reason").isNotNull(), text_payload).otherwise(F.col("payload")).alias("payload"),
     )
-    return visits.unionByName(events)
 
 
 def reject_summary(split: DataFrame) -> DataFrame:
-    """Rejects per (level, reason); pairs without rejects are absent.
-
-    Computed in one pass: visit rejects and event rejects are counted by the
-    same aggregation, with map-side partial counts.
-    """
-    per_visit = split.select(
-        F.when(F.col("reason").isNotNull(), F.col("reason")).alias("visit_reason"),
-        F.filter(F.coalesce(F.col("events"), F.array()), lambda e: e["route"] == "invalid").alias("bad"),
+    """Rejects per (level, reason); pairs without rejects are absent."""
+    level = _reject_level()
+    return (
+        split.where(level.isNotNull())
+        .groupBy(level.alias("level"), F.coalesce(F.col("reason"), F.col("event_reason")).alias("reason"))
+        .agg(F.count(F.lit(1)).alias("rejects"))
     )
-    rows = per_visit.select(
-        F.explode(
-            F.concat(
-                F.when(F.col("visit_reason").isNotNull(),
-                       F.array(F.struct(F.lit(VISIT_LEVEL).alias("level"), F.col("visit_reason").alias("reason"))))
-                .otherwise(F.array().cast("array<struct<level:string,reason:string>>")),
-                F.transform("bad", lambda e: F.struct(F.lit(EVENT_LEVEL).alias("level"), e["reason"].alias("reason"))),
-            )
-        ).alias("r")
-    ).select("r.level", "r.reason")
-    return rows.groupBy("level", "reason").agg(F.count(F.lit(1)).alias("rejects"))
 
 
 def row_conservation(split: DataFrame) -> DataFrame:
     """Two laws: lines = sessions + visit rejects; events = routed + event rejects.
 
-    One global aggregate over the split; every count is a sum of per-row
-    numbers, so it runs as a single partial + final aggregation.
+    One global aggregate over the split computes every count.
     """
+    first = F.col("event_index").isNull() | (F.col("event_index") == 0)
     ok = F.col("reason").isNull()
-    n_events = F.when(ok, F.size("events")).otherwise(F.lit(0))
+    element = ok & F.col("event_index").isNotNull()
 
-    def count_route(pred):
-        return F.when(ok, F.size(F.filter("events", pred))).otherwise(F.lit(0))
+    def n(cond: Column) -> Column:
+        return F.coalesce(F.sum(F.when(cond, 1).otherwise(0)), F.lit(0)).cast("bigint")
 
     totals = split.agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum(F.when(ok, 1).otherwise(0)).alias("sessions"),
-        F.sum(F.when(~ok, 1).otherwise(0)).alias("visit_rejects"),
-        F.sum(n_events).alias("events"),
-        F.sum(count_route(lambda e: e["route"].isin(*S.EVENT_TYPES))).alias("star_events"),
-        F.sum(count_route(lambda e: e["route"] == "invalid")).alias("event_rejects"),
+        n(first).alias("lines"),
+        n(first & ok).alias("sessions"),
+        n(first & ~ok).alias("visit_rejects"),
+        n(element).alias("events"),
+        n(element & F.col("route").isin(*S.EVENT_TYPES)).alias("star_events"),
+        n(element & (F.col("route") == "invalid")).alias("event_rejects"),
     )
     laws = F.array(
         F.struct(F.lit("lines").alias("law"), F.col("lines").alias("left"),
                  (F.col("sessions") + F.col("visit_rejects")).alias("right")),
-        F.struct(F.lit("events").alias("law"), F.coalesce(F.col("events"), F.lit(0)).cast("bigint").alias("left"),
-                 F.coalesce(F.col("star_events") + F.col("event_rejects"), F.lit(0)).cast("bigint").alias("right")),
-    )
-    return (
-        totals.select(F.inline(laws))
-        .select(
-            "law",
-            F.col("left").cast("bigint").alias("left"),
-            F.col("right").cast("bigint").alias("right"),
-            (F.col("left") == F.col("right")).alias("holds"),
-        )
+        F.struct(F.lit("events").alias("law"), F.col("events").alias("left"),
+                 (F.col("star_events") + F.col("event_rejects")).alias("right")),
     )
+    return totals.select(F.inline(laws)).select(
+        "law", "left", "right", (F.col("left") == F.col("right")).alias("holds"))

@@ -36,18 +36,13 @@ from pyspark.sql import functions as F
 
 from visitstar import schemas as S
 from visitstar.functions.jsonvalue import (
+    INTEGER_KINDS,
+    NUMBER_KINDS,
     as_array,
     as_double,
     as_integer,
     as_string,
     field,
-    is_array,
-    is_integer,
-    is_null,
-    is_number,
-    is_object,
-    is_string,
-    is_string_or_null,
     parse_json_object,
 )
 from visitstar.functions.keys import session_key_sha1, session_key_sha256
@@ -69,22 +64,6 @@ def _all(cols: list[Column]) -> Column:
     return reduce(lambda a, b: a & b, cols)
 
 
-def visit_reason(doc: Column) -> Column:
-    """Visit-level reject reason for a parsed document (NULL doc = malformed)."""
-    values = {k: field(doc, f"$.{k}") for k in S.VISIT_KEYS}
-    missing = _any([v.isNull() for v in values.values()])
-    bad = _any(
-        [~is_string(values[k]) for k in ("session_id", "user_id", "device_type")]
-        + [~is_string_or_null(values[k]) for k in ("geolocation", "user_agent")]
-        + [as_array(values["events"]).isNull()]
-    )
-    return (
-        F.when(doc.isNull(), F.lit(S.MALFORMED_JSON))
-        .when(missing, F.lit(S.MISSING_FIELD))
-        .when(bad, F.lit(S.BAD_TYPE))
-    )
-
-
 def judge_visits(
     lines: DataFrame,
     text: str = "line",
@@ -97,20 +76,45 @@ def judge_visits(
     ``session_key`` and ``_events`` (the events as ARRAY<VARIANT>, NULL for
     rejected visits).  ``prior_reason`` lets a caller reject rows before
     parsing, for example bytes that are not UTF-8; it wins over the rules.
+
+    Each JSON lookup is computed once into its own column, in steps, so
+    Spark evaluates it once per row rather than once per use.
     """
     last_key_wins(lines.sparkSession)
-    doc = parse_json_object(F.col(text))
-    judged = lines.withColumn("_doc", doc).withColumn("_reason", visit_reason(F.col("_doc")))
-    reason = F.col("_reason") if prior_reason is None else F.coalesce(prior_reason, F.col("_reason"))
-    judged = judged.withColumn("reason", reason)
+    base = lines.columns
+    doc = lines.withColumn("_doc", parse_json_object(F.col(text)))
+    values = doc.withColumns({f"_v_{k}": field(F.col("_doc"), f"$.{k}") for k in S.VISIT_KEYS})
+    typed = values.withColumns(
+        {f"_k_{k}": F.schema_of_variant(F.col(f"_v_{k}")) for k in S.VISIT_KEYS[:5]}
+    ).withColumn("_arr", as_array(F.col("_v_events")))
+
+    def kind(k: str) -> Column:
+        return F.col(f"_k_{k}")
+
+    missing = _any([F.col(f"_v_{k}").isNull() for k in S.VISIT_KEYS])
+    bad = _any(
+        [~F.coalesce(kind(k) == "STRING", F.lit(False)) for k in ("session_id", "user_id", "device_type")]
+        + [~F.coalesce(kind(k).isin("STRING", "VOID"), F.lit(False)) for k in ("geolocation", "user_agent")]
+        + [F.col("_arr").isNull()]
+    )
+    rule = (
+        F.when(F.col("_doc").isNull(), F.lit(S.MALFORMED_JSON))
+        .when(missing, F.lit(S.MISSING_FIELD))
+        .when(bad, F.lit(S.BAD_TYPE))
+    )
+    reason = rule if prior_reason is None else F.coalesce(prior_reason, rule)
+    judged = typed.withColumn("reason", reason)
     accepted = F.col("reason").isNull()
-    attrs = {k: F.when(accepted, as_string(field(F.col("_doc"), f"$.{k}"))) for k in S.VISIT_KEYS[:5]}
+    attrs = {
+        k: F.when(accepted & (kind(k) == "STRING"), F.try_variant_get(F.col(f"_v_{k}"), "$", "string"))
+        for k in S.VISIT_KEYS[:5]
+    }
     keyer = session_key_sha256 if key == "sha256" else session_key_sha1
     return (
         judged.withColumns(attrs)
         .withColumn("session_key", keyer(F.col("session_id"), F.col("user_id"), F.col("device_type")))
-        .withColumn("_events", F.when(accepted, as_array(field(F.col("_doc"), "$.events"))))
-        .drop("_doc", "_reason")
+        .withColumn("_events", F.when(accepted, F.col("_arr")))
+        .select(*base, "reason", *S.VISIT_KEYS[:5], "session_key", "_events")
     )
 
 
@@ -125,65 +129,100 @@ def _item(it: Column) -> Column:
     )
 
 
-def route_event(e: Column, index: Column) -> Column:
-    """Classify one event element and extract its typed columns, as a struct."""
-    ev = field(e, "$.event")
-    et = field(ev, "$.event_type")
-    ts = field(ev, "$.timestamp")
-    det = field(ev, "$.details")
-    kind = as_string(et)
+# Every detail key any event type needs.
+_DETAIL_KEYS = sorted({k for keys in S.NEEDED_KEYS.values() for k in keys})
+_TEXT_KEYS = ("page_url", "referrer_url", "product_id", "product_name", "category", "order_id", "currency")
 
-    def d(k: str) -> Column:
-        return field(det, f"$.{k}")
+EVENT_COLUMNS = (
+    "event_index", "route", "event_reason", "timestamp", "page_url", "referrer_url", "product_id",
+    "product_name", "category", "price", "quantity", "order_id", "amount", "currency", "items", "payload",
+)
 
-    needs = {t: _any([d(k).isNull() for k in keys]) for t, keys in S.NEEDED_KEYS.items()}
-    needed_missing = reduce(lambda acc, t: acc.when(kind == t, needs[t]), S.EVENT_TYPES[1:],
-                            F.when(kind == S.EVENT_TYPES[0], needs[S.EVENT_TYPES[0]])).otherwise(F.lit(False))
-    structural = et.isNull() | ts.isNull() | det.isNull() | ~is_object(det)
+
+def route_elements(elements: DataFrame, element: str = "_e") -> DataFrame:
+    """Classify event elements (one VARIANT per row) and extract their typed columns.
+
+    Adds the columns of ``EVENT_COLUMNS`` except ``event_index``; drops the
+    element.  Rows whose element is SQL NULL (a visit with no events) get
+    NULL in every added column.
+    """
+    keep = [c for c in elements.columns if c != element]
+    e = F.col(element)
+    step1 = elements.withColumn("_ev", field(e, "$.event"))
+    step2 = step1.withColumns({
+        "_et": field(F.col("_ev"), "$.event_type"),
+        "_ts": field(F.col("_ev"), "$.timestamp"),
+        "_det": field(F.col("_ev"), "$.details"),
+    })
+    step3 = step2.withColumns({f"_d_{k}": field(F.col("_det"), f"$.{k}") for k in _DETAIL_KEYS}).withColumns({
+        "_k_det": F.schema_of_variant(F.col("_det")),
+        "_k_et": F.schema_of_variant(F.col("_et")),
+        "_k_ts": F.schema_of_variant(F.col("_ts")),
+    })
+    step4 = step3.withColumns({f"_k_{k}": F.schema_of_variant(F.col(f"_d_{k}")) for k in _DETAIL_KEYS}).withColumns({
+        "_type": F.when(F.col("_k_et") == "STRING", F.try_variant_get(F.col("_et"), "$", "string")),
+        "_ts_text": F.when(F.col("_k_ts") == "STRING", F.try_variant_get(F.col("_ts"), "$", "string")),
+    }).withColumn("_time", iso_timestamp(F.col("_ts_text")))
+
+    kind = {k: F.col(f"_k_{k}") for k in _DETAIL_KEYS}
+    typ = F.col("_type")
+
+    def absent(k: str) -> Column:
+        return F.col(f"_d_{k}").isNull()
 
     def text_ok(k: str) -> Column:
-        return is_string_or_null(d(k))
+        return F.coalesce(kind[k].isin("STRING", "VOID"), F.lit(False))
 
     def number_ok(k: str) -> Column:
-        return is_null(d(k)) | is_number(d(k))
+        return F.coalesce(kind[k].isin("VOID", *NUMBER_KINDS) | kind[k].startswith("DECIMAL"), F.lit(False))
 
-    ts_text = as_string(ts)
-    ts_ok = is_null(ts) | iso_timestamp(ts_text).isNotNull()
+    def integer_ok(k: str) -> Column:
+        return F.coalesce(kind[k].isin("VOID", *INTEGER_KINDS), F.lit(False))
+
+    def array_ok(k: str) -> Column:
+        return F.coalesce((kind[k] == "VOID") | kind[k].startswith("ARRAY"), F.lit(False))
+
+    structural = (
+        F.col("_et").isNull() | F.col("_ts").isNull() | F.col("_det").isNull()
+        | ~F.coalesce(F.col("_k_det").startswith("OBJECT"), F.lit(False))
+    )
+    needed_missing = F.coalesce(
+        F.when(typ == S.PAGE_VIEW, _any([absent(k) for k in S.NEEDED_KEYS[S.PAGE_VIEW]]))
+        .when(typ == S.ADD_TO_CART, _any([absent(k) for k in S.NEEDED_KEYS[S.ADD_TO_CART]]))
+        .when(typ == S.PURCHASE, _any([absent(k) for k in S.NEEDED_KEYS[S.PURCHASE]])),
+        F.lit(False),
+    )
+    ts_ok = F.coalesce(F.col("_k_ts") == "VOID", F.lit(False)) | F.col("_time").isNotNull()
     fields_ok = (
-        F.when(kind == S.PAGE_VIEW, text_ok("page_url") & text_ok("referrer_url"))
-        .when(
-            kind == S.ADD_TO_CART,
-            _all([text_ok("product_id"), text_ok("product_name"), text_ok("category"), number_ok("price")])
-            & (is_null(d("quantity")) | is_integer(d("quantity"))),
-        )
-        .when(
-            kind == S.PURCHASE,
-            text_ok("order_id") & text_ok("currency") & number_ok("amount")
-            & (is_null(d("items")) | is_array(d("items"))),
-        )
+        F.when(typ == S.PAGE_VIEW, text_ok("page_url") & text_ok("referrer_url"))
+        .when(typ == S.ADD_TO_CART, _all([text_ok("product_id"), text_ok("product_name"), text_ok("category"),
+                                          number_ok("price"), integer_ok("quantity")]))
+        .when(typ == S.PURCHASE, _all([text_ok("order_id"), text_ok("currency"), number_ok("amount"),
+                                       array_ok("items")]))
     )
     reason = (
-        F.when(structural | needed_missing, F.lit(S.MISSING_FIELD))
-        .when(~F.coalesce(kind.isin(*S.EVENT_TYPES), F.lit(False)), F.lit(S.UNKNOWN_EVENT_TYPE))
+        F.when(e.isNull(), F.lit(None))
+        .when(structural | needed_missing, F.lit(S.MISSING_FIELD))
+        .when(~F.coalesce(typ.isin(*S.EVENT_TYPES), F.lit(False)), F.lit(S.UNKNOWN_EVENT_TYPE))
         .when(~(ts_ok & fields_ok), F.lit(S.BAD_TYPE))
     )
-    return F.struct(
-        index.cast("int").alias("event_index"),
-        F.when(reason.isNull(), kind).otherwise(F.lit(INVALID)).alias("route"),
-        reason.alias("reason"),
-        iso_timestamp(ts_text).alias("timestamp"),
-        as_string(d("page_url")).alias("page_url"),
-        as_string(d("referrer_url")).alias("referrer_url"),
-        as_string(d("product_id")).alias("product_id"),
-        as_string(d("product_name")).alias("product_name"),
-        as_string(d("category")).alias("category"),
-        as_double(d("price")).alias("price"),
-        as_integer(d("quantity")).alias("quantity"),
-        as_string(d("order_id")).alias("order_id"),
-        as_double(d("amount")).alias("amount"),
-        as_string(d("currency")).alias("currency"),
-        F.transform(as_array(d("items")), _item).alias("items"),
-        F.when(reason.isNotNull(), F.to_json(e)).alias("payload"),
+    texts = {k: F.when(kind[k] == "STRING", F.try_variant_get(F.col(f"_d_{k}"), "$", "string")) for k in _TEXT_KEYS}
+    return step4.withColumn("event_reason", reason).select(
+        *keep,
+        F.when(e.isNotNull(), F.when(F.col("event_reason").isNull(), typ).otherwise(F.lit(INVALID))).alias("route"),
+        "event_reason",
+        F.col("_time").alias("timestamp"),
+        *[texts[k].alias(k) for k in ("page_url", "referrer_url", "product_id", "product_name", "category")],
+        F.when(number_ok("price") & ~F.coalesce(kind["price"] == "VOID", F.lit(False)),
+               F.try_variant_get(F.col("_d_price"), "$", "double")).alias("price"),
+        F.when(kind["quantity"].isin(*INTEGER_KINDS),
+               F.try_variant_get(F.col("_d_quantity"), "$", "bigint")).alias("quantity"),
+        texts["order_id"].alias("order_id"),
+        F.when(number_ok("amount") & ~F.coalesce(kind["amount"] == "VOID", F.lit(False)),
+               F.try_variant_get(F.col("_d_amount"), "$", "double")).alias("amount"),
+        texts["currency"].alias("currency"),
+        F.transform(as_array(F.col("_d_items")), _item).alias("items"),
+        F.when(F.col("event_reason").isNotNull(), F.to_json(e)).alias("payload"),
     )
 
 
@@ -193,16 +232,20 @@ def split_visits(
     prior_reason: Column | None = None,
     key: str = "sha256",
 ) -> DataFrame:
-    """One row per visit text with its verdict and its routed events.
-
-    Columns: every input column, ``reason``, the visit attributes,
-    ``session_key`` and ``events``: ARRAY of routed event structs (see
-    ``route_event``), NULL for rejected visits.  No VARIANT is left, so the
-    result can be written once and split many times.
+    """Visits and their routed events, at the grain of one event element.
+
+    Every input row gives one row per element of its events array, or a
+    single row with NULL ``event_index`` when the visit is rejected or has no
+    events.  Columns: the input columns, the visit verdict ``reason``, the
+    visit attributes and ``session_key``, then ``EVENT_COLUMNS`` (the event's
+    own verdict is ``event_reason``).  No VARIANT is left, so the result can
+    be written once and split into every output.
     """
     judged = judge_visits(lines, text, prior_reason, key)
-    routed = F.transform(F.col("_events"), lambda e, i: route_event(e, i))
-    return judged.withColumn("events", routed).drop("_events")
+    keep = [c for c in judged.columns if c != "_events"]
+    exploded = judged.select(*keep, F.posexplode_outer("_events").alias("event_index", "_e"))
+    routed = route_elements(exploded.withColumn("event_index", F.col("event_index").cast("int")))
+    return routed.select(*keep, *EVENT_COLUMNS)
 
 
 def validate_visits(lines: DataFrame) -> DataFrame:
@@ -219,9 +262,8 @@ def route_events(lines: DataFrame) -> DataFrame:
     """(source_file, line_no, event_index, route, reason) for every event of accepted visits."""
     return (
         split_visits(lines)
-        .where(F.col("reason").isNull())
-        .select("source_file", "line_no", F.inline("events"))
-        .select("source_file", "line_no", "event_index", "route", "reason")
+        .where(F.col("reason").isNull() & F.col("event_index").isNotNull())
+        .select("source_file", "line_no", "event_index", "route", F.col("event_reason").alias("reason"))
     )
 
 

@@ -26,8 +26,8 @@ from visitstar.operators import reports as R
 from visitstar.operators import star as ST
 from visitstar.operators import validate as V
 from visitstar.plans import batch as B
-from visitstar.sinks.tables import MONTH, new_run_id, overwrite_table, write_dead_letters
-from visitstar.sources.readers import read_table, stream_table
+from visitstar.sinks.tables import new_run_id, overwrite_table, write_dead_letters
+from visitstar.sources.readers import read_table, spread, stream_table
 from visitstar.streaming import jobs as J
 from visitstar.streaming.messages import decode_visit_messages as _decode
 from visitstar.streaming.messages import unwrap_push_envelopes as _unwrap
@@ -45,7 +45,7 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def _lines(spark, folder):
-    return _t(spark, folder, "visit_lines")
+    return spread(_t(spark, folder, "visit_lines"))
 
 
 def _lake(spark, folder):

@@ -79,3 +79,20 @@ def stream_table(spark: SparkSession, folder: str, name: str, schema: StructType
 
 def message_schema() -> StructType:
     return S.VISIT_MESSAGES
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over at least ``min_partitions`` tasks before CPU-heavy parsing.
+
+    A large input already splits into many tasks and is returned as it is;
+    a small one (a single file or row group) would otherwise be parsed by a
+    single task while the other cores idle.  The default minimum is the
+    session's default parallelism.
+    """
+    spark = df.sparkSession
+    try:
+        target = min_partitions or spark.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
+        return df
+    return df.repartition(target) if current < target else df
