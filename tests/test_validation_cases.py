@@ -112,22 +112,39 @@ CASES = {
 }
 
 
-def _split(spark, lines):
-    rows = [("f.jsonl", i + 1, line) for i, line in enumerate(lines)]
+def _split(spark, lines, name="f.jsonl"):
+    rows = [(name, i + 1, line) for i, line in enumerate(lines)]
     df = spark.createDataFrame(rows, "source_file string, line_no bigint, line string")
     return V.split_visits(df)
 
 
+@pytest.fixture(scope="module")
+def case_results(spark):
+    """Every case split in one job: per case, sessions, routed events and reject reasons."""
+    rows = [(case, i + 1, line) for case, (lines, *_rest) in CASES.items() for i, line in enumerate(lines)]
+    split = V.split_visits(spark.createDataFrame(rows, "source_file string, line_no bigint, line string"))
+    split = split.cache()
+    sessions = {r[0]: r[1] for r in ST.accepted(ST.visit_rows(split)).groupBy("source_file").count().collect()}
+    routed = {r[0]: r[1] for r in ST.routed_events(split).where(F.col("route") != "invalid")
+              .groupBy("source_file").count().collect()}
+    letters: dict[str, list[str]] = {}
+    lv = ST._reject_level()
+    for r in split.where(lv.isNotNull()).select(
+            "source_file", F.coalesce(F.col("reason"), F.col("event_reason"))).collect():
+        letters.setdefault(r[0], []).append(r[1])
+    total_letters = ST.dead_letters(split).count()
+    split.unpersist()
+    assert total_letters == sum(len(v) for v in letters.values())
+    return sessions, routed, letters
+
+
 @pytest.mark.parametrize("case", sorted(CASES))
-def test_split_counts_and_reasons(spark, case):
-    lines, n_sessions, n_routed, n_rejects, reasons = CASES[case]
-    split = _split(spark, lines)
-    sessions = ST.sessions(split).count()
-    routed = sum(ST.STAR_BUILDERS[n](split).count() for n in ("pageview_events", "addtocart_events",
-                                                              "purchase_events"))
-    letters = ST.dead_letters(split).collect()
-    assert (sessions, routed, len(letters)) == (n_sessions, n_routed, n_rejects)
-    assert {r["reason"] for r in letters} == reasons
+def test_split_counts_and_reasons(case_results, case):
+    _lines, n_sessions, n_routed, n_rejects, reasons = CASES[case]
+    sessions, routed, letters = case_results
+    got = (sessions.get(case, 0), routed.get(case, 0), len(letters.get(case, [])))
+    assert got == (n_sessions, n_routed, n_rejects)
+    assert set(letters.get(case, [])) == reasons
 
 
 def test_repeated_keys_last_one_counts(spark):
