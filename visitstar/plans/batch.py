@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from visitstar import schemas as S
 from visitstar.functions.text import decode_utf8, payload_text
@@ -35,11 +36,19 @@ class BatchOutputs:
     run_id: str
     tables: dict[str, str] = field(default_factory=dict)
     fmt: dict[str, str] = field(default_factory=dict)
+    schemas: dict[str, StructType] = field(default_factory=dict)
+
+    def record(self, name: str, path: str, schema: StructType, fmt: str = "parquet") -> None:
+        self.tables[name] = path
+        self.schemas[name] = schema
+        self.fmt[name] = fmt
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
+        """Read one output back; the explicit schema lets an empty table be read."""
+        reader = spark.read.schema(self.schemas[name]) if name in self.schemas else spark.read
         if self.fmt.get(name) == "json":
-            return spark.read.schema(S.DEAD_LETTERS).json(self.tables[name])
-        return spark.read.parquet(self.tables[name])
+            return reader.json(self.tables[name])
+        return reader.parquet(self.tables[name])
 
     def counts(self, spark: SparkSession) -> DataFrame:
         """(output, rows) for every output, as read back from storage."""
@@ -50,25 +59,29 @@ class BatchOutputs:
         return stacked.groupBy("output").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def write_event_table(df: DataFrame, path: str, cluster_by: list[str]) -> None:
-    """Write an event table partitioned by UTC month and clustered by key, then time."""
-    overwrite_table(with_month(df), path, partition_by=[MONTH], cluster_by=cluster_by,
-                    tiebreak=["timestamp"])
+def write_event_table(df: DataFrame, path: str, cluster_by: list[str]) -> StructType:
+    """Write an event table partitioned by UTC month and clustered by key, then time.
+
+    Returns the stored schema (the month column included).
+    """
+    rows = with_month(df)
+    overwrite_table(rows, path, partition_by=[MONTH], cluster_by=cluster_by, tiebreak=["timestamp"])
+    return rows.schema
 
 
 def write_star(split: DataFrame, root: str, outputs: BatchOutputs) -> None:
     """Write the four star tables cut from a (staged) split."""
     path = f"{root}/sessions"
-    overwrite_table(ST.sessions(split), path, cluster_by=SESSION_CLUSTER)
-    outputs.tables["sessions"] = path
+    rows = ST.sessions(split)
+    overwrite_table(rows, path, cluster_by=SESSION_CLUSTER)
+    outputs.record("sessions", path, rows.schema)
     write_event_tables(split, root, outputs)
 
 
 def write_event_tables(split: DataFrame, root: str, outputs: BatchOutputs) -> None:
     for name in EVENT_TABLES:
         path = f"{root}/{name}"
-        write_event_table(ST.STAR_BUILDERS[name](split), path, EVENT_CLUSTER)
-        outputs.tables[name] = path
+        outputs.record(name, path, write_event_table(ST.STAR_BUILDERS[name](split), path, EVENT_CLUSTER))
 
 
 def stage_split(spark: SparkSession, lines: DataFrame, root: str, run_id: str,
@@ -96,13 +109,13 @@ def run_batch(spark: SparkSession, lines: DataFrame, root: str, run_id: str | No
     run_id = run_id or new_run_id()
     out = BatchOutputs(root=root, run_id=run_id)
     lake_path = f"{root}/lake"
-    overwrite_table(L.load_lake_typed(lines.where(F.col("line").isNotNull())), lake_path)
-    out.tables["lake"] = lake_path
+    lake = L.load_lake_typed(lines.where(F.col("line").isNotNull()))
+    overwrite_table(lake, lake_path)
+    out.record("lake", lake_path, lake.schema)
     split = stage_split(spark, lines, root, run_id, prior_reason, visit_payload)
     write_star(split, root, out)
-    dl = write_dead_letters(ST.dead_letters(split), f"{root}/dead_letters", run_id)
-    out.tables["dead_letters"] = dl
-    out.fmt["dead_letters"] = "json"
+    path = write_dead_letters(ST.dead_letters(split), f"{root}/dead_letters", run_id)
+    out.record("dead_letters", path, S.DEAD_LETTERS, fmt="json")
     return out
 
 
@@ -112,8 +125,7 @@ def star_partitions(spark: SparkSession, lines: DataFrame, root: str) -> DataFra
     split = stage_split(spark, lines, root, out.run_id)
     write_event_tables(split, root, out)
     parts = [
-        spark.read.parquet(out.tables[name]).select(F.lit(name).alias("table_name"),
-                                                    F.col(MONTH).cast("string").alias("month"))
+        out.read(spark, name).select(F.lit(name).alias("table_name"), F.col(MONTH).cast("string").alias("month"))
         for name in EVENT_TABLES
     ]
     stacked = parts[0].unionByName(parts[1]).unionByName(parts[2])
@@ -129,16 +141,17 @@ def run_elt(spark: SparkSession, lines: DataFrame, root: str) -> BatchOutputs:
     """
     out = BatchOutputs(root=root, run_id=new_run_id())
     lake_path = f"{root}/lake"
-    overwrite_table(L.load_lake_inferred(lines), lake_path)
-    out.tables["lake"] = lake_path
+    lake = L.load_lake_inferred(lines)
+    overwrite_table(lake, lake_path)
+    out.record("lake", lake_path, lake.schema)
     typed = L.load_lake_typed(lines)
     path = f"{root}/sessions"
-    overwrite_table(L.elt_sessions(typed), path, cluster_by=SESSION_CLUSTER)
-    out.tables["sessions"] = path
+    rows = L.elt_sessions(typed)
+    overwrite_table(rows, path, cluster_by=SESSION_CLUSTER)
+    out.record("sessions", path, rows.schema)
     for name, build in L.ELT_BUILDERS.items():
         path = f"{root}/{name}"
-        write_event_table(build(typed), path, L.ELT_CLUSTER)
-        out.tables[name] = path
+        out.record(name, path, write_event_table(build(typed), path, L.ELT_CLUSTER))
     return out
 
 
