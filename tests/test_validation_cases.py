@@ -124,7 +124,7 @@ def case_results(spark):
     rows = [(case, i + 1, line) for case, (lines, *_rest) in CASES.items() for i, line in enumerate(lines)]
     split = V.split_visits(spark.createDataFrame(rows, "source_file string, line_no bigint, line string"))
     split = split.cache()
-    sessions = {r[0]: r[1] for r in ST.accepted(ST.visit_rows(split)).groupBy("source_file").count().collect()}
+    sessions = {r[0]: r[1] for r in ST.session_rows(split).groupBy("source_file").count().collect()}
     routed = {r[0]: r[1] for r in ST.routed_events(split).where(F.col("route") != "invalid")
               .groupBy("source_file").count().collect()}
     letters: dict[str, list[str]] = {}

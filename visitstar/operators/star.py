@@ -17,23 +17,30 @@ VISIT_LEVEL = "visit"
 EVENT_LEVEL = "event"
 
 
-def accepted(split: DataFrame) -> DataFrame:
-    return split.where(F.col("reason").isNull())
+# Filters here read the element index produced by the explode.  Catalyst can
+# then not push them below the explode into the parsing projections, where
+# the visit verdict would be substituted and every line parsed a second time.
 
 
 def visit_rows(split: DataFrame) -> DataFrame:
     """One row per visit text: the row of its first element, or its only row."""
-    return split.where(F.col("event_index").isNull() | (F.col("event_index") == 0))
+    return split.where(F.coalesce(F.col("event_index"), F.lit(0)) == 0)
+
+
+def session_rows(split: DataFrame) -> DataFrame:
+    """One row per accepted visit (kept as a single predicate on purpose)."""
+    first_of_accepted = F.when(F.col("reason").isNull(), F.coalesce(F.col("event_index"), F.lit(0)) == 0)
+    return split.where(F.coalesce(first_of_accepted, F.lit(False)))
 
 
 def routed_events(split: DataFrame) -> DataFrame:
-    """One row per event element of an accepted visit."""
-    return split.where(F.col("reason").isNull() & F.col("event_index").isNotNull())
+    """One row per event element of an accepted visit (rejected visits have none)."""
+    return split.where(F.col("event_index").isNotNull())
 
 
 def sessions(split: DataFrame) -> DataFrame:
     """One row per accepted visit: surrogate key and the five attributes."""
-    return accepted(visit_rows(split)).select(*S.SESSIONS.fieldNames())
+    return session_rows(split).select(*S.SESSIONS.fieldNames())
 
 
 def _events_of(split: DataFrame, route: str, schema) -> DataFrame:

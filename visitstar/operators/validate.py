@@ -254,15 +254,21 @@ def validate_visits(lines: DataFrame) -> DataFrame:
 
 
 def with_session_key(lines: DataFrame) -> DataFrame:
-    """(source_file, line_no, session_key) for every accepted backlog line."""
-    return judge_visits(lines).where(F.col("reason").isNull()).select("source_file", "line_no", "session_key")
+    """(source_file, line_no, session_key) for every accepted backlog line.
+
+    Accepted rows are kept by a generator rather than a filter: a filter on
+    the verdict would be pushed below the projection that computes it, and
+    each line would be parsed twice.
+    """
+    kept = F.when(F.col("reason").isNull(), F.array(F.struct("source_file", "line_no", "session_key")))
+    return judge_visits(lines).select(F.inline(kept))
 
 
 def route_events(lines: DataFrame) -> DataFrame:
     """(source_file, line_no, event_index, route, reason) for every event of accepted visits."""
     return (
         split_visits(lines)
-        .where(F.col("reason").isNull() & F.col("event_index").isNotNull())
+        .where(F.col("event_index").isNotNull())
         .select("source_file", "line_no", "event_index", "route", F.col("event_reason").alias("reason"))
     )
 
