@@ -317,6 +317,55 @@ def session_timeline(pageviews: DataFrame, cart_adds: DataFrame, purchases: Data
     )
 
 
+def revenue_over_time(purchases: DataFrame) -> DataFrame:
+    """Orders, units and item revenue per UTC day of purchase (NULL times form one NULL day).
+
+    Revenue is summed exactly in decimal over the items (price x quantity),
+    not from the order amount, which may carry float noise.
+    """
+    per_order = purchases.select(
+        utc_date(F.col("timestamp")).alias("day"),
+        F.aggregate("items", F.lit(0).cast("bigint"),
+                    lambda acc, it: acc + F.coalesce(it["quantity"], F.lit(0))).alias("_units"),
+        F.aggregate("items", F.lit(0).cast("decimal(38,6)"),
+                    lambda acc, it: acc + F.coalesce(line_total(it["price"], it["quantity"]),
+                                                     F.lit(0).cast("decimal(38,6)"))).alias("_revenue"),
+    )
+    return (
+        per_order.groupBy("day")
+        .agg(F.count(F.lit(1)).alias("orders"),
+             F.coalesce(F.sum("_units"), F.lit(0)).cast("bigint").alias("units"),
+             F.coalesce(F.sum("_revenue"), F.lit(0)).cast("double").alias("revenue"))
+        .orderBy(F.asc_nulls_last("day"))
+    )
+
+
+FUNNEL_STEPS = ("viewed", "added", "purchased")
+
+
+def conversion_funnel(pageviews: DataFrame, cart_adds: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Per UTC day: sessions that viewed a page, added to the cart and purchased.
+
+    Each table is first reduced to distinct (day, session key), so replays
+    and busy sessions count once; the three step counts then come from one
+    aggregation over the union.  Rows with NULL time are left out.
+    """
+    def step(df: DataFrame, name: str) -> DataFrame:
+        return (df.where(F.col("timestamp").isNotNull())
+                .select(utc_date(F.col("timestamp")).alias("day"), "session_key").distinct()
+                .withColumn("step", F.lit(name)))
+
+    steps = step(pageviews, "viewed").unionByName(step(cart_adds, "added")).unionByName(
+        step(purchases, "purchased"))
+    counts = steps.groupBy("day").agg(
+        *[F.count(F.when(F.col("step") == s, 1)).alias(s) for s in FUNNEL_STEPS])
+    return counts.select(
+        "day", *FUNNEL_STEPS,
+        F.when(F.col("viewed") > 0, F.col("added") / F.col("viewed")).alias("view_to_cart"),
+        F.when(F.col("added") > 0, F.col("purchased") / F.col("added")).alias("cart_to_purchase"),
+    ).orderBy("day")
+
+
 # --- Reference SQL (DuckDB dialect, tables registered as views by name) ---
 # Each states independently what the report of the same name returns.
 
@@ -470,3 +519,31 @@ SELECT * FROM (
   SELECT 'purchase', "timestamp", order_id FROM dw_purchases WHERE session_key = (SELECT * FROM k))
 ORDER BY "timestamp" ASC NULLS LAST
 """
+
+REVENUE_OVER_TIME_SQL = """
+SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, count(*) AS orders,
+       coalesce(sum(list_sum(list_transform(coalesce(items, []), lambda x: coalesce(x.quantity, 0)))), 0) AS units,
+       CAST(coalesce(sum(coalesce(list_sum(list_transform(coalesce(items, []),
+            lambda x: coalesce(CAST(x.price AS DECIMAL(20,6)) * x.quantity, 0))), 0)), 0) AS DOUBLE) AS revenue
+FROM dw_purchases GROUP BY 1 ORDER BY day ASC NULLS LAST
+"""
+
+CONVERSION_FUNNEL_SQL = """
+WITH s AS (
+  SELECT DISTINCT CAST(timezone('UTC', "timestamp") AS DATE) AS day, session_key, 'viewed' AS step
+  FROM dw_pageviews WHERE "timestamp" IS NOT NULL
+  UNION ALL
+  SELECT DISTINCT CAST(timezone('UTC', "timestamp") AS DATE), session_key, 'added'
+  FROM dw_cart_adds WHERE "timestamp" IS NOT NULL
+  UNION ALL
+  SELECT DISTINCT CAST(timezone('UTC', "timestamp") AS DATE), session_key, 'purchased'
+  FROM dw_purchases WHERE "timestamp" IS NOT NULL),
+c AS (
+  SELECT day, count(*) FILTER (WHERE step = 'viewed') AS viewed, count(*) FILTER (WHERE step = 'added') AS added,
+         count(*) FILTER (WHERE step = 'purchased') AS purchased
+  FROM s GROUP BY day)
+SELECT day, viewed, added, purchased,
+       CASE WHEN viewed > 0 THEN added / viewed END AS view_to_cart,
+       CASE WHEN added > 0 THEN purchased / added END AS cart_to_purchase
+FROM c ORDER BY day
+"""

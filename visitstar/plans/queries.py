@@ -314,6 +314,16 @@ def sales_by_product(spark: SparkSession, folder: str) -> DataFrame:
     return R.sales_by_product(_purchases(spark, folder))
 
 
+def revenue_over_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, units and item revenue per UTC day."""
+    return R.revenue_over_time(_purchases(spark, folder))
+
+
+def conversion_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions per day that viewed, added to the cart and purchased."""
+    return R.conversion_funnel(_pv(spark, folder), _cart(spark, folder), _purchases(spark, folder))
+
+
 # --- data quality ---
 
 def session_id_collisions(spark: SparkSession, folder: str) -> DataFrame:
