@@ -167,38 +167,37 @@ def join_sessions(pageviews: DataFrame, sessions: DataFrame) -> DataFrame:
 def dashboard_traffic(pageviews: DataFrame, sessions: DataFrame, start, end) -> DataFrame:
     """Page, device and day charts for a period, each with a grand total.
 
-    One scan and one aggregation with grouping sets produce the per-page,
-    per-day and per-session counts together; the device chart joins only the
-    per-session counts to the sessions table.
+    One scan, no repeated branches: page views are counted per (session key,
+    page, day) with map-side partial aggregation (the hot probe key collapses
+    to a few rows), that small result is joined once to one device per key,
+    and a single grouping-sets aggregation yields every chart row and the
+    total, which is then labelled for each of the three charts.
     """
     kept = filter_period(pageviews, start, end).select(
-        "page_url", "session_key", utc_date(F.col("timestamp")).alias("day"))
-    sets = kept.groupingSets([["page_url"], ["session_key"], ["day"]], "page_url", "session_key", "day").agg(
-        F.count(F.lit(1)).alias("visits"),
-        F.grouping_id().alias("_set"),
+        "session_key", "page_url", utc_date(F.col("timestamp")).alias("day"))
+    fine = kept.groupBy("session_key", "page_url", "day").agg(F.count(F.lit(1)).alias("n"))
+    devices = sessions.groupBy("session_key").agg(F.min("device_type").alias("device_type"))
+    joined = fine.join(devices, "session_key", "left")
+    sets = joined.groupingSets(
+        [["page_url"], ["device_type"], ["day"], []], "page_url", "device_type", "day"
+    ).agg(F.sum("n").cast("bigint").alias("visits"), F.grouping_id().alias("_set"))
+    # grouping_id bits: page_url=4, device_type=2, day=1 (a set bit means "not grouped").
+    gid = F.col("_set")
+    chart = F.when(gid == 3, F.lit("page")).when(gid == 5, F.lit("device")).when(gid == 6, F.lit("day"))
+    label = (
+        F.when(gid == 3, F.col("page_url"))
+        .when(gid == 5, F.col("device_type"))
+        .when(gid == 6, F.date_format("day", "yyyy-MM-dd"))
     )
-    # grouping_id bits: page_url=4, session_key=2, day=1 (a set bit means "not grouped").
-    pages = sets.where(F.col("_set") == 3).select(F.lit("page").alias("chart"),
-                                                  F.col("page_url").alias("label"), "visits")
-    days = sets.where(F.col("_set") == 6).select(F.lit("day").alias("chart"),
-                                                 F.date_format("day", "yyyy-MM-dd").alias("label"), "visits")
-    per_key = sets.where(F.col("_set") == 5).select("session_key", F.col("visits").alias("views"))
-    devices = _device_counts(per_key, sessions).select(
-        F.lit("device").alias("chart"), F.col("device_type").alias("label"), "visits")
-    return (
-        _chart_with_total(pages)
-        .unionByName(_chart_with_total(devices))
-        .unionByName(_chart_with_total(days))
+    charts = F.when(gid == 7, F.array(F.lit("page"), F.lit("device"), F.lit("day"))).otherwise(F.array(chart))
+    return sets.select(
+        F.explode(charts).alias("chart"),
+        label.alias("label"),
+        (gid == 7).alias("is_total"),
+        "visits",
     )
 
 
-def _chart_with_total(chart: DataFrame) -> DataFrame:
-    groups = chart.select("chart", "label", F.lit(False).alias("is_total"), "visits")
-    total = chart.groupBy("chart").agg(F.sum("visits").cast("bigint").alias("visits")).select(
-        "chart", F.lit(None).cast("string").alias("label"), F.lit(True).alias("is_total"), "visits")
-    return groups.unionByName(total)
-
-
 # --- sales ---
 
 def popular_items(cart_adds: DataFrame) -> DataFrame:
