@@ -102,3 +102,11 @@ def test_rebuild_from_archive_counts_encoding_rejects(spark, scratch):
     assert counts["dead_letters"] == alone["dead_letters"] + 1
     letters = spark.read.json(B.BatchOutputs(scratch, "x").root + "/dead_letters")
     assert letters.where(F.col("reason") == "bad_encoding").count() == 1
+
+
+def test_dashboard_traffic_of_an_empty_period_has_zero_totals(spark):
+    folder = data_dir("sf0.001")
+    got = R.dashboard_traffic(read_table(spark, folder, "dw_pageviews"), read_table(spark, folder, "dw_sessions"),
+                              "1999-01-01", "1999-02-01").collect()
+    assert sorted((r["chart"], r["is_total"], r["visits"]) for r in got) == [
+        ("day", True, 0), ("device", True, 0), ("page", True, 0)]

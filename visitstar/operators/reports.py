@@ -170,8 +170,8 @@ def dashboard_traffic(pageviews: DataFrame, sessions: DataFrame, start, end) ->
     One scan, no repeated branches: page views are counted per (session key,
     page, day) with map-side partial aggregation (the hot probe key collapses
     to a few rows), that small result is joined once to one device per key,
-    and a single grouping-sets aggregation yields every chart row and the
-    total, which is then labelled for each of the three charts.
+    and a single grouping-sets aggregation yields every chart row; the
+    totals come from the same per-key counts.
     """
     kept = filter_period(pageviews, start, end).select(
         "session_key", "page_url", utc_date(F.col("timestamp")).alias("day"))
@@ -179,23 +179,27 @@ def dashboard_traffic(pageviews: DataFrame, sessions: DataFrame, start, end) ->
     devices = sessions.groupBy("session_key").agg(F.min("device_type").alias("device_type"))
     joined = fine.join(devices, "session_key", "left")
     sets = joined.groupingSets(
-        [["page_url"], ["device_type"], ["day"], []], "page_url", "device_type", "day"
+        [["page_url"], ["device_type"], ["day"]], "page_url", "device_type", "day"
     ).agg(F.sum("n").cast("bigint").alias("visits"), F.grouping_id().alias("_set"))
     # grouping_id bits: page_url=4, device_type=2, day=1 (a set bit means "not grouped").
     gid = F.col("_set")
-    chart = F.when(gid == 3, F.lit("page")).when(gid == 5, F.lit("device")).when(gid == 6, F.lit("day"))
-    label = (
-        F.when(gid == 3, F.col("page_url"))
-        .when(gid == 5, F.col("device_type"))
-        .when(gid == 6, F.date_format("day", "yyyy-MM-dd"))
+    groups = sets.select(
+        F.when(gid == 3, F.lit("page")).when(gid == 5, F.lit("device")).otherwise(F.lit("day")).alias("chart"),
+        F.when(gid == 3, F.col("page_url")).when(gid == 5, F.col("device_type"))
+        .otherwise(F.date_format("day", "yyyy-MM-dd")).alias("label"),
+        F.lit(False).alias("is_total"),
+        "visits",
     )
-    charts = F.when(gid == 7, F.array(F.lit("page"), F.lit("device"), F.lit("day"))).otherwise(F.array(chart))
-    return sets.select(
-        F.explode(charts).alias("chart"),
-        label.alias("label"),
-        (gid == 7).alias("is_total"),
+    # A global aggregate always yields a row, so an empty period still has
+    # its three totals (0).  It reads the same per-key counts, whose shuffle
+    # Spark reuses.
+    totals = fine.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("visits")).select(
+        F.explode(F.array(F.lit("page"), F.lit("device"), F.lit("day"))).alias("chart"),
+        F.lit(None).cast("string").alias("label"),
+        F.lit(True).alias("is_total"),
         "visits",
     )
+    return groups.unionByName(totals)
 
 
 # --- sales ---
@@ -488,7 +492,8 @@ charts AS (
   SELECT 'day', strftime(CAST(timezone('UTC', "timestamp") AS DATE), '%Y-%m-%d'), count(*) FROM kept GROUP BY 2)
 SELECT chart, label, false AS is_total, visits FROM charts
 UNION ALL
-SELECT chart, NULL, true, sum(visits) FROM charts GROUP BY chart
+SELECT c.chart, NULL, true, (SELECT count(*) FROM kept)
+FROM (VALUES ('page'), ('device'), ('day')) AS c(chart)
 """
 
 
