@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from visitstar import schemas as S
 
 
 def table_path(folder: str, name: str) -> str:
@@ -77,10 +76,6 @@ def stream_table(spark: SparkSession, folder: str, name: str, schema: StructType
     return reader.parquet(stream_path(table_path(folder, name)))
 
 
-def message_schema() -> StructType:
-    return S.VISIT_MESSAGES
-
-
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread a scan over at least ``min_partitions`` tasks before CPU-heavy parsing.
 
