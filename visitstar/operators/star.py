@@ -55,8 +55,11 @@ def addtocart_events(split: DataFrame) -> DataFrame:
     return _events_of(split, S.ADD_TO_CART, S.ADDTOCART_EVENTS)
 
 
-def purchase_events(split: DataFrame) -> DataFrame:
-    return _events_of(split, S.PURCHASE, S.PURCHASE_EVENTS)
+def purchase_events(split: DataFrame, round_amount: bool = False) -> DataFrame:
+    """Purchases with items kept nested; ``round_amount`` rounds the amount to
+    cents (halves away from zero), which the SQL-style tables always do."""
+    rows = _events_of(split, S.PURCHASE, S.PURCHASE_EVENTS)
+    return rows.withColumn("amount", F.round("amount", 2)) if round_amount else rows
 
 
 STAR_BUILDERS = {

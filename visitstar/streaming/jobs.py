@@ -203,19 +203,22 @@ def run_push_ingest(requests: DataFrame, root: str, trigger: dict | None = None)
 
 # --- raw archive ---
 
-def archive_raw(messages: DataFrame, root: str, interval: int = 300, trigger: dict | None = None) -> StreamOutputs:
+def archive_raw(messages: DataFrame, root: str, interval: int = 300, trigger: dict | None = None,
+                shards: int = 1) -> StreamOutputs:
     """Archive every message's bytes unchanged, one per line, in a folder per window.
 
     The folder is the UTC start of the ``interval``-second window holding the
-    publish time.  Rows are grouped by window before writing, so each
-    micro-batch adds one file per window.  The file sink's commit log makes a
-    restart neither lose nor repeat messages.
+    publish time.  Rows are grouped by window (and spread over ``shards``
+    writers per window by message id) before writing, so each micro-batch
+    adds ``shards`` files per window at most.  The file sink's commit log
+    makes a restart neither lose nor repeat messages.
     """
     path = f"{root}/archive"
     rows = messages.select(
         F.col("data").cast("string").alias("value"),
         utc_text(window_start(F.col("publish_time"), interval), ARCHIVE_FOLDER).alias("window"),
-    ).repartition("window")
+        F.pmod(F.xxhash64("message_id"), F.lit(max(shards, 1))).alias("_shard"),
+    ).repartition("window", "_shard").drop("_shard")
     query = (
         _writer(rows, f"{root}/_checkpoints/archive", trigger)
         .format("text").partitionBy("window").option("path", path).start()
