@@ -218,7 +218,11 @@ def archive_raw(messages: DataFrame, root: str, interval: int = 300, trigger: di
         F.col("data").cast("string").alias("value"),
         utc_text(window_start(F.col("publish_time"), interval), ARCHIVE_FOLDER).alias("window"),
         F.pmod(F.xxhash64("message_id"), F.lit(max(shards, 1))).alias("_shard"),
-    ).repartition("window", "_shard").drop("_shard")
+    )
+    # An explicit partition count keeps adaptive execution from folding a
+    # backfill with many windows into one writer task.
+    writers = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.repartition(writers, "window", "_shard").drop("_shard")
     query = (
         _writer(rows, f"{root}/_checkpoints/archive", trigger)
         .format("text").partitionBy("window").option("path", path).start()
