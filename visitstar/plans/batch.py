@@ -137,14 +137,18 @@ def run_elt(spark: SparkSession, lines: DataFrame, root: str) -> BatchOutputs:
 
     Lines that are not one JSON object are skipped; nothing else is
     validated and there are no dead letters.  The star statements read the
-    visits with the fixed schema, because inferred types vary between loads.
+    visits with the fixed schema, because inferred types vary between loads;
+    that typed copy is parsed once and staged in the run folder, so the four
+    tables do not parse the JSON again.
     """
     out = BatchOutputs(root=root, run_id=new_run_id())
     lake_path = f"{root}/lake"
     lake = L.load_lake_inferred(lines)
     overwrite_table(lake, lake_path)
     out.record("lake", lake_path, lake.schema)
-    typed = L.load_lake_typed(lines)
+    staged_path = f"{root}/_staged/run={out.run_id}"
+    L.load_lake_typed(lines).write.mode("overwrite").parquet(staged_path)
+    typed = spark.read.schema(S.VISIT).parquet(staged_path)
     path = f"{root}/sessions"
     rows = L.elt_sessions(typed)
     overwrite_table(rows, path, cluster_by=SESSION_CLUSTER)
