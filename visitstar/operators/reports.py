@@ -153,15 +153,38 @@ def visits_over_time(pageviews: DataFrame) -> DataFrame:
     )
 
 
-def join_sessions(pageviews: DataFrame, sessions: DataFrame) -> DataFrame:
+def hot_keys(df: DataFrame, key: str, share: float) -> DataFrame:
+    """Keys holding more than ``share`` of the rows; at most ``1 / share`` of them.
+
+    Counting runs with map-side partial aggregation, so a hot key costs one
+    row per task.  The bound on the result makes it safe to broadcast.
+    """
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).scalar()  # a scalar subquery, computed once
+    return counts.where(F.col("_n") > F.lit(share) * total).select(key)
+
+
+def join_sessions(pageviews: DataFrame, sessions: DataFrame, hot_share: float = 0.01) -> DataFrame:
     """Every page view with its session's attributes, one session row per key.
 
-    A left join keeps page views whose key is unknown.  The sessions side
-    grows with traffic, so it is not broadcast by hint; adaptive execution
-    broadcasts it only when its measured size allows, and otherwise splits a
-    skewed page-view partition (the hot probe key) across tasks.
+    A left join keeps page views whose key is unknown.  One session key (an
+    uptime probe) can own a large share of all page views, which would put
+    all of its rows into one join task.  Keys above ``hot_share`` of the rows
+    are therefore split off first: their page views join the few matching
+    session rows through a broadcast (at most ``1 / hot_share`` rows), and
+    all other page views take the regular shuffle join, whose sessions side
+    grows with traffic and is never hinted.
     """
-    return pageviews.join(one_session_per_key(sessions), "session_key", "left")
+    per_key = one_session_per_key(sessions)
+    hot = F.broadcast(hot_keys(pageviews, "session_key", hot_share).withColumn("_hot", F.lit(True)))
+    tagged = pageviews.join(hot, "session_key", "left")
+    hot_views = tagged.where(F.col("_hot").isNotNull()).drop("_hot")
+    cold_views = tagged.where(F.col("_hot").isNull()).drop("_hot")
+    hot_sessions = F.broadcast(per_key.join(hot.drop("_hot"), "session_key", "left_semi"))
+    return (
+        hot_views.join(hot_sessions, "session_key", "left")
+        .unionByName(cold_views.join(per_key, "session_key", "left"))
+    )
 
 
 def dashboard_traffic(pageviews: DataFrame, sessions: DataFrame, start, end) -> DataFrame:
