@@ -38,6 +38,20 @@ def test_files_read_as_the_table(spark, scratch):
     assert got == want  # line numbers, trailing carriage returns and blank lines kept
 
 
+def test_line_numbers_hold_across_splits_of_a_file(spark, scratch):
+    n = _write_backlog(spark, scratch)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")  # many splits per file
+    try:
+        lines = read_visit_files(spark, os.path.join(scratch, "backlog/*/*/*/*.jsonl"))
+        got = {(os.path.relpath(r["source_file"].replace("file:", ""), scratch), r["line_no"], r["line"])
+               for r in lines.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    table = read_table(spark, data_dir("sf0.001"), "visit_lines")
+    assert len(got) == n
+    assert got == {(r["source_file"], r["line_no"], r["line"]) for r in table.collect()}
+
+
 def test_batch_over_files_equals_batch_over_table(spark, scratch):
     _write_backlog(spark, os.path.join(scratch, "in"))
     files = read_visit_files(spark, os.path.join(scratch, "in", "backlog/*/*/*/*.jsonl"))

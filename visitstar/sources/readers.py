@@ -33,10 +33,13 @@ def read_visit_lines(spark: SparkSession, folder: str) -> DataFrame:
 def read_visit_files(spark: SparkSession, pattern: str) -> DataFrame:
     """The backlog as JSON-lines files: (source_file, line_no, line).
 
-    Only ``\\n`` ends a line, so a trailing carriage return stays part of the
-    text it belongs to.  Line numbers come from the position in the file and
-    are computed per file with a window partitioned by file name; backlog
-    files are hourly, so each window partition stays small.
+    Only ``\n`` ends a line, so a trailing carriage return stays part of the
+    text it belongs to.  A large file is read in several splits; lines are
+    numbered inside their split (a window bounded by the split size, never by
+    the file size) and each split adds the line count of the splits before it
+    in the same file, taken from a small per-split count table.  The join
+    with that table reuses the window's partitioning, so the lines are
+    shuffled once.
     """
     from pyspark.sql.window import Window
 
@@ -50,10 +53,15 @@ def read_visit_files(spark: SparkSession, pattern: str) -> DataFrame:
             F.col("value").alias("line"),
         )
     )
-    # A file may be read in several splits; order by split start, then by
-    # position inside the split.
-    by_file = Window.partitionBy("source_file").orderBy("_block", "_pos")
-    return raw.select("source_file", F.row_number().over(by_file).cast("bigint").alias("line_no"), "line")
+    in_split = Window.partitionBy("source_file", "_block").orderBy("_pos")
+    numbered = raw.withColumn("_within", F.row_number().over(in_split))
+    before = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        raw.groupBy("source_file", "_block").agg(F.count(F.lit(1)).alias("_n"))
+        .select("source_file", "_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    )
+    return numbered.join(offsets, ["source_file", "_block"]).select(
+        "source_file", (F.col("_start") + F.col("_within")).cast("bigint").alias("line_no"), "line")
 
 
 def stream_path(path: str) -> str:
