@@ -272,10 +272,21 @@ def _publish(rows: list, path: str, lid: str, spark: SparkSession, log_rows: boo
                 {"event_type": r["event_type"], "count": r["count"], "timestamp": r["timestamp"].isoformat()}))
 
 
-def _unpublished(batch: DataFrame, path: str, lid: str) -> list:
-    spark = batch.sparkSession
-    done = read_stream_table(spark, path, "realtime_events").where(F.col(LOAD_ID) != lid).select("timestamp")
-    return batch.join(done, "timestamp", "left_anti").select(*S.REALTIME_EVENTS.fieldNames()).collect()
+def _unpublished(windows: DataFrame, path: str, lid: str) -> list:
+    """The closed windows not yet in ``realtime_events`` (another load id wrote them).
+
+    Closed windows per micro-batch are a handful, so they are collected; the
+    check reads back only published windows inside their time range.
+    """
+    rows = windows.select(*S.REALTIME_EVENTS.fieldNames()).collect()
+    if not rows:
+        return []
+    lo = min(r["timestamp"] for r in rows)
+    hi = max(r["timestamp"] for r in rows)
+    published = read_stream_table(windows.sparkSession, path, "realtime_events").where(
+        (F.col(LOAD_ID) != lid) & F.col("timestamp").between(F.lit(lo), F.lit(hi)))
+    done = {r["timestamp"] for r in published.select("timestamp").collect()}
+    return [r for r in rows if r["timestamp"] not in done]
 
 
 def publish_metrics(messages: DataFrame, root: str, lateness: str = "1 minute", time: str = "publish",
