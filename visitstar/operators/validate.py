@@ -345,3 +345,24 @@ SELECT source_file, line_no, event_index,
        CASE WHEN reason IS NULL THEN et ELSE 'invalid' END AS route, reason
 FROM g
 """
+
+REJECT_SUMMARY_SQL = f"""
+SELECT level, reason, count(*) AS rejects FROM (
+  SELECT 'visit' AS level, {_VISIT_REASON} AS reason FROM visit_lines
+  UNION ALL
+  SELECT 'event', reason FROM ({ROUTE_EVENTS_SQL}) WHERE route = 'invalid')
+WHERE reason IS NOT NULL
+GROUP BY level, reason
+"""
+
+ROW_CONSERVATION_SQL = f"""
+WITH verdicts AS (SELECT {_VISIT_REASON} AS reason FROM visit_lines),
+     routed AS ({ROUTE_EVENTS_SQL}),
+     lines AS (SELECT count(*) AS n, count(*) FILTER (WHERE reason IS NULL) AS ok,
+                      count(*) FILTER (WHERE reason IS NOT NULL) AS bad FROM verdicts),
+     events AS (SELECT count(*) AS n, count(*) FILTER (WHERE route <> 'invalid') AS star,
+                       count(*) FILTER (WHERE route = 'invalid') AS bad FROM routed)
+SELECT 'lines' AS law, n AS "left", ok + bad AS "right", n = ok + bad AS holds FROM lines
+UNION ALL
+SELECT 'events', n, star + bad, n = star + bad FROM events
+"""
