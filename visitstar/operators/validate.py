@@ -276,11 +276,14 @@ def route_events(lines: DataFrame) -> DataFrame:
 # --- Reference SQL (DuckDB dialect, tables registered as views by name) ---
 # An independent statement of the visit and event rules with DuckDB's JSON
 # functions (json_type names: OBJECT, ARRAY, VARCHAR, BIGINT, UBIGINT,
-# DOUBLE, BOOLEAN, NULL; SQL NULL when the path is absent).
+# DOUBLE, BOOLEAN, NULL; SQL NULL when the path is absent).  The rules are
+# written over any input of (source_file, line_no, line, prior), where
+# ``prior`` is a reason set before parsing (bytes that are not UTF-8).
 
 _VISIT_REASON = """
 CASE
-  WHEN NOT coalesce(json_valid(line), false) OR json_type(line) <> 'OBJECT' THEN 'malformed_json'
+  WHEN NOT coalesce(json_valid(line), false) THEN 'malformed_json'
+  WHEN json_type(line) <> 'OBJECT' THEN 'malformed_json'
   WHEN json_type(line, '$.session_id') IS NULL OR json_type(line, '$.user_id') IS NULL
     OR json_type(line, '$.device_type') IS NULL OR json_type(line, '$.geolocation') IS NULL
     OR json_type(line, '$.user_agent') IS NULL OR json_type(line, '$.events') IS NULL THEN 'missing_field'
@@ -292,17 +295,36 @@ CASE
 END
 """
 
-VALIDATE_VISITS_SQL = f"SELECT source_file, line_no, {_VISIT_REASON} AS reason FROM visit_lines"
+BACKLOG_LINES_SQL = "SELECT source_file, line_no, line, CAST(NULL AS VARCHAR) AS prior FROM visit_lines"
+MESSAGE_LINES_SQL = """
+SELECT message_id AS source_file, CAST(NULL AS BIGINT) AS line_no, try(decode(data)) AS line,
+       CASE WHEN try(decode(data)) IS NULL THEN 'bad_encoding' END AS prior
+FROM visit_messages
+"""
 
 _ISO_SQL = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
+_ZONED_SQL = r"(Z|[+-]\d{2}(:?\d{2})?)$"
+
+
+def iso_time_sql(text: str) -> str:
+    """DuckDB expression: ISO-8601 text as TIMESTAMPTZ (zone-less = UTC), else NULL."""
+    return (f"CASE WHEN regexp_full_match({text}, '{_ISO_SQL}') THEN try_cast(CASE WHEN regexp_matches("
+            f"{text}, '{_ZONED_SQL}') THEN {text} ELSE {text} || '+00' END AS TIMESTAMPTZ) END")
+
+
+def verdicts_sql(lines: str) -> str:
+    """(source_file, line_no, line, reason) for every input row."""
+    return f"SELECT source_file, line_no, line, coalesce(prior, {_VISIT_REASON}) AS reason FROM ({lines})"
 
 
 def _dt(path: str) -> str:
     return f"json_type(el, '$.event.details.{path}')"
 
 
-ROUTE_EVENTS_SQL = f"""
-WITH v AS (SELECT source_file, line_no, line FROM visit_lines WHERE ({_VISIT_REASON}) IS NULL),
+def routed_sql(lines: str) -> str:
+    """(source_file, line_no, event_index, route, reason, event_time, el) per event of accepted visits."""
+    return f"""
+WITH v AS (SELECT source_file, line_no, line FROM ({verdicts_sql(lines)}) WHERE reason IS NULL),
 e AS (
   SELECT source_file, line_no,
          CAST(generate_subscripts(json_extract(line, '$.events[*]'), 1) - 1 AS INTEGER) AS event_index,
@@ -313,7 +335,7 @@ f AS (
     CASE WHEN json_type(el, '$.event.event_type') = 'VARCHAR'
          THEN json_extract_string(el, '$.event.event_type') END AS et,
     json_type(el, '$.event.timestamp') AS ts_type,
-    json_extract_string(el, '$.event.timestamp') AS ts
+    {iso_time_sql("json_extract_string(el, '$.event.timestamp')")} AS event_time
   FROM e),
 g AS (
   SELECT *,
@@ -326,9 +348,7 @@ g AS (
       WHEN et = 'purchase' AND ({_dt('order_id')} IS NULL OR {_dt('amount')} IS NULL
         OR {_dt('currency')} IS NULL OR {_dt('items')} IS NULL) THEN 'missing_field'
       WHEN et IS NULL OR et NOT IN ('page_view', 'add_item_to_cart', 'purchase') THEN 'unknown_event_type'
-      WHEN NOT (ts_type = 'NULL' OR (ts_type = 'VARCHAR' AND regexp_full_match(ts, '{_ISO_SQL}')
-                AND try_cast(CASE WHEN regexp_matches(ts, '(Z|[+-]\\d{{2}}(:?\\d{{2}})?)$') THEN ts
-                                  ELSE ts || '+00' END AS TIMESTAMPTZ) IS NOT NULL)) THEN 'bad_type'
+      WHEN NOT (ts_type = 'NULL' OR (ts_type = 'VARCHAR' AND event_time IS NOT NULL)) THEN 'bad_type'
       WHEN et = 'page_view' AND NOT ({_dt('page_url')} IN ('VARCHAR', 'NULL')
         AND {_dt('referrer_url')} IN ('VARCHAR', 'NULL')) THEN 'bad_type'
       WHEN et = 'add_item_to_cart' AND NOT ({_dt('product_id')} IN ('VARCHAR', 'NULL')
@@ -342,22 +362,48 @@ g AS (
     END AS reason
   FROM f)
 SELECT source_file, line_no, event_index,
-       CASE WHEN reason IS NULL THEN et ELSE 'invalid' END AS route, reason
+       CASE WHEN reason IS NULL THEN et ELSE 'invalid' END AS route, reason, event_time, el
 FROM g
 """
 
-REJECT_SUMMARY_SQL = f"""
+
+def reject_summary_sql(lines: str) -> str:
+    """Rejects per (level, reason) for an input of visit lines."""
+    return f"""
 SELECT level, reason, count(*) AS rejects FROM (
-  SELECT 'visit' AS level, {_VISIT_REASON} AS reason FROM visit_lines
+  SELECT 'visit' AS level, reason FROM ({verdicts_sql(lines)})
   UNION ALL
-  SELECT 'event', reason FROM ({ROUTE_EVENTS_SQL}) WHERE route = 'invalid')
+  SELECT 'event', reason FROM ({routed_sql(lines)}) WHERE route = 'invalid')
 WHERE reason IS NOT NULL
 GROUP BY level, reason
 """
 
+
+def split_counts_sql(lines: str, with_lake: bool) -> str:
+    """Rows per output of splitting the input: (output, rows)."""
+    lake = (f"SELECT 'lake' AS output, count(*) AS rows FROM ({lines}) "
+            "WHERE coalesce(json_valid(line), false) AND json_type(line) = 'OBJECT' UNION ALL ") if with_lake else ""
+    return f"""
+WITH verdicts AS ({verdicts_sql(lines)}), routed AS ({routed_sql(lines)})
+{lake}SELECT 'sessions' AS output, count(*) AS rows FROM verdicts WHERE reason IS NULL
+UNION ALL SELECT 'pageview_events', count(*) FROM routed WHERE route = 'page_view'
+UNION ALL SELECT 'addtocart_events', count(*) FROM routed WHERE route = 'add_item_to_cart'
+UNION ALL SELECT 'purchase_events', count(*) FROM routed WHERE route = 'purchase'
+UNION ALL SELECT 'dead_letters', (SELECT count(*) FROM verdicts WHERE reason IS NOT NULL)
+                               + (SELECT count(*) FROM routed WHERE route = 'invalid')
+"""
+
+
+VALIDATE_VISITS_SQL = f"SELECT source_file, line_no, reason FROM ({verdicts_sql(BACKLOG_LINES_SQL)})"
+
+ROUTE_EVENTS_SQL = (f"SELECT source_file, line_no, event_index, route, reason "
+                    f"FROM ({routed_sql(BACKLOG_LINES_SQL)})")
+
+REJECT_SUMMARY_SQL = reject_summary_sql(BACKLOG_LINES_SQL)
+
 ROW_CONSERVATION_SQL = f"""
-WITH verdicts AS (SELECT {_VISIT_REASON} AS reason FROM visit_lines),
-     routed AS ({ROUTE_EVENTS_SQL}),
+WITH verdicts AS ({verdicts_sql(BACKLOG_LINES_SQL)}),
+     routed AS ({routed_sql(BACKLOG_LINES_SQL)}),
      lines AS (SELECT count(*) AS n, count(*) FILTER (WHERE reason IS NULL) AS ok,
                       count(*) FILTER (WHERE reason IS NOT NULL) AS bad FROM verdicts),
      events AS (SELECT count(*) AS n, count(*) FILTER (WHERE route <> 'invalid') AS star,

@@ -20,6 +20,7 @@ from visitstar import schemas as S
 from visitstar.functions.text import decode_utf8, payload_text
 from visitstar.operators import lake as L
 from visitstar.operators import star as ST
+from visitstar.operators import validate as V
 from visitstar.operators.validate import split_visits
 from visitstar.sinks.tables import MONTH, new_run_id, overwrite_table, with_month, write_dead_letters
 
@@ -181,3 +182,18 @@ def rebuild_from_archive(spark: SparkSession, backlog: DataFrame, archive: DataF
     combined = lines.unionByName(archive_lines(archive))
     prior = F.when(F.col("line").isNull() & F.col("_payload").isNotNull(), F.lit(S.BAD_ENCODING))
     return run_batch(spark, combined, root, prior_reason=prior, visit_payload=F.col("_payload"))
+
+
+# --- Reference SQL (DuckDB dialect, tables registered as views by name) ---
+
+RUN_BATCH_SQL = V.split_counts_sql(V.BACKLOG_LINES_SQL, with_lake=True)
+
+REBUILD_FROM_ARCHIVE_SQL = V.split_counts_sql(f"{V.BACKLOG_LINES_SQL} UNION ALL {V.MESSAGE_LINES_SQL}", with_lake=True)
+
+STAR_PARTITIONS_SQL = f"""
+SELECT CASE route WHEN 'page_view' THEN 'pageview_events' WHEN 'add_item_to_cart' THEN 'addtocart_events'
+                  ELSE 'purchase_events' END AS table_name,
+       strftime(timezone('UTC', event_time), '%Y-%m') AS month, count(*) AS rows
+FROM ({V.routed_sql(V.BACKLOG_LINES_SQL)}) WHERE route <> 'invalid'
+GROUP BY 1, 2
+"""

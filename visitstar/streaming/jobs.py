@@ -371,3 +371,65 @@ def run_stream(messages: DataFrame, root: str, lateness: str = "1 minute", inter
     out.merge(run_ingest(messages, root, trigger))
     out.merge(publish_metrics(messages, root, lateness, "publish", trigger))
     return out
+
+
+# --- Reference SQL (DuckDB dialect, tables registered as views by name) ---
+
+
+def _reference_sql():
+    from visitstar.operators.validate import (
+        MESSAGE_LINES_SQL,
+        iso_time_sql,
+        reject_summary_sql,
+        routed_sql,
+        split_counts_sql,
+    )
+    from visitstar.streaming.messages import PUSH_LINES_SQL
+
+    views = """
+WITH m AS (SELECT publish_time, try(decode(data)) AS value FROM visit_messages),
+v AS (SELECT publish_time, value FROM m
+      WHERE coalesce(json_valid(value), false) AND json_type(value) = 'OBJECT'
+        AND json_type(value, '$.events') = 'ARRAY'),
+e AS (SELECT publish_time, unnest(json_extract(value, '$.events[*]')) AS el FROM v),
+p AS (SELECT publish_time, el FROM e
+      WHERE json_type(el, '$.event.event_type') = 'VARCHAR'
+        AND json_extract_string(el, '$.event.event_type') = 'page_view')
+"""
+    minute = "to_timestamp((floor(epoch_us({t}) / 60000000) + 1) * 60)"
+    per_minute = (views + f"SELECT 'page_view' AS event_type, count(*) AS count, "
+                  f"{minute.format(t='publish_time')} AS \"timestamp\" FROM p GROUP BY 3")
+    event_time = iso_time_sql("json_extract_string(el, '$.event.timestamp')")
+    per_event_minute = (views + f", q AS (SELECT {event_time} AS t FROM p "
+                        f"WHERE json_type(el, '$.event.timestamp') = 'VARCHAR') "
+                        f"SELECT 'page_view' AS event_type, count(*) AS count, {minute.format(t='t')} AS \"timestamp\" "
+                        f"FROM q WHERE t IS NOT NULL GROUP BY 3")
+    archive = ("SELECT to_timestamp(floor(epoch_us(publish_time) / 300000000) * 300) AS window_start, "
+               "count(*) AS messages, sum(octet_length(data)) AS bytes FROM visit_messages GROUP BY 1")
+    live = (f"SELECT json_extract_string(el, '$.event.details.page_url') AS url, count(*) AS visits "
+            f"FROM ({routed_sql(MESSAGE_LINES_SQL)}) WHERE route = 'page_view' GROUP BY 1")
+    ingest = split_counts_sql(MESSAGE_LINES_SQL, with_lake=False)
+    stream = (f"SELECT * FROM ({ingest}) UNION ALL SELECT 'archive', count(*) FROM visit_messages "
+              f"UNION ALL SELECT 'realtime_events', count(*) FROM ({per_minute})")
+    return {
+        "PAGEVIEWS_PER_MINUTE_SQL": per_minute,
+        "PAGEVIEWS_PER_MINUTE_EVENT_TIME_SQL": per_event_minute,
+        "ARCHIVE_RAW_SQL": archive,
+        "LIVE_CLICKS_BY_PAGE_SQL": live,
+        "RUN_INGEST_SQL": ingest,
+        "STREAM_REJECT_SUMMARY_SQL": reject_summary_sql(MESSAGE_LINES_SQL),
+        "RUN_STREAM_SQL": stream,
+        "RUN_PUSH_INGEST_SQL": split_counts_sql(PUSH_LINES_SQL, with_lake=False),
+    }
+
+
+_REFERENCE = _reference_sql()
+PAGEVIEWS_PER_MINUTE_SQL = _REFERENCE["PAGEVIEWS_PER_MINUTE_SQL"]
+PAGEVIEWS_PER_MINUTE_EVENT_TIME_SQL = _REFERENCE["PAGEVIEWS_PER_MINUTE_EVENT_TIME_SQL"]
+PUBLISH_METRICS_SQL = PAGEVIEWS_PER_MINUTE_SQL
+ARCHIVE_RAW_SQL = _REFERENCE["ARCHIVE_RAW_SQL"]
+LIVE_CLICKS_BY_PAGE_SQL = _REFERENCE["LIVE_CLICKS_BY_PAGE_SQL"]
+RUN_INGEST_SQL = _REFERENCE["RUN_INGEST_SQL"]
+STREAM_REJECT_SUMMARY_SQL = _REFERENCE["STREAM_REJECT_SUMMARY_SQL"]
+RUN_STREAM_SQL = _REFERENCE["RUN_STREAM_SQL"]
+RUN_PUSH_INGEST_SQL = _REFERENCE["RUN_PUSH_INGEST_SQL"]

@@ -71,3 +71,52 @@ def page_view_elements(df: DataFrame, text: str = "value") -> DataFrame:
         *[c for c in df.columns],
         iso_timestamp(as_string(field(ev, "$.timestamp"))).alias("event_time"),
     )
+
+
+# --- Reference SQL (DuckDB dialect, tables registered as views by name) ---
+
+DECODE_VISIT_MESSAGES_SQL = """
+SELECT message_id, publish_time, try(decode(data)) AS value,
+       CASE WHEN try(decode(data)) IS NULL THEN 'bad_encoding' END AS reason
+FROM visit_messages
+"""
+
+_BASE64_SQL = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
+
+_UNWRAPPED = f"""
+WITH b AS (SELECT request_id, body,
+                  CASE WHEN coalesce(json_valid(body), false) THEN json_type(body) = 'OBJECT' ELSE false END AS is_obj
+           FROM push_requests),
+d AS (SELECT request_id, body, is_obj,
+             CASE WHEN is_obj THEN CASE WHEN json_type(body, '$.message.data') = 'VARCHAR'
+                  THEN regexp_replace(json_extract_string(body, '$.message.data'), '[\\r\\n]', '', 'g') END END AS data64
+      FROM b),
+t AS (SELECT *, CASE WHEN regexp_full_match(data64, '{_BASE64_SQL}') THEN try(decode(from_base64(data64))) END AS text
+      FROM d)
+SELECT request_id, body, is_obj, text,
+       CASE WHEN data64 IS NULL THEN 'bad_envelope' WHEN text IS NULL THEN 'bad_encoding' END AS reason
+FROM t
+"""
+
+
+def _unwrap_sql() -> str:
+    from visitstar.operators.validate import iso_time_sql
+
+    return f"""
+SELECT request_id,
+       CASE WHEN is_obj THEN CASE WHEN json_type(body, '$.message.messageId') = 'VARCHAR'
+            THEN json_extract_string(body, '$.message.messageId') END END AS message_id,
+       CASE WHEN is_obj THEN CASE WHEN json_type(body, '$.message.publishTime') = 'VARCHAR'
+            THEN {iso_time_sql("json_extract_string(body, '$.message.publishTime')")} END END AS publish_time,
+       CASE WHEN reason IS NULL THEN text END AS value, reason
+FROM ({_UNWRAPPED})
+"""
+
+
+UNWRAP_PUSH_ENVELOPES_SQL = _unwrap_sql()
+
+PUSH_LINES_SQL = f"""
+SELECT request_id AS source_file, CAST(NULL AS BIGINT) AS line_no,
+       CASE WHEN reason IS NULL THEN text END AS line, reason AS prior
+FROM ({_UNWRAPPED})
+"""
