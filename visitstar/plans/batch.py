@@ -197,3 +197,16 @@ SELECT CASE route WHEN 'page_view' THEN 'pageview_events' WHEN 'add_item_to_cart
 FROM ({V.routed_sql(V.BACKLOG_LINES_SQL)}) WHERE route <> 'invalid'
 GROUP BY 1, 2
 """
+
+RUN_ELT_SQL = """
+WITH l AS (SELECT line FROM visit_lines
+           WHERE CASE WHEN coalesce(json_valid(line), false) THEN json_type(line) = 'OBJECT' ELSE false END),
+e AS (SELECT unnest(json_extract(line, '$.events[*]')) AS el FROM l WHERE json_type(line, '$.events') = 'ARRAY'),
+t AS (SELECT CASE WHEN json_type(el, '$.event.event_type') = 'VARCHAR'
+                  THEN json_extract_string(el, '$.event.event_type') END AS et FROM e)
+SELECT 'lake' AS output, count(*) AS rows FROM l
+UNION ALL SELECT 'sessions', count(*) FROM l
+UNION ALL SELECT 'pageview_events', count(*) FROM t WHERE et = 'page_view'
+UNION ALL SELECT 'addtocart_events', count(*) FROM t WHERE et = 'add_item_to_cart'
+UNION ALL SELECT 'purchase_events', count(*) FROM t WHERE et = 'purchase'
+"""
