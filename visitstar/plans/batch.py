@@ -70,6 +70,20 @@ def write_event_table(df: DataFrame, path: str, cluster_by: list[str]) -> Struct
     return rows.schema
 
 
+STAGE_PART = "_part"
+# Staged partitions: one per event route, visit rejects, and accepted visits without events.
+_REJECT_PART = "visit_reject"
+_EMPTY_PART = "no_events"
+_ROUTE_OF = {"pageview_events": S.PAGE_VIEW, "addtocart_events": S.ADD_TO_CART, "purchase_events": S.PURCHASE}
+
+
+def _part(split: DataFrame, *parts: str) -> DataFrame:
+    """The staged rows of some partitions only (Spark lists just those folders)."""
+    if STAGE_PART not in split.columns:
+        return split
+    return split.where(F.col(STAGE_PART).isin(*parts))
+
+
 def write_star(split: DataFrame, root: str, outputs: BatchOutputs) -> None:
     """Write the four star tables cut from a (staged) split."""
     path = f"{root}/sessions"
@@ -82,20 +96,32 @@ def write_star(split: DataFrame, root: str, outputs: BatchOutputs) -> None:
 def write_event_tables(split: DataFrame, root: str, outputs: BatchOutputs) -> None:
     for name in EVENT_TABLES:
         path = f"{root}/{name}"
-        outputs.record(name, path, write_event_table(ST.STAR_BUILDERS[name](split), path, EVENT_CLUSTER))
+        rows = ST.STAR_BUILDERS[name](_part(split, _ROUTE_OF[name]))
+        outputs.record(name, path, write_event_table(rows, path, EVENT_CLUSTER))
 
 
 def stage_split(spark: SparkSession, lines: DataFrame, root: str, run_id: str,
                 prior_reason: Column | None = None, visit_payload: Column | None = None) -> DataFrame:
-    """Parse once and write the split to the run folder; return it read back."""
+    """Parse once and write the split to the run folder; return it read back.
+
+    The staged table is partitioned by the output each row feeds (an event
+    route, a visit reject, or an accepted visit without events), so each event
+    table later reads only its own partition.
+    """
     split = split_visits(lines, prior_reason=prior_reason)
     if visit_payload is not None:
         split = split.withColumn("line", F.coalesce(F.col("line"), visit_payload))
     path = f"{root}/_staged/run={run_id}"
     # Only rejected visits need their text later (as dead-letter payload).
     others = [c for c in split.columns if c != "line"]
-    staged = split.select(*others, F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"))
-    staged.write.mode("overwrite").parquet(path)
+    part = (
+        F.when(F.col("reason").isNotNull(), F.lit(_REJECT_PART))
+        .when(F.col("route").isNull(), F.lit(_EMPTY_PART))
+        .otherwise(F.col("route"))
+    )
+    staged = split.select(*others, F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
+                          part.alias(STAGE_PART))
+    staged.write.mode("overwrite").partitionBy(STAGE_PART).parquet(path)
     return spark.read.parquet(path)
 
 
@@ -115,7 +141,8 @@ def run_batch(spark: SparkSession, lines: DataFrame, root: str, run_id: str | No
     out.record("lake", lake_path, lake.schema)
     split = stage_split(spark, lines, root, run_id, prior_reason, visit_payload)
     write_star(split, root, out)
-    path = write_dead_letters(ST.dead_letters(split), f"{root}/dead_letters", run_id)
+    letters = ST.dead_letters(_part(split, _REJECT_PART, "invalid"))
+    path = write_dead_letters(letters, f"{root}/dead_letters", run_id)
     out.record("dead_letters", path, S.DEAD_LETTERS, fmt="json")
     return out
 
