@@ -54,11 +54,15 @@ def duck_rows(con, sql: str) -> list[tuple]:
     return [tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()]
 
 
-def diff(spark_df, con, sql: str, limit: int = 5) -> str:
-    """Empty when the two results hold the same rows; else a short description."""
-    got = Counter(spark_rows(spark_df))
-    want = Counter(duck_rows(con, sql))
+def diff(spark_df, con, sql: str, limit: int = 5, ordered: bool = False) -> str:
+    """Empty when the two results hold the same rows (in the same order when
+    ``ordered``); else a short description."""
+    got_rows, want_rows = spark_rows(spark_df), duck_rows(con, sql)
+    got, want = Counter(got_rows), Counter(want_rows)
     if got == want:
+        if ordered and got_rows != want_rows:
+            first = next(i for i, (a, b) in enumerate(zip(got_rows, want_rows)) if a != b)
+            return f"same rows, other order from row {first}: {got_rows[first]} vs {want_rows[first]}"
         return ""
     extra = list((got - want).elements())[:limit]
     missing = list((want - got).elements())[:limit]

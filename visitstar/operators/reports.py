@@ -325,7 +325,7 @@ def dashboard_sales(cart_adds: DataFrame, purchases: DataFrame, start, end) -> D
 
 def session_timeline(pageviews: DataFrame, cart_adds: DataFrame, purchases: DataFrame,
                      session_key) -> DataFrame:
-    """All events of one session in time order (NULL times last).
+    """All events of one session in time order (NULL times last; ties by type, then detail).
 
     The key equality reaches each Parquet scan as a pushed filter, so files
     clustered by session key are mostly skipped.
@@ -339,7 +339,7 @@ def session_timeline(pageviews: DataFrame, cart_adds: DataFrame, purchases: Data
         part(pageviews, "page_view", "page_url")
         .unionByName(part(cart_adds, "add_item_to_cart", "product_id"))
         .unionByName(part(purchases, "purchase", "order_id"))
-        .orderBy(F.asc_nulls_last("timestamp"))
+        .orderBy(F.asc_nulls_last("timestamp"), "event_type", F.asc_nulls_last("detail"))
     )
 
 
@@ -473,7 +473,8 @@ SELECT NULL, true, coalesce(sum(units), 0), coalesce(sum(revenue), 0) FROM g
 """
 
 SALES_BY_CATEGORY_WITH_TOTAL_SQL = _CATEGORY_WITH_TOTAL.format(
-    category=_CATEGORY.format(items=_ITEMS.format(source="dw_purchases")))
+    category=_CATEGORY.format(items=_ITEMS.format(source="dw_purchases"))) + \
+    "ORDER BY is_total, revenue DESC, category ASC NULLS LAST\n"
 
 SALES_BY_PRODUCT_SQL = """
 SELECT it.product_id AS product_id, min(it.product_name) AS product_name,
@@ -544,7 +545,7 @@ SELECT * FROM (
   SELECT 'add_item_to_cart', "timestamp", product_id FROM dw_cart_adds WHERE session_key = (SELECT * FROM k)
   UNION ALL
   SELECT 'purchase', "timestamp", order_id FROM dw_purchases WHERE session_key = (SELECT * FROM k))
-ORDER BY "timestamp" ASC NULLS LAST
+ORDER BY "timestamp" ASC NULLS LAST, event_type, detail ASC NULLS LAST
 """
 
 REVENUE_OVER_TIME_SQL = """
