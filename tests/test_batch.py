@@ -110,3 +110,38 @@ def test_dashboard_traffic_of_an_empty_period_has_zero_totals(spark):
                               "1999-01-01", "1999-02-01").collect()
     assert sorted((r["chart"], r["is_total"], r["visits"]) for r in got) == [
         ("day", True, 0), ("device", True, 0), ("page", True, 0)]
+
+
+def test_empty_input_gives_empty_outputs(spark, scratch):
+    empty = spark.createDataFrame([], "source_file string, line_no bigint, line string")
+    counts = _counts(spark, B.run_batch(spark, empty, scratch))
+    assert set(counts) == {"lake", "sessions", "pageview_events", "addtocart_events", "purchase_events",
+                           "dead_letters"}
+    assert set(counts.values()) == {0}
+    out = B.run_batch(spark, empty, os.path.join(scratch, "again"))
+    assert all(out.read(spark, name).count() == 0 for name in out.tables)
+
+
+def test_event_files_are_sorted_by_session_key(spark, scratch):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    out = B.run_batch(spark, _lines(spark, "sf0.01"), scratch)
+    files = glob.glob(os.path.join(out.tables["pageview_events"], "*", "*.parquet"))
+    assert files
+    for f in files:
+        keys = pq.ParquetFile(f).read(columns=["session_key"]).column("session_key").to_pylist()
+        assert keys == sorted(keys)
+
+
+def test_sql_style_and_pipeline_rebuilds_agree_on_clean_visits(spark, scratch):
+    lines = _lines(spark, "sf0.01")
+    split = V.split_visits(lines)
+    dirty = split.where(F.col("reason").isNotNull() | (F.col("route") == "invalid")).select("source_file", "line_no")
+    clean = lines.join(dirty, ["source_file", "line_no"], "left_anti")
+    pipeline = _counts(spark, B.run_batch(spark, clean, os.path.join(scratch, "pipeline")))
+    sql_style = _counts(spark, B.run_elt(spark, clean, os.path.join(scratch, "elt")))
+    for name in ("lake", "sessions", "pageview_events", "addtocart_events", "purchase_events"):
+        assert pipeline[name] == sql_style[name], name
+    assert pipeline["dead_letters"] == 0

@@ -52,12 +52,22 @@ class BatchOutputs:
         return reader.parquet(self.tables[name])
 
     def counts(self, spark: SparkSession) -> DataFrame:
-        """(output, rows) for every output, as read back from storage."""
-        parts = [self.read(spark, name).select(F.lit(name).alias("output")) for name in self.tables]
-        stacked = parts[0]
-        for p in parts[1:]:
-            stacked = stacked.unionByName(p)
-        return stacked.groupBy("output").agg(F.count(F.lit(1)).alias("rows"))
+        """(output, rows) for every output, as read back; an empty output counts 0."""
+        return row_counts({name: self.read(spark, name) for name in self.tables})
+
+
+def row_counts(frames: dict[str, DataFrame]) -> DataFrame:
+    """(output, rows) with one row per named frame, 0 for an empty one.
+
+    Each count is a global aggregate (always one row); Parquet answers it
+    from file footers without reading the data.
+    """
+    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("output"), "rows")
+             for name, df in frames.items()]
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+    return stacked
 
 
 def write_event_table(df: DataFrame, path: str, cluster_by: list[str]) -> StructType:
@@ -122,7 +132,7 @@ def stage_split(spark: SparkSession, lines: DataFrame, root: str, run_id: str,
     staged = split.select(*others, F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
                           part.alias(STAGE_PART))
     staged.write.mode("overwrite").partitionBy(STAGE_PART).parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(staged.schema).parquet(path)
 
 
 def run_batch(spark: SparkSession, lines: DataFrame, root: str, run_id: str | None = None,

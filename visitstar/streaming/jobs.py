@@ -114,14 +114,13 @@ class StreamOutputs:
         return read_stream_table(spark, self.tables[name], name)
 
     def counts(self, spark: SparkSession) -> DataFrame:
-        """(output, rows) for every output, as read back."""
-        parts = [self.read(spark, name).select(F.lit(name).alias("output")) for name in self.tables]
+        """(output, rows) for every output, as read back; an empty output counts 0."""
+        from visitstar.plans.batch import row_counts
+
+        frames = {name: self.read(spark, name) for name in self.tables}
         if self.archive:
-            parts.append(read_archive(spark, self.archive).select(F.lit("archive").alias("output")))
-        stacked = parts[0]
-        for p in parts[1:]:
-            stacked = stacked.unionByName(p)
-        return stacked.groupBy("output").agg(F.count(F.lit(1)).alias("rows"))
+            frames["archive"] = read_archive(spark, self.archive)
+        return row_counts(frames)
 
 
 def _writer(df: DataFrame, checkpoint: str, trigger: dict | None, mode: str = "append"):
