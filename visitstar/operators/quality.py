@@ -47,18 +47,16 @@ def amount_audit(purchases: DataFrame) -> DataFrame:
 def session_id_collisions(sessions: DataFrame) -> DataFrame:
     """Session ids used with more than one surrogate key (several users or devices).
 
-    Rows are first reduced to distinct (session_id, session_key, user_id), so
-    repeated and replayed rows add nothing and the counts are plain counts.
+    Distinct counts ignore repeated and replayed rows.  Spark plans the two
+    distinct counts as one expanded aggregation: rows are first reduced per
+    (session_id, key) and (session_id, user), then counted per session_id
+    with partial counts, so a heavily reused id sends one row per task to
+    its final group.
     """
-    distinct = sessions.select("session_id", "session_key", "user_id").distinct()
-    keys = distinct.select("session_id", "session_key").distinct().groupBy("session_id").agg(
-        F.count(F.lit(1)).alias("keys"))
-    users = distinct.select("session_id", "user_id").distinct().groupBy("session_id").agg(
-        F.count("user_id").alias("users"))
     return (
-        keys.where(F.col("keys") > 1)
-        .join(users, "session_id", "left")
-        .select("session_id", "keys", F.coalesce("users", F.lit(0)).alias("users"))
+        sessions.groupBy("session_id")
+        .agg(F.count_distinct("session_key").alias("keys"), F.count_distinct("user_id").alias("users"))
+        .where(F.col("keys") > 1)
         .orderBy(F.desc("keys"), F.asc("session_id"))
     )
 
