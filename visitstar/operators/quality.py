@@ -103,19 +103,30 @@ def repeated_visits(lines: DataFrame) -> DataFrame:
     )
 
 
-def _dupes_and_rows(df: DataFrame) -> DataFrame:
-    """(rows, duplicate_rows) where rows equal in every column (NULLs equal) are duplicates."""
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
-    return per_row.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
-        F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"),
+def _table_checks(df: DataFrame, session_keys: DataFrame | None) -> DataFrame:
+    """(rows, duplicate_rows, orphan_rows, null_timestamps) of one star table.
+
+    Everything is derived from one count per distinct row (rows equal in
+    every column, NULLs equal): duplicates and NULL times directly, orphans
+    from those counts summed per key and anti-joined to the session keys.
+    The orphan branch works on per-key sums, so the hot probe key is one row
+    in the anti-join; joining the per-row counts instead would carry all of
+    its rows into one join task.
+    """
+    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    has_time = "timestamp" in df.columns
+    totals = per_row.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"),
+        (F.coalesce(F.sum(F.when(F.col("timestamp").isNull(), F.col("_n"))), F.lit(0)) if has_time
+         else F.lit(None)).cast("bigint").alias("null_timestamps"),
     )
-
-
-def _orphans(events: DataFrame, session_keys: DataFrame) -> DataFrame:
-    per_key = events.groupBy("session_key").agg(F.count(F.lit(1)).alias("n"))
-    return per_key.join(session_keys, "session_key", "left_anti").agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orphan_rows"))
+    if session_keys is None:
+        return totals.withColumn("orphan_rows", F.lit(0).cast("bigint"))
+    per_key = per_row.groupBy("session_key").agg(F.sum("_n").alias("_n"))
+    orphans = per_key.join(session_keys, "session_key", "left_anti").agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("orphan_rows"))
+    return side_by_side(totals, orphans)
 
 
 def star_integrity(sessions: DataFrame, pageviews: DataFrame, cart_adds: DataFrame,
@@ -126,14 +137,13 @@ def star_integrity(sessions: DataFrame, pageviews: DataFrame, cart_adds: DataFra
     the anti-join rather than a tenth of all page views.
     """
     keys = sessions.select("session_key").distinct()
-    out = _dupes_and_rows(sessions).select(
-        F.lit("dw_sessions").alias("table_name"), "rows", "duplicate_rows",
-        F.lit(0).cast("bigint").alias("orphan_rows"), F.lit(None).cast("bigint").alias("null_timestamps"))
-    for name, df in (("dw_pageviews", pageviews), ("dw_cart_adds", cart_adds), ("dw_purchases", purchases)):
-        nulls = df.agg(F.count(F.when(F.col("timestamp").isNull(), 1)).cast("bigint").alias("null_timestamps"))
-        part = side_by_side(_dupes_and_rows(df), _orphans(df, keys), nulls).select(
+    tables = (("dw_sessions", sessions, None), ("dw_pageviews", pageviews, keys),
+              ("dw_cart_adds", cart_adds, keys), ("dw_purchases", purchases, keys))
+    out = None
+    for name, df, known in tables:
+        part = _table_checks(df, known).select(
             F.lit(name).alias("table_name"), "rows", "duplicate_rows", "orphan_rows", "null_timestamps")
-        out = out.unionByName(part)
+        out = part if out is None else out.unionByName(part)
     return out
 
 
