@@ -31,3 +31,15 @@ def test_top_n_folds_the_rest_and_keeps_small_inputs_whole(spark):
     one_left = R.top_n_with_others(grouped.where(F.col("additions") > 1), 4, "product_name", ["additions"],
                                    order).collect()
     assert [tuple(r) for r in one_left][-1] == (4, None, 2)
+
+
+def test_join_sessions_plan_broadcasts_only_the_hot_keys(spark):
+    folder = data_dir("sf0.01")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if sessions were too large
+    try:
+        plan = R.join_sessions(read_table(spark, folder, "dw_pageviews"), read_table(spark, folder, "dw_sessions"))
+        text = plan._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in text  # hot keys, bounded by construction
+    assert "SortMergeJoin" in text  # every other key
