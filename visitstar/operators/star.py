@@ -130,3 +130,74 @@ def row_conservation(split: DataFrame) -> DataFrame:
     )
     return totals.select(F.inline(laws)).select(
         "law", "left", "right", (F.col("left") == F.col("right")).alias("holds"))
+
+
+# --- Reference SQL (DuckDB dialect, tables registered as views by name) ---
+# Built on the rules restated in ``validate``; top-level keys are read with
+# json_each so that, of repeated keys, the last one counts.
+
+def _reference_sql() -> dict[str, str]:
+    from visitstar.operators.validate import BACKLOG_LINES_SQL, routed_sql, verdicts_sql
+
+    keys = f"""
+WITH v AS (SELECT source_file, line_no, line FROM ({verdicts_sql(BACKLOG_LINES_SQL)}) WHERE reason IS NULL),
+kv AS (SELECT source_file, line_no, key, arg_max(value, id) AS value
+       FROM v, json_each(v.line) GROUP BY source_file, line_no, key),
+s AS (SELECT source_file, line_no,
+             max(CASE WHEN key = 'session_id' THEN json_extract_string(value, '$') END) AS session_id,
+             max(CASE WHEN key = 'user_id' THEN json_extract_string(value, '$') END) AS user_id,
+             max(CASE WHEN key = 'device_type' THEN json_extract_string(value, '$') END) AS device_type,
+             max(CASE WHEN key = 'geolocation' THEN json_extract_string(value, '$') END) AS geolocation,
+             max(CASE WHEN key = 'user_agent' THEN json_extract_string(value, '$') END) AS user_agent
+      FROM kv GROUP BY source_file, line_no)
+SELECT source_file, line_no, sha256(session_id || ':' || user_id || ':' || device_type) AS session_key,
+       session_id, user_id, user_agent, geolocation, device_type
+FROM s
+"""
+
+    def text(path: str) -> str:
+        return (f"CASE WHEN json_type(el, '$.event.details.{path}') = 'VARCHAR' "
+                f"THEN json_extract_string(el, '$.event.details.{path}') END")
+
+    def number(path: str, kinds: str, to: str) -> str:
+        return (f"CASE WHEN json_type(el, '$.event.details.{path}') IN ({kinds}) "
+                f"THEN CAST(json_extract(el, '$.event.details.{path}') AS {to}) END")
+
+    def item(field: str, kinds: str, to: str) -> str:
+        return (f"CASE WHEN json_type(it, '$.{field}') IN ({kinds}) "
+                f"THEN CAST(json_extract{'_string' if to == 'VARCHAR' else ''}(it, '$.{field}') AS {to}) END")
+
+    ints, nums, strs = "'BIGINT', 'UBIGINT'", "'BIGINT', 'UBIGINT', 'DOUBLE'", "'VARCHAR'"
+    items = (
+        "CASE WHEN json_type(el, '$.event.details.items') = 'ARRAY' THEN list_transform("
+        "json_extract(el, '$.event.details.items[*]'), lambda it: {"
+        f"'quantity': {item('quantity', ints, 'BIGINT')}, 'price': {item('price', nums, 'DOUBLE')}, "
+        f"'category': {item('category', strs, 'VARCHAR')}, 'product_name': {item('product_name', strs, 'VARCHAR')}, "
+        f"'product_id': {item('product_id', strs, 'VARCHAR')}}}) END"
+    )
+    events = f"""
+WITH k AS ({keys}), r AS ({routed_sql(BACKLOG_LINES_SQL)})
+SELECT k.session_key, r.* FROM r JOIN k USING (source_file, line_no)
+"""
+    return {
+        "SESSIONS_SQL": f"SELECT session_key, session_id, user_id, user_agent, geolocation, device_type FROM ({keys})",
+        "WITH_SESSION_KEY_SQL": f"SELECT source_file, line_no, session_key FROM ({keys})",
+        "PAGEVIEW_EVENTS_SQL": (f"SELECT session_key, event_time AS \"timestamp\", {text('page_url')} AS page_url, "
+                                f"{text('referrer_url')} AS referrer_url FROM ({events}) WHERE route = 'page_view'"),
+        "ADDTOCART_EVENTS_SQL": (f"SELECT session_key, event_time AS \"timestamp\", {text('product_id')} AS product_id, "
+                                 f"{text('product_name')} AS product_name, {text('category')} AS category, "
+                                 f"{number('quantity', ints, 'BIGINT')} AS quantity, "
+                                 f"{number('price', nums, 'DOUBLE')} AS price "
+                                 f"FROM ({events}) WHERE route = 'add_item_to_cart'"),
+        "PURCHASE_EVENTS_SQL": (f"SELECT session_key, event_time AS \"timestamp\", {text('order_id')} AS order_id, "
+                                f"{text('currency')} AS currency, {number('amount', nums, 'DOUBLE')} AS amount, "
+                                f"{items} AS items FROM ({events}) WHERE route = 'purchase'"),
+    }
+
+
+_REFERENCE = _reference_sql()
+SESSIONS_SQL = _REFERENCE["SESSIONS_SQL"]
+WITH_SESSION_KEY_SQL = _REFERENCE["WITH_SESSION_KEY_SQL"]
+PAGEVIEW_EVENTS_SQL = _REFERENCE["PAGEVIEW_EVENTS_SQL"]
+ADDTOCART_EVENTS_SQL = _REFERENCE["ADDTOCART_EVENTS_SQL"]
+PURCHASE_EVENTS_SQL = _REFERENCE["PURCHASE_EVENTS_SQL"]
