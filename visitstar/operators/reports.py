@@ -93,17 +93,23 @@ def filter_period(df: DataFrame, start, end, session_key: str | None = None,
     return df.where(cond)
 
 
+_SESSION_COLS = ("device_type", "session_id", "user_id", "geolocation", "user_agent")
+
+
 def one_session_per_key(sessions: DataFrame) -> DataFrame:
     """Reduce the sessions table to one row per key.
 
     The key is a hash of session_id, user_id and device_type, so they agree
-    on every row of a key.  When replays disagree anyway, the smallest row
-    (by device, id, user, geolocation, user agent) is taken whole, so the
-    result is deterministic and never mixes two rows.
+    on every row of a key.  When replays disagree anyway, the smallest row is
+    taken whole (fields compared in the order of ``_SESSION_COLS``, NULLs
+    last), so the result is deterministic and never mixes two rows.
     """
-    cols = ["device_type", "session_id", "user_id", "geolocation", "user_agent"]
-    return sessions.groupBy("session_key").agg(F.min(F.struct(*cols)).alias("_s")).select(
-        "session_key", "_s.session_id", "_s.user_id", "_s.device_type", "_s.geolocation", "_s.user_agent")
+    order = []
+    for c in _SESSION_COLS:
+        order += [F.col(c).isNull().alias(f"{c}_missing"), F.col(c)]
+    return sessions.groupBy("session_key").agg(F.min(F.struct(*order)).alias("_s")).select(
+        "session_key", *[F.col(f"_s.{c}").alias(c) for c in ("session_id", "user_id", "device_type",
+                                                               "geolocation", "user_agent")])
 
 
 # --- traffic ---
@@ -575,3 +581,15 @@ SELECT day, viewed, added, purchased,
        CASE WHEN added > 0 THEN purchased / added END AS cart_to_purchase
 FROM c ORDER BY day
 """
+
+JOIN_SESSIONS_SQL = """
+WITH s AS (
+  SELECT session_key,
+         min({'a': device_type IS NULL, 'b': device_type, 'c': session_id IS NULL, 'd': session_id,
+              'e': user_id IS NULL, 'f': user_id, 'g': geolocation IS NULL, 'h': geolocation,
+              'i': user_agent IS NULL, 'j': user_agent}) AS r
+  FROM dw_sessions GROUP BY session_key)
+SELECT p.session_key, p."timestamp", p.page_url, p.referrer_url,
+       s.r.d AS session_id, s.r.f AS user_id, s.r.b AS device_type, s.r.h AS geolocation, s.r.j AS user_agent
+FROM dw_pageviews p LEFT JOIN s ON p.session_key = s.session_key
+"""
