@@ -1,4 +1,4 @@
-"""Report operators without reference SQL: skew-split join and top-N folding."""
+"""Report operators without reference SQL: the session join and top-N folding."""
 
 from __future__ import annotations
 
@@ -9,14 +9,11 @@ from visitstar.operators import reports as R
 from visitstar.sources.readers import read_table
 
 
-def test_join_sessions_hot_key_split_equals_plain_join(spark):
+def test_join_sessions_keeps_every_page_view_once(spark):
     folder = data_dir("odd")
     pv, sessions = read_table(spark, folder, "dw_pageviews"), read_table(spark, folder, "dw_sessions")
-    assert R.hot_keys(pv, "session_key", 0.01).count() >= 1  # the probe session
-    got = R.join_sessions(pv, sessions)
-    plain = pv.join(R.one_session_per_key(sessions), "session_key", "left")
-    assert got.count() == pv.count()
-    assert got.exceptAll(plain).count() == 0 and plain.exceptAll(got).count() == 0
+    got = R.join_sessions(pv, sessions).select(pv.columns)
+    assert got.exceptAll(pv).count() == 0 and pv.exceptAll(got).count() == 0
 
 
 def test_top_n_folds_the_rest_and_keeps_small_inputs_whole(spark):
@@ -33,7 +30,7 @@ def test_top_n_folds_the_rest_and_keeps_small_inputs_whole(spark):
     assert [tuple(r) for r in one_left][-1] == (4, None, 2)
 
 
-def test_join_sessions_plan_broadcasts_only_the_hot_keys(spark):
+def test_join_sessions_reads_the_page_views_once(spark):
     folder = data_dir("sf0.01")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if sessions were too large
     try:
@@ -41,5 +38,4 @@ def test_join_sessions_plan_broadcasts_only_the_hot_keys(spark):
         text = plan._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "BroadcastHashJoin" in text  # hot keys, bounded by construction
-    assert "SortMergeJoin" in text  # every other key
+    assert text.count("FileScan") == 2 and "SortMergeJoin" in text

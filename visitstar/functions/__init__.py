@@ -1,58 +1 @@
-"""Column expressions shared by the operators.
-
-Everything here returns a ``pyspark.sql.Column`` made only of built-in Spark
-functions, so it stays inside whole-stage code generation.
-"""
-
-from visitstar.functions.jsonvalue import (
-    INTEGER_KINDS,
-    NUMBER_KINDS,
-    field,
-    is_integer,
-    is_number,
-    is_object_text,
-    is_string,
-    is_string_or_null,
-    json_kind,
-    parse_json_object,
-    as_string,
-)
-from visitstar.functions.timeparse import (
-    iso_timestamp,
-    is_iso_timestamp_text,
-    utc_date,
-    utc_month,
-    utc_text,
-    window_start,
-)
-from visitstar.functions.keys import session_key_sha1, session_key_sha256
-from visitstar.functions.money import to_cents, exact_money, has_float_noise
-from visitstar.functions.text import decode_utf8, decode_base64_text, payload_text
-
-__all__ = [
-    "INTEGER_KINDS",
-    "NUMBER_KINDS",
-    "field",
-    "is_integer",
-    "is_number",
-    "is_object_text",
-    "is_string",
-    "is_string_or_null",
-    "json_kind",
-    "parse_json_object",
-    "as_string",
-    "iso_timestamp",
-    "is_iso_timestamp_text",
-    "utc_date",
-    "utc_month",
-    "utc_text",
-    "window_start",
-    "session_key_sha1",
-    "session_key_sha256",
-    "to_cents",
-    "exact_money",
-    "has_float_noise",
-    "decode_utf8",
-    "decode_base64_text",
-    "payload_text",
-]
+"""Column expressions shared by the operators, made of built-in Spark functions only."""

@@ -11,30 +11,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# JSON whitespace around a document; anything else outside the braces makes
-# the line something other than one JSON object.
-_OBJECT_TEXT = r"^[ \t\r\n]*\{.*\}[ \t\r\n]*$"
-
 # Names that schema_of_variant gives to whole numbers parsed from JSON.
 INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 # Names for any JSON number; decimals show up as DECIMAL(p,s).
 NUMBER_KINDS = INTEGER_KINDS + ("FLOAT", "DOUBLE")
 
 
-def is_object_text(text: Column) -> Column:
-    """True when the text, apart from surrounding white space, is braced.
+def parse_json_object(text: Column) -> Column:
+    """VARIANT of the text when it is exactly one JSON object, else NULL.
 
-    Combined with a successful parse this rejects arrays, scalars, ``null``
-    and text trailing after the document, which the variant parser would
-    otherwise accept.
+    The parser ignores what follows a complete value, so the text is read as
+    the first of two array elements: only then is the second one found, and
+    neither a second document nor any other text hides behind the first.
     """
-    return F.coalesce(text.rlike(r"(?s)" + _OBJECT_TEXT), F.lit(False))
-
-
-def parse_json_object(text: Column) -> Column:
-    """VARIANT of the text when it is exactly one JSON object, else NULL."""
-    v = F.try_parse_json(text)
-    return F.when(is_object_text(text) & v.isNotNull(), v)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    first = field(pair, "$[0]")
+    alone = (F.try_variant_get(pair, "$[1]", "string") == "0") & field(pair, "$[2]").isNull()
+    return F.when(alone & json_kind(first).startswith("OBJECT"), first)
 
 
 def field(v: Column, path: str) -> Column:
@@ -51,10 +44,6 @@ def is_string(v: Column) -> Column:
     return F.coalesce(json_kind(v) == "STRING", F.lit(False))
 
 
-def is_string_or_null(v: Column) -> Column:
-    return F.coalesce(json_kind(v).isin("STRING", "VOID"), F.lit(False))
-
-
 def is_integer(v: Column) -> Column:
     return F.coalesce(json_kind(v).isin(*INTEGER_KINDS), F.lit(False))
 
@@ -64,18 +53,6 @@ def is_number(v: Column) -> Column:
     return F.coalesce(kind.isin(*NUMBER_KINDS) | kind.startswith("DECIMAL"), F.lit(False))
 
 
-def is_array(v: Column) -> Column:
-    return F.coalesce(json_kind(v).startswith("ARRAY"), F.lit(False))
-
-
-def is_object(v: Column) -> Column:
-    return F.coalesce(json_kind(v).startswith("OBJECT"), F.lit(False))
-
-
-def is_null(v: Column) -> Column:
-    return F.coalesce(json_kind(v) == "VOID", F.lit(False))
-
-
 def as_string(v: Column) -> Column:
     """The text of a JSON string; NULL for anything else."""
     return F.when(is_string(v), F.try_variant_get(v, "$", "string"))

@@ -10,13 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Six decimals covers discounted prices; 38 digits leaves room for totals.
-MONEY = "decimal(20,6)"
+# Six decimals covers discounted prices; the other 32 digits hold any price and total.
+MONEY = "decimal(38,6)"
 
 
 def exact_money(value: Column) -> Column:
-    """A double amount as an exact decimal of its shortest text form."""
-    return value.try_cast(MONEY)
+    """A double amount as an exact decimal of its shortest text form.
+
+    NaN and infinite values give NULL; a finite one too large for ``MONEY``
+    is an error rather than a silent gap in a total.
+    """
+    return F.when(F.abs(value) < float("inf"), value.cast(MONEY))
 
 
 def line_total(price: Column, quantity: Column) -> Column:
@@ -25,8 +29,8 @@ def line_total(price: Column, quantity: Column) -> Column:
 
 
 def to_cents(value: Column) -> Column:
-    """Round value x 100 to a whole number, halves away from zero."""
-    return F.round(value * 100).cast("bigint")
+    """Round value x 100 to a whole number, halves away from zero; NULL beyond 64 bits."""
+    return F.round(value * 100).try_cast("bigint")
 
 
 def has_float_noise(amount: Column) -> Column:

@@ -18,7 +18,8 @@ _ISO = (
     r"([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?"
     r"(Z|[+-]\d{2}(:?\d{2})?)?$"
 )
-_HAS_ZONE = r"(Z|[+-]\d{2}(:?\d{2})?)$"
+# A zone follows a time; the end of a bare date looks like one.
+_HAS_ZONE = r"[T ].*(Z|[+-]\d{2}(:?\d{2})?)$"
 _HAS_TIME = r"^\d{4}-\d{2}-\d{2}[T ]"
 
 _MICROS_PER_DAY = 86_400_000_000
@@ -26,19 +27,19 @@ _MICROS_PER_DAY = 86_400_000_000
 
 def iso_timestamp(text: Column) -> Column:
     """Parse ISO-8601 text to TIMESTAMP; zone-less text is UTC; else NULL."""
-    with_time = F.when(text.rlike(_HAS_TIME), text).otherwise(F.concat(text, F.lit("T00:00:00")))
+    # The cast wants seconds before a zone.
+    seconds = F.regexp_replace(text, r"^(.{10}[T ]\d{2}:\d{2})(?=$|[Z+-])", "$1:00")
+    with_time = F.when(text.rlike(_HAS_TIME), seconds).otherwise(F.concat(text, F.lit("T00:00:00")))
     zoned = F.when(text.rlike(_HAS_ZONE), with_time).otherwise(F.concat(with_time, F.lit("Z")))
     return F.when(text.rlike(_ISO), zoned.try_cast("timestamp"))
 
 
-def is_iso_timestamp_text(text: Column) -> Column:
-    """True for text that parses as an ISO-8601 date-time."""
-    return F.coalesce(iso_timestamp(text).isNotNull(), F.lit(False))
-
-
 def utc_date(ts: Column) -> Column:
     """Calendar day of an instant in UTC, whatever the session zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / _MICROS_PER_DAY).cast("int"))
+    micros = F.unix_micros(ts)
+    # In whole numbers: a double cannot hold the microseconds of far days.
+    days = F.call_function("div", micros - F.pmod(micros, F.lit(_MICROS_PER_DAY)), F.lit(_MICROS_PER_DAY))
+    return F.date_from_unix_date(days.cast("int"))
 
 
 def utc_month(ts: Column) -> Column:
@@ -46,10 +47,13 @@ def utc_month(ts: Column) -> Column:
     return F.date_format(utc_date(ts), "yyyy-MM")
 
 
-def utc_text(ts: Column, pattern: str) -> Column:
-    """Format an instant as UTC wall-clock text."""
-    local = ts.cast("timestamp_ntz")
-    return F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"), local), pattern)
+def utc_stamp(ts: Column) -> Column:
+    """UTC wall-clock text ``yyyyMMddTHHmmssZ`` of an instant, also where local clocks are changed."""
+    second = F.pmod(F.call_function("div", F.unix_micros(ts), F.lit(1_000_000)), F.lit(86_400))
+    part = lambda value: F.lpad(value.cast("int").cast("string"), 2, "0")
+    hour, minute = F.floor(second / 3600), F.pmod(F.floor(second / 60), F.lit(60))
+    day = F.replace(utc_date(ts).cast("string"), F.lit("-"), F.lit(""))
+    return F.concat(day, F.lit("T"), part(hour), part(minute), part(F.pmod(second, F.lit(60))), F.lit("Z"))
 
 
 def window_start(ts: Column, seconds: int) -> Column:

@@ -8,9 +8,11 @@ whole event struct.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 from visitstar import schemas as S
 from visitstar.functions.jsonvalue import parse_json_object
@@ -58,21 +60,53 @@ def load_lake_typed(lines: DataFrame, text: str = "line") -> DataFrame:
     return parsed.withColumn("events", F.transform("events", fix)).select(*S.VISIT.fieldNames())
 
 
+# Names in backquotes, and the types that tables cannot hold.
+_SCHEMA_PARTS = re.compile(r"`(?:[^`]|``)*`|\bOBJECT<>|\bOBJECT<|\bVOID\b(?!:)")
+_STORED_TYPES = {"OBJECT<>": "VARIANT", "OBJECT<": "STRUCT<", "VOID": "STRING"}
+
+
+def _distinct_keys(kind: DataType) -> DataType:
+    """The type with objects whose keys differ only in case kept as VARIANT, as columns cannot tell these apart."""
+    if isinstance(kind, ArrayType):
+        return ArrayType(_distinct_keys(kind.elementType))
+    if isinstance(kind, StructType):
+        if len({f.name.lower() for f in kind}) < len(kind):
+            return VariantType()
+        return StructType([StructField(f.name, _distinct_keys(f.dataType)) for f in kind])
+    return kind
+
+
 def load_lake_inferred(lines: DataFrame, text: str = "line") -> DataFrame:
     """Visits with a schema inferred from the data itself.
 
     The schema is the merge of every document's shape, computed as one
-    distributed aggregate (``schema_of_variant_agg``); fields whose type
-    varies between documents come out as VARIANT.  Lines that are not one
-    JSON object are skipped.
+    distributed aggregate (``schema_of_variant_agg``).  Fields that are null
+    everywhere are text; fields whose type varies, and objects that are empty
+    everywhere, are VARIANT.  Of top-level keys that differ only in case, later
+    ones get a number at the end of their name.  Event times are timestamps
+    (zone-less text is UTC) if they are text everywhere.  Lines that are not
+    one JSON object are skipped.
     """
     last_key_wins(lines.sparkSession)
     docs = lines.select(parse_json_object(F.col(text)).alias("v")).where(F.col("v").isNotNull())
     schema = docs.agg(F.schema_of_variant_agg("v")).first()[0]
-    if not schema or not schema.startswith("OBJECT"):
+    if not schema or not schema.startswith("OBJECT") or schema == "OBJECT<>":
         return docs.select(F.col("v").alias("document"))
-    ddl = schema.replace("OBJECT<", "STRUCT<")
-    return docs.select(F.try_variant_get("v", "$", ddl).alias("d")).select("d.*")
+    fields = DataType.fromDDL(_SCHEMA_PARTS.sub(lambda m: _STORED_TYPES.get(m[0], m[0]), schema))
+    columns, taken = [], set()
+    for f in fields:
+        name, n = f.name, 1
+        while name.lower() in taken:
+            n += 1
+            name = f"{f.name}_{n}"
+        taken.add(name.lower())
+        key = f.name.replace("\\", "\\\\").replace("'", "\\'")
+        columns.append(F.try_variant_get("v", f"$['{key}']", _distinct_keys(f.dataType).simpleString()).alias(name))
+    lake = docs.select(*columns)
+    events = dict(lake.dtypes).get("events", "")
+    if re.match(r"array<struct<event:struct<.*\btimestamp:string", events):
+        lake = lake.withColumn("events", F.transform("events", lambda e: e.withField("event.timestamp", iso_timestamp(e["event"]["timestamp"]))))
+    return lake
 
 
 def _leaves(prefix: str, names: list[str]) -> list[Column]:

@@ -28,9 +28,9 @@ def amount_audit(purchases: DataFrame) -> DataFrame:
     """
     items_cents = F.aggregate(
         "items",
-        F.lit(0).cast("bigint"),
-        lambda acc, it: acc + to_cents(it["price"]) * it["quantity"],
-    )
+        F.lit(0).cast("decimal(38,0)"),
+        lambda acc, it: (acc + to_cents(it["price"]).cast("decimal(19,0)") * it["quantity"].cast("decimal(18,0)")).cast("decimal(38,0)"),
+    ).try_cast("bigint")
     audited = purchases.select(
         "session_key", "order_id", "timestamp", "amount",
         items_cents.alias("items_cents"),
@@ -38,7 +38,7 @@ def amount_audit(purchases: DataFrame) -> DataFrame:
     ).withColumn(
         "mismatch",
         F.col("amount").isNull() | F.col("items_cents").isNull()
-        | (to_cents(F.col("amount")) != F.col("items_cents")),
+        | ~to_cents(F.col("amount")).eqNullSafe(F.col("items_cents")),  # also when the amount has no cents in 64 bits
     )
     return audited.where(F.col("noisy") | F.col("mismatch")).select(
         "session_key", "order_id", "timestamp", "amount", "items_cents", "noisy", "mismatch")

@@ -159,38 +159,14 @@ def visits_over_time(pageviews: DataFrame) -> DataFrame:
     )
 
 
-def hot_keys(df: DataFrame, key: str, share: float) -> DataFrame:
-    """Keys holding more than ``share`` of the rows; at most ``1 / share`` of them.
-
-    Counting runs with map-side partial aggregation, so a hot key costs one
-    row per task.  The bound on the result makes it safe to broadcast.
-    """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).scalar()  # a scalar subquery, computed once
-    return counts.where(F.col("_n") > F.lit(share) * total).select(key)
-
-
-def join_sessions(pageviews: DataFrame, sessions: DataFrame, hot_share: float = 0.01) -> DataFrame:
+def join_sessions(pageviews: DataFrame, sessions: DataFrame) -> DataFrame:
     """Every page view with its session's attributes, one session row per key.
 
     A left join keeps page views whose key is unknown.  One session key (an
-    uptime probe) can own a large share of all page views, which would put
-    all of its rows into one join task.  Keys above ``hot_share`` of the rows
-    are therefore split off first: their page views join the few matching
-    session rows through a broadcast (at most ``1 / hot_share`` rows), and
-    all other page views take the regular shuffle join, whose sessions side
-    grows with traffic and is never hinted.
+    uptime probe) can own a large share of all page views; adaptive execution
+    splits such a partition of the join, as its other side has one row per key.
     """
-    per_key = one_session_per_key(sessions)
-    hot = F.broadcast(hot_keys(pageviews, "session_key", hot_share).withColumn("_hot", F.lit(True)))
-    tagged = pageviews.join(hot, "session_key", "left")
-    hot_views = tagged.where(F.col("_hot").isNotNull()).drop("_hot")
-    cold_views = tagged.where(F.col("_hot").isNull()).drop("_hot")
-    hot_sessions = F.broadcast(per_key.join(hot.drop("_hot"), "session_key", "left_semi"))
-    return (
-        hot_views.join(hot_sessions, "session_key", "left")
-        .unionByName(cold_views.join(per_key, "session_key", "left"))
-    )
+    return pageviews.join(one_session_per_key(sessions), "session_key", "left")
 
 
 def dashboard_traffic(pageviews: DataFrame, sessions: DataFrame, start, end) -> DataFrame:
@@ -378,23 +354,27 @@ FUNNEL_STEPS = ("viewed", "added", "purchased")
 def conversion_funnel(pageviews: DataFrame, cart_adds: DataFrame, purchases: DataFrame) -> DataFrame:
     """Per UTC day: sessions that viewed a page, added to the cart and purchased.
 
-    Each table is first reduced to distinct (day, session key), so replays
-    and busy sessions count once; the three step counts then come from one
-    aggregation over the union.  Rows with NULL time are left out.
+    The events are first reduced to the steps that each session took on a
+    day, so replays and busy sessions count once.  A rate is the share of a
+    step's sessions that also took the next one that day, so it is at most 1.
+    Rows with NULL time are left out.
     """
     def step(df: DataFrame, name: str) -> DataFrame:
-        return (df.where(F.col("timestamp").isNotNull())
-                .select(utc_date(F.col("timestamp")).alias("day"), "session_key").distinct()
-                .withColumn("step", F.lit(name)))
+        day = utc_date(F.col("timestamp")).alias("day")
+        return df.where(F.col("timestamp").isNotNull()).select(
+            day, "session_key", *[F.lit(s == name).alias(s) for s in FUNNEL_STEPS])
 
-    steps = step(pageviews, "viewed").unionByName(step(cart_adds, "added")).unionByName(
+    events = step(pageviews, "viewed").unionByName(step(cart_adds, "added")).unionByName(
         step(purchases, "purchased"))
-    counts = steps.groupBy("day").agg(
-        *[F.count(F.when(F.col("step") == s, 1)).alias(s) for s in FUNNEL_STEPS])
+    sessions = events.groupBy("day", "session_key").agg(*[F.max(s).alias(s) for s in FUNNEL_STEPS])
+    counts = sessions.groupBy("day").agg(
+        *[F.count_if(F.col(s)).alias(s) for s in FUNNEL_STEPS],
+        F.count_if(F.col("viewed") & F.col("added")).alias("_cart"),
+        F.count_if(F.col("added") & F.col("purchased")).alias("_bought"))
     return counts.select(
         "day", *FUNNEL_STEPS,
-        F.when(F.col("viewed") > 0, F.col("added") / F.col("viewed")).alias("view_to_cart"),
-        F.when(F.col("added") > 0, F.col("purchased") / F.col("added")).alias("cart_to_purchase"),
+        F.when(F.col("viewed") > 0, F.col("_cart") / F.col("viewed")).alias("view_to_cart"),
+        F.when(F.col("added") > 0, F.col("_bought") / F.col("added")).alias("cart_to_purchase"),
     ).orderBy("day")
 
 
@@ -464,7 +444,7 @@ _ITEMS = "(SELECT unnest(items) AS it FROM {source})"
 _CATEGORY = """
 SELECT it.category AS category,
        coalesce(sum(it.quantity), 0) AS units,
-       CAST(coalesce(sum(CAST(it.price AS DECIMAL(20,6)) * it.quantity), 0) AS DOUBLE) AS revenue
+       CAST(coalesce(sum(CAST(it.price AS DECIMAL(38,6)) * it.quantity), 0) AS DOUBLE) AS revenue
 FROM {items} GROUP BY it.category
 """
 
@@ -486,7 +466,7 @@ SALES_BY_PRODUCT_SQL = """
 SELECT it.product_id AS product_id, min(it.product_name) AS product_name,
        count(DISTINCT order_id) AS orders,
        coalesce(sum(it.quantity), 0) AS units,
-       CAST(coalesce(sum(CAST(it.price AS DECIMAL(20,6)) * it.quantity), 0) AS DOUBLE) AS revenue
+       CAST(coalesce(sum(CAST(it.price AS DECIMAL(38,6)) * it.quantity), 0) AS DOUBLE) AS revenue
 FROM (SELECT order_id, unnest(items) AS it FROM dw_purchases)
 GROUP BY it.product_id
 ORDER BY units DESC, product_id ASC NULLS LAST
@@ -558,7 +538,7 @@ REVENUE_OVER_TIME_SQL = """
 SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, count(*) AS orders,
        coalesce(sum(list_sum(list_transform(coalesce(items, []), lambda x: coalesce(x.quantity, 0)))), 0) AS units,
        CAST(coalesce(sum(coalesce(list_sum(list_transform(coalesce(items, []),
-            lambda x: coalesce(CAST(x.price AS DECIMAL(20,6)) * x.quantity, 0))), 0)), 0) AS DOUBLE) AS revenue
+            lambda x: coalesce(CAST(x.price AS DECIMAL(38,6)) * x.quantity, 0))), 0)), 0) AS DOUBLE) AS revenue
 FROM dw_purchases GROUP BY 1 ORDER BY day ASC NULLS LAST
 """
 
@@ -572,13 +552,17 @@ WITH s AS (
   UNION ALL
   SELECT DISTINCT CAST(timezone('UTC', "timestamp") AS DATE), session_key, 'purchased'
   FROM dw_purchases WHERE "timestamp" IS NOT NULL),
+p AS (SELECT day, session_key, list(step) AS steps FROM s GROUP BY ALL),
 c AS (
-  SELECT day, count(*) FILTER (WHERE step = 'viewed') AS viewed, count(*) FILTER (WHERE step = 'added') AS added,
-         count(*) FILTER (WHERE step = 'purchased') AS purchased
-  FROM s GROUP BY day)
+  SELECT day, count(*) FILTER (WHERE list_contains(steps, 'viewed')) AS viewed,
+         count(*) FILTER (WHERE list_contains(steps, 'added')) AS added,
+         count(*) FILTER (WHERE list_contains(steps, 'purchased')) AS purchased,
+         count(*) FILTER (WHERE list_has_all(steps, ['viewed', 'added'])) AS cart,
+         count(*) FILTER (WHERE list_has_all(steps, ['added', 'purchased'])) AS bought
+  FROM p GROUP BY day)
 SELECT day, viewed, added, purchased,
-       CASE WHEN viewed > 0 THEN added / viewed END AS view_to_cart,
-       CASE WHEN added > 0 THEN purchased / added END AS cart_to_purchase
+       CASE WHEN viewed > 0 THEN cart / viewed END AS view_to_cart,
+       CASE WHEN added > 0 THEN bought / added END AS cart_to_purchase
 FROM c ORDER BY day
 """
 

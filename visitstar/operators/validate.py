@@ -303,13 +303,13 @@ FROM visit_messages
 """
 
 _ISO_SQL = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
-_ZONED_SQL = r"(Z|[+-]\d{2}(:?\d{2})?)$"
+_ZONED_SQL = r"[T ].*(Z|[+-]\d{2}(:?\d{2})?)$"
 
 
 def iso_time_sql(text: str) -> str:
     """DuckDB expression: ISO-8601 text as TIMESTAMPTZ (zone-less = UTC), else NULL."""
     return (f"CASE WHEN regexp_full_match({text}, '{_ISO_SQL}') THEN try_cast(CASE WHEN regexp_matches("
-            f"{text}, '{_ZONED_SQL}') THEN {text} ELSE {text} || '+00' END AS TIMESTAMPTZ) END")
+            f"{text}, '{_ZONED_SQL}') THEN {text} WHEN length({text}) = 10 THEN {text} || ' 00:00:00+00' ELSE {text} || '+00' END AS TIMESTAMPTZ) END")
 
 
 def verdicts_sql(lines: str) -> str:

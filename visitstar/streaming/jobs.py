@@ -13,7 +13,6 @@ stop, which turns a job into a bounded, restartable run.  Pass e.g.
 
 from __future__ import annotations
 
-import json
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -25,7 +24,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from visitstar import schemas as S
 from visitstar.functions.text import decode_utf8, payload_text
-from visitstar.functions.timeparse import utc_text, window_start
+from visitstar.functions.timeparse import utc_stamp, window_start
 from visitstar.operators import star as ST
 from visitstar.operators.validate import split_visits
 from visitstar.sinks.tables import LOAD_ID, MONTH, overwrite_partitions, with_month
@@ -35,7 +34,6 @@ log = logging.getLogger("visitstar.metrics")
 
 EVENT_TABLES = ("pageview_events", "addtocart_events", "purchase_events")
 AVAILABLE_NOW = {"availableNow": True}
-ARCHIVE_FOLDER = "yyyyMMdd'T'HHmmss'Z'"
 
 _PARTITIONS = {
     "sessions": [LOAD_ID],
@@ -44,12 +42,14 @@ _PARTITIONS = {
     "purchase_events": [MONTH, LOAD_ID],
     "dead_letters": [LOAD_ID],
     "realtime_events": [LOAD_ID],
+    "open_windows": [LOAD_ID],
     "live_clicks": [LOAD_ID],
 }
 _SCHEMAS = {
     **S.STAR_TABLES,
     "dead_letters": S.DEAD_LETTERS,
     "realtime_events": S.REALTIME_EVENTS,
+    "open_windows": S.REALTIME_EVENTS,
     "live_clicks": StructType([StructField("url", StringType(), True), StructField("visits", LongType(), True)]),
 }
 
@@ -111,7 +111,12 @@ class StreamOutputs:
         return self
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        return read_stream_table(spark, self.tables[name], name)
+        """One output; per-minute counts include the windows that were open at the last stop and haven't closed since."""
+        rows = read_stream_table(spark, self.tables[name], name)
+        if name != "realtime_events":
+            return rows
+        still_open = read_stream_table(spark, f"{self.root}/open_windows", "open_windows")
+        return rows.unionByName(still_open.join(rows.select("timestamp"), "timestamp", "left_anti"))
 
     def counts(self, spark: SparkSession) -> DataFrame:
         """(output, rows) for every output, as read back; an empty output counts 0."""
@@ -215,7 +220,7 @@ def archive_raw(messages: DataFrame, root: str, interval: int = 300, trigger: di
     path = f"{root}/archive"
     rows = messages.select(
         F.col("data").cast("string").alias("value"),
-        utc_text(window_start(F.col("publish_time"), interval), ARCHIVE_FOLDER).alias("window"),
+        utc_stamp(window_start(F.col("publish_time"), interval)).alias("window"),
         F.pmod(F.xxhash64("message_id"), F.lit(max(shards, 1))).alias("_shard"),
     )
     # An explicit partition count keeps adaptive execution from folding a
@@ -260,32 +265,10 @@ def minute_counts(messages: DataFrame, lateness: str = "1 minute", time: str = "
     )
 
 
-def _publish(rows: list, path: str, lid: str, spark: SparkSession, log_rows: bool) -> None:
-    if not rows:
-        return
-    frame = spark.createDataFrame(rows, S.REALTIME_EVENTS).withColumn(LOAD_ID, F.lit(lid))
-    overwrite_partitions(frame, path, [LOAD_ID])
-    if log_rows:
-        for r in rows:
-            log.info("stats:pageviews:%s", json.dumps(
-                {"event_type": r["event_type"], "count": r["count"], "timestamp": r["timestamp"].isoformat()}))
-
-
-def _unpublished(windows: DataFrame, path: str, lid: str) -> list:
-    """The closed windows not yet in ``realtime_events`` (another load id wrote them).
-
-    Closed windows per micro-batch are a handful, so they are collected; the
-    check reads back only published windows inside their time range.
-    """
-    rows = windows.select(*S.REALTIME_EVENTS.fieldNames()).collect()
-    if not rows:
-        return []
-    lo = min(r["timestamp"] for r in rows)
-    hi = max(r["timestamp"] for r in rows)
-    published = read_stream_table(windows.sparkSession, path, "realtime_events").where(
-        (F.col(LOAD_ID) != lid) & F.col("timestamp").between(F.lit(lo), F.lit(hi)))
-    done = {r["timestamp"] for r in published.select("timestamp").collect()}
-    return [r for r in rows if r["timestamp"] not in done]
+def log_counts(rows: DataFrame) -> None:
+    """Log each per-minute count; the driver holds one partition of them at a time."""
+    for row in rows.select(F.to_json(F.struct(*S.REALTIME_EVENTS.fieldNames()))).toLocalIterator():
+        log.info("stats:pageviews:%s", row[0])
 
 
 def publish_metrics(messages: DataFrame, root: str, lateness: str = "1 minute", time: str = "publish",
@@ -294,13 +277,13 @@ def publish_metrics(messages: DataFrame, root: str, lateness: str = "1 minute",
     """Append closed per-minute counts to ``realtime_events`` and log each row.
 
     Windows are emitted in append mode, i.e. once the watermark (latest time
-    seen minus ``lateness``) has passed their end.  Each micro-batch holds a
-    handful of closed windows; they are written under the batch's load id
-    and logged as ``stats:pageviews:<row>``.  A window already published
-    (by an earlier batch or by the end-of-input flush) is never written
-    again.  When a bounded run ends, the windows still open in the state
-    store are read back with the state data source and published too, since
-    no later data can arrive to close them.
+    seen minus ``lateness``) has passed their end.  They are written under the
+    batch's load id and logged as ``stats:pageviews:<row>``, as are windows
+    still open at a stop, with their counts so far.
+
+    When a bounded run ends, the windows still open in the state store are
+    written to ``open_windows``, in place of those of the last stop.  A later
+    run goes on counting them and publishes them once they close.
     """
     path = f"{root}/realtime_events"
     checkpoint = f"{root}/_checkpoints/{stream}"
@@ -308,27 +291,33 @@ def publish_metrics(messages: DataFrame, root: str, lateness: str = "1 minute",
 
     def batch_fn(df: DataFrame, batch_id: int) -> None:
         lid = load_id(stream, batch_id)
-        _publish(_unpublished(df, path, lid), path, lid, df.sparkSession, log_rows)
+        overwrite_partitions(df.select(*S.REALTIME_EVENTS.fieldNames()).withColumn(LOAD_ID, F.lit(lid)), path, [LOAD_ID])
+        if log_rows:
+            log_counts(read_stream_table(df.sparkSession, path, "realtime_events").where(F.col(LOAD_ID) == lid))
 
     query = _writer(counts, checkpoint, trigger).foreachBatch(batch_fn).start()
     spark = messages.sparkSession
 
-    def flush_open_windows() -> None:
+    def keep_open_windows() -> None:
         try:
             state = spark.read.format("statestore").load(checkpoint)
             state.schema
-        except Exception:
-            return  # no batch with state was committed
-        open_rows = state.select(
+        except Exception as err:
+            if "STDS_" in str(err) and ("UNAVAILABLE" in str(err) or "NO_" in str(err)):
+                return  # no batch with state was committed
+            raise
+        rows = state.select(
             F.lit(S.PAGE_VIEW).alias("event_type"),
             F.col("value.count").cast("bigint").alias("count"),
             F.col("key.window.end").alias("timestamp"),
+            F.lit(stream).alias(LOAD_ID),
         )
-        lid = load_id(stream, "end")
-        _publish(_unpublished(open_rows, path, lid), path, lid, spark, log_rows)
+        overwrite_partitions(rows, f"{root}/open_windows", [LOAD_ID])
+        if log_rows:
+            log_counts(rows)
 
     return StreamOutputs(root=root, tables={"realtime_events": path}, queries=[query],
-                         finishers=[flush_open_windows])
+                         finishers=[keep_open_windows])
 
 
 # --- live report ---
