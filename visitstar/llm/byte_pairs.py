@@ -31,7 +31,7 @@ UNITS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: Longer pieces (in bytes, at most 256) are contracted with a heap, as one round for each pair would take quadratic time.
 LONG_PIECE = 256
 #: Units whose ids a worker remembers; when there are more, it starts anew.
-REMEMBERED = 900_000
+REMEMBERED = 250_000
 
 # positions: piece << 8 | position in the piece, token. The lowest (rank, position) of a piece's pairs is contracted:
 # the left half becomes the merged token, whose id is its rank, and the right half goes.
@@ -74,7 +74,7 @@ class Codec:
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.pieces = regex.compile(PATTERN)
         merges = [(ranks[t[:i]], ranks[t[i:]], r) for t, r in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         first, second, merged = np.array(merges, np.int32).reshape(-1, 3).T
         self._table("merges", first_token=first, second_token=second, merged=merged)
         # A character for each byte, as tokens may hold parts of a character.
@@ -133,8 +133,8 @@ class Codec:
         ids = {p: np.int32(self.ranks[p]).tobytes() for p in pieces if p in self.ranks}
         ids |= {p: np.array(self._contract(p), np.int32).tobytes() for p in pieces if len(p) > LONG_PIECE and p not in ids}
         rest = list(pieces.difference(ids))
-        for start in range(0, len(rest), 50_000):
-            some = rest[start : start + 50_000]
+        for start in range(0, len(rest), 10_000):
+            some = rest[start : start + 10_000]
             ids.update(zip(some, self._encode_pieces(some)))
         self.known.update(zip(units, [ids[own[0]] if len(own) == 1 else b"".join([ids[p] for p in own]) for own in parts]))
 
@@ -183,7 +183,7 @@ class BytePairs:
         name, ranks = self.name, self.ranks
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in text_slices(batches, size=1 << 21):
+            for batch in text_slices(batches, size=1 << 20):
                 ids = _codec(name, ranks).encode(batch.column("text").to_pylist())
                 offsets = np.cumsum([0, *map(len, ids)])
                 lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(ids)))
@@ -201,7 +201,7 @@ class BytePairs:
                 ends = np.cumsum(whole.column("tokens").value_lengths().fill_null(0).to_numpy())
                 start = 0
                 while start < whole.num_rows:
-                    stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + 500_000, side="right")))
+                    stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + 200_000, side="right")))
                     batch = whole.slice(start, stop - start)
                     decoded = pa.array(_codec(name, ranks).decode(batch.column("tokens")), pa.binary())
                     yield pa.record_batch([*batch.columns, decoded], ["key", "tokens", "decoded"])

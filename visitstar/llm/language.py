@@ -52,7 +52,7 @@ def train(docs: DataFrame, languages: int = 1000) -> tuple[list[str], np.ndarray
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, size=1 << 20):
             found, first = grams(batch.column("text").to_pylist())
             langs = np.array(batch.column("lang").to_pylist(), object)
             owner = np.repeat(np.arange(len(langs)), np.diff(first))

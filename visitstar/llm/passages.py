@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -99,7 +100,9 @@ def match_neighbours(rows: DataFrame, reach: int, order: list[str], *also: str)
             near = far_left + far_right < reach
             source, left, right = np.where(near, previous, source), np.where(near, left, far_left), np.where(near, right, far_right)
             found = (left + right >= reach) & (docs[source] < docs)
-            yield pa.record_batch([*(table[c].combine_chunks() for c in names), pa.array(docs[source], mask=~found), pa.array((pos - left).astype(np.int32)), pa.array(right.astype(np.int32))],
+            columns = [table[c].combine_chunks() for c in names]
+            columns[-2:] = [pc.if_else(pa.array(found), None, c) for c in columns[-2:]]  # only what is left is compared again
+            yield pa.record_batch([*columns, pa.array(docs[source], mask=~found), pa.array((pos - left).astype(np.int32)), pa.array(right.astype(np.int32))],
                                   [*names, "source", "start", "more"])
 
     names = ["gram", "doc_id", "pos", "rest", "after", "before"]
