@@ -206,6 +206,7 @@ class BytePairs:
                     decoded = pa.array(_codec(name, ranks).decode(batch.column("tokens")), pa.binary())
                     yield pa.record_batch([*batch.columns, decoded], ["key", "tokens", "decoded"])
                     start = stop
+                    pa.default_memory_pool().release_unused()
 
         rows = encoded.select(encoded[key].alias("key"), "tokens")
         kind = rows.schema["key"].dataType.simpleString()

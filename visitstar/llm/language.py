@@ -101,7 +101,8 @@ def predictor(spark: SparkSession, model: tuple[list[str], np.ndarray]):
         langs, scores = [lang for own, _ in parts for lang in own], np.concatenate([own for _, own in parts] or [np.empty(0)])
         return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores)], ["lang_pred", "score"])
 
-    return predict
+    # Spark runs deterministic functions again for each filter and column that uses their result.
+    return predict.asNondeterministic()
 
 
 def identify(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:

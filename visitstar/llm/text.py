@@ -31,6 +31,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: i
             stop = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+            pa.default_memory_pool().release_unused()  # workers live on, and would hold this memory
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
