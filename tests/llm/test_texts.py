@@ -131,6 +131,7 @@ def test_toxicity_and_quality_of_held_out_documents(spark):
     sites = odd.select("doc_id", "text", F.col("source").alias("site"), F.col("lang").alias("section"))
     assert len(site_quality(sites, none).collect()) == len(ODD)
     assert site_quality(sites.limit(0), labels).collect() == []
+    assert toxicity(odd.limit(0), labels).collect() == []
 
 
 PAGE = """<html><head><title>T</title><style>p{{}}</style><script>var t="</p>";</script></head><body><nav><a href=/>Home</a></nav>

@@ -70,7 +70,7 @@ def site_quality(docs: DataFrame, labels: DataFrame, least: float = 0.5, most: i
     """
     known = training_labels(labels, "quality", most)
     described = saved(describe(docs), "quality")
-    if has_both_classes(known):
+    if has_both_classes(described.select("doc_id").join(known, "doc_id")):
         vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(described)
         model = LogisticRegression(regParam=1e-4, maxIter=50).fit(vectors.join(known, "doc_id"))
         judged = model.transform(vectors).withColumn("evidence", vector_to_array("probability")[1])

@@ -95,7 +95,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, most: int = 50_000) -> DataFram
     """
     known = training_labels(labels, "toxic", most)
     rows = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"))
-    if not has_both_classes(known):
+    if not has_both_classes(docs.select("doc_id").join(known, "doc_id")):
         return rows.withColumns({"score": F.lit(0.0), "predicted": F.lit(0)})
     described = saved(describe(docs, learn_lexicon(docs, known)), "toxicity")
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(described)
