@@ -9,7 +9,7 @@ words.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ BASE = 0x9E3779B97F4A7C15
 STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices of about ``size`` bytes of text; a longer text is a slice of its own."""
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
@@ -54,7 +54,7 @@ def _byte_codes(fold_case: bool) -> np.ndarray:
     return codes
 
 
-@cache
+@lru_cache(maxsize=1)
 def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     with np.errstate(over="ignore"):
         return tuple(np.cumprod(np.full(1 << bits, x, np.uint64)) for x in (BASE, pow(BASE, -1, 2**64)))
@@ -82,7 +82,7 @@ class Words:
         self.first = np.searchsorted(self.starts, self.offsets)
         self.inside = inside
         if len(self.starts):
-            up, down = _powers(max(22, int(len(values)).bit_length()))
+            up, down = _powers(max(20, int(len(values)).bit_length()))
             values *= up[: len(values)]
             self.hashes = scramble(np.add.reduceat(values, self.starts) * down[self.starts])
         else:
