@@ -40,6 +40,12 @@ def test_approx_top_pages_within_bounds(spark):
     assert all(url in returned for url, c in exact.items() if c > kth + 0.002 * n)
 
 
+def test_approx_top_pages_ranks_views_without_url(spark):
+    views = spark.createDataFrame([("a",), ("a",), ("a",), (None,), (None,), ("b",)], "page_url string")
+    assert [tuple(r) for r in AP.approx_top_pages(views, 2).collect()] == [("a", 3), (None, 2)]
+    assert AP.approx_top_pages(views.limit(0), 2).collect() == []
+
+
 def test_live_clicks_equal_batch_report_of_ingested_views(spark, scratch):
     folder = data_dir("sf0.01")
     ingest = J.run_ingest(stream_table(spark, folder, "visit_messages", S.VISIT_MESSAGES),

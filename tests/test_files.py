@@ -36,6 +36,9 @@ def test_files_read_as_the_table(spark, scratch):
            for r in lines.collect()}
     want = {(r["source_file"], r["line_no"], r["line"]) for r in table.collect()}
     assert got == want  # line numbers, trailing carriage returns and blank lines kept
+    plain = read_visit_files(spark, os.path.join(scratch, "backlog/*/*/*/*.jsonl"), numbered=False)
+    assert sorted(r["line"] for r in plain.collect()) == sorted(r["line"] for r in table.collect())
+    assert "Exchange" not in plain._jdf.queryExecution().executedPlan().toString()
 
 
 def test_line_numbers_hold_across_splits_of_a_file(spark, scratch):

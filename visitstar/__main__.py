@@ -44,11 +44,11 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session()
 
     if args.job in ("batch", "elt"):
-        lines = read_visit_files(spark, args.backlog)
+        lines = read_visit_files(spark, args.backlog, numbered=False)
         if args.job == "elt":
             out = B.run_elt(spark, lines, args.out)
         elif args.archive:
-            archive = read_visit_files(spark, args.archive).selectExpr("source_file", "cast(line as binary) as data")
+            archive = read_visit_files(spark, args.archive, numbered=False).selectExpr("source_file", "cast(line as binary) as data")
             out = B.rebuild_from_archive(spark, lines, archive, args.out)
         else:
             out = B.run_batch(spark, lines, args.out)

@@ -30,7 +30,7 @@ def read_visit_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "visit_lines")
 
 
-def read_visit_files(spark: SparkSession, pattern: str) -> DataFrame:
+def read_visit_files(spark: SparkSession, pattern: str, numbered: bool = True) -> DataFrame:
     """The backlog as JSON-lines files: (source_file, line_no, line).
 
     Only ``\n`` ends a line, so a trailing carriage return stays part of the
@@ -39,7 +39,8 @@ def read_visit_files(spark: SparkSession, pattern: str) -> DataFrame:
     the file size) and each split adds the line count of the splits before it
     in the same file, taken from a small per-split count table.  The join
     with that table reuses the window's partitioning, so the lines are
-    shuffled once.
+    shuffled once.  Without ``numbered`` they aren't shuffled at all and
+    ``line_no`` is NULL; no table of a rebuild needs it.
     """
     from pyspark.sql.window import Window
 
@@ -53,6 +54,8 @@ def read_visit_files(spark: SparkSession, pattern: str) -> DataFrame:
             F.col("value").alias("line"),
         )
     )
+    if not numbered:
+        return raw.select("source_file", F.lit(None).cast("bigint").alias("line_no"), "line")
     in_split = Window.partitionBy("source_file", "_block").orderBy("_pos")
     numbered = raw.withColumn("_within", F.row_number().over(in_split))
     before = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
