@@ -57,6 +57,14 @@ def test_rerun_replaces_rows_and_stale_months(spark, scratch):
     assert _counts(spark, second)["sessions"] == ST.sessions(V.split_visits(later)).count()
 
 
+def test_outputs_as_views_in_sql(spark, scratch):
+    out = B.run_batch(spark, _lines(spark), scratch)
+    out.create_views(spark, "web_")
+    got = spark.sql("SELECT page_url, count(*) FROM web_pageview_events GROUP BY page_url").collect()
+    want = R.visits_by_page(out.read(spark, "pageview_events")).collect()
+    assert got and {tuple(r) for r in got} == {(r["url"], r["visits"]) for r in want}
+
+
 def test_star_partitions_sum_to_tables(spark, scratch):
     lines = _lines(spark)
     parts = B.star_partitions(spark, lines, scratch)

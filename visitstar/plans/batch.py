@@ -51,6 +51,11 @@ class BatchOutputs:
             return reader.json(self.tables[name])
         return reader.parquet(self.tables[name])
 
+    def create_views(self, spark: SparkSession, prefix: str = "") -> None:
+        """Make every output a view of the session, named ``prefix`` plus its name, for use in SQL."""
+        for name in self.tables:
+            self.read(spark, name).createOrReplaceTempView(prefix + name)
+
     def counts(self, spark: SparkSession) -> DataFrame:
         """(output, rows) for every output, as read back; an empty output counts 0."""
         return row_counts({name: self.read(spark, name) for name in self.tables})
