@@ -69,6 +69,19 @@ def test_near_duplicates_equal_all_pairs(spark, copies, monkeypatch, limits):
     assert [(r.component_id, r.kept) for r in rows if r.doc_id is None] == [(None, True)]
 
 
+@pytest.mark.parametrize("task", [N.TASK, 500])
+def test_thousands_of_different_copies_are_one_group(spark, monkeypatch, task):
+    monkeypatch.setattr(N, "TASK", task)
+    rng = random.Random(6)
+    base, texts = prose(rng, 200), {}
+    for i in range(4000):
+        words = list(base)
+        for at in (rng.randint(0, 99), rng.randint(100, 199)):
+            words[at] = f"{i}x{at}"
+        texts[i] = " ".join(words)
+    assert {r.component_id for r in N.near_duplicates(frame(spark, texts)).select("component_id").distinct().collect()} == {0}
+
+
 def test_near_duplicates_of_nothing(spark):
     assert N.near_duplicates(frame(spark, {})).collect() == []
 

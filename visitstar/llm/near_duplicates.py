@@ -2,7 +2,7 @@
 
 A document is its set of word shingles, sketched by minwise tokens.  In each
 of several trees, documents branch by selected tokens of their sketches until
-few are left in a node; these are compared by their sketches.  What seems
+a node fits a task, where all are compared by their sketches.  What seems
 similar in any tree is then compared in full, with the exact sets.
 
 Only connections matter, not all pairs: documents with equal sets count once,
@@ -13,6 +13,7 @@ group of thousands of copies takes work in proportion to its size.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,10 @@ from visitstar.llm.text import Words, group_bounds, scramble, text_slices, whole
 
 #: Minwise tokens of a sketch.
 TOKENS = 64
-#: A node of at most so many documents is compared exhaustively; a task branches nodes of at most TASK.
+#: Up to LEAF documents are compared pair by pair, up to TASK by an index of their tokens; larger nodes branch.
 LEAF, TASK = 32, 20_000
+#: Documents of a large node that agree with one of its samples in this share of their tokens go no further.
+NEAR = 0.75
 #: Shingles that are compared in full in one task; a larger cluster is cut into blocks.
 BLOCK = 1 << 20
 SEEDS = np.random.default_rng(5).integers(1, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -58,66 +61,73 @@ def sketch(docs: DataFrame, width: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, n_shingles long, set_a long, set_b long, tokens binary")
 
 
-def coordinate(tree, depth):
-    """Which token tree ``tree`` branches by at ``depth``: each tree uses all of them, in an order of its own."""
-    return (tree * 8 + depth * (2 * tree + 1)) % TOKENS
-
-
 def occupied(entries: DataFrame) -> DataFrame:
     """Entries with company in their node, and the number in it, ``n``."""
     return entries.join(entries.groupBy("path").agg(F.count("*").alias("n")).where("n > 1"), "path")
 
 
+def agreement(a: str, b: str) -> str:
+    """SQL for the share of tokens that two sketches have in common."""
+    same = f"substring({a}, 4 * i + 1, 4) = substring({b}, 4 * i + 1, 4)"
+    return f"size(filter(sequence(0, {TOKENS - 1}), i -> {same})) / {TOKENS}"
+
+
 def similar_sketches(sets: DataFrame, least: float, trees: int) -> DataFrame:
-    """Links (``a, b``) that connect all documents whose sketches agree in a share ``least`` of their tokens and that meet in a tree."""
-    token = lambda depth: F.expr(f"substring(tokens, 4 * ((tree * 8 + {depth} * (2 * tree + 1)) % {TOKENS}) + 1, 4)")
+    """Links (``a, b``) that connect all documents whose sketches agree in a share ``least`` of their tokens and that meet in a tree.
+
+    A node that is too large for a task is held against some of its documents first. What agrees with one of them in
+    a share NEAR goes no further: whatever is similar to it agrees with that one in ``least + NEAR - 1``, and is
+    linked to it. The others branch by two tokens each time, so that a similar pair seldom parts, however deep.
+    """
+    token = lambda k: F.expr(f"substring(tokens, 4 * ((tree * 8 + {k} * (2 * tree + 1)) % {TOKENS}) + 1, 4)")
     roots = sets.select("node", "tokens", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
     entries = occupied(roots.select("node", "tree", F.xxhash64("tree", token(0)).alias("path")))
-    nodes = saved(entries.join(sets.select("node", "tokens"), "node").withColumn("depth", F.lit(1)), "nodes")
-    links = []
-    for depth in range(1, TOKENS + 1):
+    nodes = saved(entries.join(sets.select("node", "tokens"), "node"), "nodes")
+    small, links = [nodes.where(F.col("n") <= TASK)], []
+    for depth in range(1, TOKENS, 2):
         large = nodes.where(F.col("n") > TASK)
         if large.isEmpty():
             break
-        if depth == TOKENS:  # equal sketches
+        if depth == TOKENS - 1:  # about half of the tokens are equal
             links.append(large.join(large.groupBy("path").agg(F.min("node").alias("b")), "path").select(F.col("node").alias("a"), "b"))
-            nodes = nodes.where(F.col("n") <= TASK)
             break
-        deeper = occupied(large.drop("n").withColumn("path", F.xxhash64("path", token(depth))))
-        nodes = saved(nodes.where(F.col("n") <= TASK).unionByName(deeper.withColumn("depth", F.lit(depth + 1))), "nodes")
+        some = [F.min(F.struct(F.xxhash64("node", F.lit(k)).alias("draw"), F.col("node").alias("b"), F.col("tokens").alias("other"))) for k in range(4)]
+        held = large.join(large.groupBy("path").agg(F.array(*some).alias("some")), "path")
+        held = saved(held.withColumn("some", F.expr(f"transform(some, x -> struct(x.b as b, {agreement('tokens', 'x.other')} as agreed))")), "held")
+        links.append(held.select(F.col("node").alias("a"), F.explode("some").alias("x")).where(F.col("x.agreed") >= least + NEAR - 1).select("a", "x.b"))
+        further = held.where(~F.exists("some", lambda x: x["agreed"] >= NEAR)).drop("n", "some")
+        branches = F.explode(F.array(*[F.xxhash64("path", F.lit(k), token(k)) for k in (depth, depth + 1)]))
+        nodes = saved(occupied(further.withColumn("path", branches)), "nodes")
+        small.append(nodes.where(F.col("n") <= TASK))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = np.arange(TOKENS, dtype=np.uint64) << np.uint64(32)
         for table in whole_groups(batches, "path"):
             ids, tokens = table["node"].to_numpy(), np.frombuffer(b"".join(table["tokens"].to_pylist()), np.uint32).reshape(-1, TOKENS)
-            trees, depths, bounds = table["tree"].to_numpy(), table["depth"].to_numpy(), group_bounds(table["path"].to_numpy())
+            bounds = group_bounds(table["path"].to_numpy())
             found: list[np.ndarray] = []
-            open_ = [(np.arange(a, b), depths[a]) for a, b in zip(bounds, bounds[1:])]
-            while open_:
-                rows, depth = open_.pop()
-                if depth >= TOKENS:
-                    found.append(np.stack([ids[rows[1:]], ids[rows[:-1]]], 1))
-                elif len(rows) > LEAF:
-                    rows = rows[np.argsort(own := tokens[rows, coordinate(trees[rows[0]], depth)], kind="stable")]
-                    cuts = group_bounds(np.sort(own))
-                    open_ += [(rows[a:b], depth + 1) for a, b in zip(cuts, cuts[1:]) if b - a > 1]
-                else:
-                    alike = (tokens[rows, None] == tokens[None, rows]).mean(2) >= least
-                    group = np.arange(len(rows))
-                    for i in range(len(rows)):
-                        for j in np.flatnonzero(alike[i, :i]):
-                            if group[i] != group[j]:
-                                group[group == group[i]] = group[j]
-                                found.append(ids[rows[[i, j]]][None])
+            for a, b in zip(bounds, bounds[1:]):
+                rows = np.arange(a, b)
+                if len(rows) > LEAF:
+                    # Of two sets of equal size, a share x of each is x / (2 - x) of their union.
+                    links = connect(list(tokens[rows] | columns), np.arange(len(rows)), 100 * least / (2 - least))
+                    found.append(ids[rows[np.array(links, np.int64).reshape(-1, 2)]])
+                    continue
+                alike = (tokens[rows, None] == tokens[None, rows]).mean(2) >= least
+                group = np.arange(len(rows))
+                for i in range(len(rows)):
+                    for j in np.flatnonzero(alike[i, :i]):
+                        if group[i] != group[j]:
+                            group[group == group[i]] = group[j]
+                            found.append(ids[rows[[i, j]]][None])
             pairs = np.unique(np.concatenate(found), axis=0) if found else np.empty((0, 2), np.int64)
             yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
-    dealt = nodes.select("path", "node", "tree", "depth", "tokens").repartition("path").sortWithinPartitions("path")
-    for more in links:
-        return dealt.mapInArrow(run, "a long, b long").union(more)
-    return dealt.mapInArrow(run, "a long, b long")
+    dealt = reduce(DataFrame.unionByName, [x.select("path", "node", "tokens") for x in small]).repartition("path").sortWithinPartitions("path")
+    return reduce(DataFrame.union, links, dealt.mapInArrow(run, "a long, b long"))
 
 
-def connect(sets: list[np.ndarray], group: np.ndarray, percent: int) -> list[tuple[int, int]]:
+def connect(sets: list[np.ndarray], group: np.ndarray, percent: float) -> list[tuple[int, int]]:
     """Links that connect all sets with ``100 * intersection >= percent * union``, given those in one ``group`` are connected.
 
     A set is held against all others at once, by an index of shingles. Of the largest group, not all need be:
@@ -196,8 +206,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, trees: i
     nothing. ``component_id`` is the smallest id reachable by links, and its document is the one ``kept``.
     Repeated rows are judged alike. Rows without an id are kept, with a null component.
 
-    A linked pair goes unseen only if it meets in no tree, for a pair at 80% about 1 in 400,000, or if its
-    sketches differ by 4.5 standard deviations more than its sets.
+    A linked pair goes unseen only if it meets in no tree or if its sketches differ by 4.5 standard deviations more
+    than its sets. For a pair at 80%, the first happens to about 1 in 400,000, and to 1 in 65,000 where each token
+    they share is common to more than TASK documents.
     """
     share = percent / 100
     least = share - 4.5 * (share * (1 - share) / TOKENS) ** 0.5
