@@ -82,6 +82,25 @@ def test_thousands_of_different_copies_are_one_group(spark, monkeypatch, task):
     assert {r.component_id for r in N.near_duplicates(frame(spark, texts)).select("component_id").distinct().collect()} == {0}
 
 
+def test_texts_of_one_template_are_compared_in_bounded_parts(spark, monkeypatch):
+    """They seem similar by their sketches, but only the last two are."""
+    rng = random.Random(7)
+    base = prose(rng, 150)
+    texts = {i: " ".join(base + prose(rng, 35)) for i in range(300)}
+    texts[300] = texts[299] + " more"
+    sizes, compare = [], N.compare
+
+    def measured(rows, percent, width):
+        sizes.append(rows.groupBy("part").agg(F.sum("n_shingles").alias("n")).agg(F.max("n")).first()[0] or 0)
+        return compare(rows, percent, width)
+
+    monkeypatch.setattr(N, "BLOCK", 5000)
+    monkeypatch.setattr(N, "compare", measured)
+    rows = N.near_duplicates(frame(spark, texts), percent=80).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: min(i, 299) for i in texts}
+    assert len(sizes) == 2 and max(sizes) < 4 * 5000
+
+
 def test_near_duplicates_of_nothing(spark):
     assert N.near_duplicates(frame(spark, {})).collect() == []
 

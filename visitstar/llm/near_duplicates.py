@@ -174,28 +174,58 @@ def compare(rows: DataFrame, percent: int, width: int) -> DataFrame:
     return rows.select("part", "node", "label", "text").repartition("part").sortWithinPartitions("part").mapInArrow(run, "a long, b long")
 
 
+def apart(members: DataFrame, percent: int, width: int) -> DataFrame:
+    """The ``key`` of each text with too many shingles that no other of its component has to be similar to any."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, size=1 << 20):
+            sets = shingle_sets(batch.column("text"), width)
+            sizes = np.array([len(s) for s in sets], np.int64)
+            owner = pa.array(np.repeat(np.arange(len(sets)), sizes))
+            columns = [batch.column("component"), batch.column("key"), pa.array(sizes)]
+            yield pa.record_batch([*[c.take(owner) for c in columns], pa.array(np.concatenate(sets).view(np.int64))], ["component", "key", "size", "shingle"])
+
+    each = members.select("component", "key", "text").mapInArrow(run, "component long, key long, size long, shingle long")
+    single = each.groupBy("component", "shingle").agg(F.count("*").alias("n"), F.min(F.struct("key", "size")).alias("text")).where("n = 1")
+    return single.groupBy("text.key", "text.size").agg(F.count("*").alias("own")).where(f"100 * (size - own) < {percent} * size").select("key")
+
+
 def exact_links(docs: DataFrame, sets: DataFrame, clusters: DataFrame, percent: int, width: int) -> DataFrame:
     """Links that connect the documents of each cluster (``id, component``) whose full sets are similar.
 
     Documents are compared within their block, and with the cluster's first block. Where a cluster has several,
-    those outside its largest group so far then go to every block, so that no pair is left out.
+    those outside its largest group so far are then compared with all others, two blocks in a task, so that no pair
+    is left out. Documents with too many shingles of their own to be similar to any other are spared that.
     """
     members = sets.join(clusters, F.col("node") == F.col("id")).select("node", "component", "n_shingles")
     sizes = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK).alias("blocks"))
     members = members.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
     members = saved(members.join(texts, "node"), "members")
-    part = lambda everywhere: F.explode(F.when(everywhere, F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array("block")))
-    deal = lambda rows, everywhere: rows.withColumn("block", part(everywhere)).withColumn("part", F.xxhash64("component", "block"))
-    links = saved(compare(deal(members.withColumn("label", F.col("node")), F.col("block") == 0), percent, width), "links")
-    cut = members.where("blocks > 1")
+    everywhere = F.when(F.col("block") == 0, F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array("block"))
+    dealt = members.withColumn("label", F.col("node")).withColumn("block", F.explode(everywhere)).withColumn("part", F.xxhash64("component", "block"))
+    links = saved(compare(dealt, percent, width), "links")
+    cut = members.where("blocks > 1").drop("blocks", "block")
     if cut.isEmpty():
         return links
     labels = components(links).select(F.col("id").alias("node"), F.col("component").alias("label"))
     cut = cut.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     counts = cut.groupBy("component", "label").agg(F.count("*").alias("n"))
-    largest = counts.groupBy("component").agg(F.max_by("label", F.struct("n", "label")).alias("largest"))
-    return links.union(compare(deal(cut.join(largest, "component"), F.col("label") != F.col("largest")), percent, width))
+    largest = counts.groupBy("component").agg(F.max_by("label", F.struct("n", "label")).alias("largest"), F.count("*").alias("groups")).where("groups > 1")
+    cut = saved(cut.join(largest, "component").withColumn("outside", F.col("label") != F.col("largest")).withColumn("key", F.xxhash64("node", "text")), "cut")
+    if cut.isEmpty():
+        return links
+    cut = cut.join(apart(cut, percent, width), "key", "left_anti")
+    return links.union(compare(pairs_of_blocks(saved(cut, "cut")), percent, width))
+
+
+def pairs_of_blocks(rows: DataFrame) -> DataFrame:
+    """Deal the rows of each component so that each one ``outside`` meets all others, with two blocks in a ``part``."""
+    size = lambda which: F.ceil(F.sum(F.when(which, F.col("n_shingles")).otherwise(0)) / BLOCK)
+    blocks = rows.groupBy("component").agg(size(F.col("outside")).alias("outer"), size(~F.col("outside")).alias("inner")).where("outer > 0")
+    block = "if(outside, pmod(xxhash64(node), outer), outer + pmod(xxhash64(node), inner))"
+    partners = "sequence(0L, if(outside, outer + inner, outer) - 1)"
+    dealt = rows.join(blocks, "component").withColumn("block", F.expr(block)).withColumn("partner", F.explode(F.expr(partners)))
+    return dealt.withColumn("part", F.xxhash64("component", F.least("block", "partner"), F.greatest("block", "partner")))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, trees: int = 8) -> DataFrame:
