@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from visitstar.llm import near_duplicates as N
+from visitstar.llm import passages
 from visitstar.llm.components import components
 from visitstar.llm.passages import shared_passages, without_shared_passages
 from visitstar.llm.topk import nearest
@@ -140,6 +141,20 @@ def test_shared_passages_are_found_whole(spark):
     assert without_shared_passages(docs).columns == docs.columns
 
 
+@pytest.mark.parametrize("large", [passages.LARGE, 20])
+def test_passages_that_begin_with_a_common_sentence(spark, monkeypatch, large):
+    """Many documents share 45 words, but only two of them also the next 8."""
+    monkeypatch.setattr(passages, "LARGE", large)
+    rng = random.Random(8)
+    texts, want = {}, set()
+    for i in range(0, 800, 40):
+        sentence, more = prose(rng, 45), prose(rng, 8)
+        for k in range(i, i + 40):
+            texts[k] = " ".join(prose(rng, 20) + sentence + (more if k in (i + 5, i + 30) else []) + prose(rng, 20))
+        want.add((i + 30, 20, 73, i + 5))
+    assert {tuple(r) for r in shared_passages(frame(spark, texts)).select("doc_id", "start", "stop", "first_doc_id").collect()} == want
+
+
 @pytest.mark.parametrize("block", [20_000, 90])
 def test_nearest_equals_brute_force(spark, block):
     rng = np.random.default_rng(1)

@@ -3,7 +3,8 @@
 Only suffixes at content-selected positions are retained: where the hash of a
 word window is the smallest among its neighbours.  Equal passages have these
 positions in equal places.  The suffixes are sorted, neighbours are compared,
-and matches are extended word by word to the left and right.
+and matches are extended word by word to the left and right.  As a match need
+not be a neighbour, the windows around each position are then looked up.
 """
 
 from __future__ import annotations
@@ -12,15 +13,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitstar.llm.tables import saved
-from visitstar.llm.text import Words, text_slices, whole_groups
+from visitstar.llm.text import STEP, Words, scramble, text_slices, whole_groups
 
 #: Bytes of a word's hash by which matches are extended.
 WIDTH = 3
+#: Suffixes of one gram that are compared in one task; those of a more common gram are dealt out by their windows.
+LARGE = 20_000
 
 
 def minimisers(values: np.ndarray, first: np.ndarray, span: int) -> np.ndarray:
@@ -100,9 +102,7 @@ def match_neighbours(rows: DataFrame, reach: int, order: list[str], *also: str)
             near = far_left + far_right < reach
             source, left, right = np.where(near, previous, source), np.where(near, left, far_left), np.where(near, right, far_right)
             found = (left + right >= reach) & (docs[source] < docs)
-            columns = [table[c].combine_chunks() for c in names]
-            columns[-2:] = [pc.if_else(pa.array(found), None, c) for c in columns[-2:]]  # only what is left is compared again
-            yield pa.record_batch([*columns, pa.array(docs[source], mask=~found), pa.array((pos - left).astype(np.int32)), pa.array(right.astype(np.int32))],
+            yield pa.record_batch([*[table[c].combine_chunks() for c in names], pa.array(docs[source], mask=~found), pa.array((pos - left).astype(np.int32)), pa.array(right.astype(np.int32))],
                                   [*names, "source", "start", "more"])
 
     names = ["gram", "doc_id", "pos", "rest", "after", "before"]
@@ -110,6 +110,55 @@ def match_neighbours(rows: DataFrame, reach: int, order: list[str], *also: str)
     return dealt.mapInArrow(run, "gram long, doc_id long, pos int, rest int, after binary, before binary, source long, start int, more int")
 
 
+def match_windows(rows: DataFrame, gram: int, reach: int) -> DataFrame:
+    """``doc_id, start, stop, source`` for each suffix of which a window of ``gram + reach`` words is in an earlier document."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "gram"):
+            n = table.num_rows
+            grams, docs, pos, rest = (table[c].to_numpy() for c in ("gram", "doc_id", "pos", "rest"))
+
+            def heads(column: str) -> np.ndarray:
+                """Hashes of the first 0, 1, ... ``reach`` words."""
+                codes = np.frombuffer(b"".join(table[column].to_pylist()), np.uint8).reshape(n, reach, WIDTH).astype(np.uint64)
+                codes = sum(codes[:, :, k] << np.uint64(8 * k) for k in range(WIDTH))
+                found = [np.zeros(n, np.uint64)]
+                for k in range(reach):
+                    found.append(scramble(found[-1] * STEP + codes[:, k] + np.uint64(1)))
+                return np.stack(found, 1)
+
+            left = np.arange(reach + 1)
+            windows = scramble(scramble(heads("before") + grams.view(np.uint64)[:, None]) * STEP + heads("after")[:, ::-1])
+            row, left = np.nonzero((left <= pos[:, None]) & (reach - left <= rest[:, None]))
+            windows = windows[row, left]
+            order = np.lexsort((docs[row], windows))
+            row, left, windows = row[order], left[order], windows[order]
+            new = np.append(True, windows[1:] != windows[:-1])[: len(windows)]
+            source = docs[row[np.flatnonzero(new)]][np.cumsum(new) - 1]
+            some = source < docs[row]
+            row, left, source = row[some], left[some], source[some]
+            # All windows of a suffix contain its gram, so together they are one passage.
+            start, stop, first = np.full(n, np.iinfo(np.int32).max), np.zeros(n, np.int64), np.full(n, np.iinfo(np.int64).max)
+            np.minimum.at(start, row, pos[row] - left)
+            np.maximum.at(stop, row, pos[row] - left + gram + reach)
+            np.minimum.at(first, row, source)
+            some = np.flatnonzero(stop)
+            yield pa.record_batch([pa.array(docs[some]), pa.array(start[some].astype(np.int32)), pa.array(stop[some].astype(np.int32)), pa.array(first[some])], ["doc_id", "start", "stop", "source"])
+
+    names = ["gram", "doc_id", "pos", "rest", "before", "after"]
+    # Saved, so that Spark knows their sizes: if small, they are joined without a shuffle by what is common.
+    common = saved(rows.groupBy("gram").agg(F.count("*").alias("n")).where(F.col("n") > LARGE).select("gram"), "common")
+    small = rows.join(common, "gram", "left_anti").select(names).repartition("gram").sortWithinPartitions("gram")
+    found = small.mapInArrow(run, "doc_id long, start int, stop int, source long")
+    if common.isEmpty():
+        return found
+    window = F.expr(f"xxhash64(gram, left, substring(before, 1, {WIDTH} * left), substring(after, 1, {WIDTH} * ({reach} - left)))")
+    each = rows.join(common, "gram").withColumn("left", F.explode(F.sequence(F.lit(0), F.lit(reach)))).where(f"left <= pos and {reach} - left <= rest")
+    each = each.select(window.alias("window"), "doc_id", (F.col("pos") - F.col("left")).alias("start"))
+    earliest = each.groupBy("window").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last")).where("source < last")
+    earliest = saved(earliest.select("window", "source"), "earliest")
+    return found.union(each.join(earliest, "window").where("source < doc_id").select("doc_id", "start", F.col("start") + gram + reach, "source"))
+
+
 def shared_passages(docs: DataFrame, least: int = 50) -> DataFrame:
     """Passages of at least ``least`` words that also occur in an earlier document (one with a smaller ``doc_id``).
 
@@ -126,13 +175,11 @@ def shared_passages(docs: DataFrame, least: int = 50) -> DataFrame:
     common = found.groupBy("gram").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("gram")
     places = found.join(common, "gram").groupBy("doc_id").agg(F.collect_set(F.struct("pos", "gram")).alias("places"))
     rows = suffixes(texts.join(places, "doc_id"), gram, reach)
-    # A gram that many documents share is dealt out at first; what is left of it then meets.
+    # A gram that many documents share is dealt out at first.
     share = F.pmod(F.xxhash64("doc_id"), F.lit(64)).cast("int")
     first = saved(match_neighbours(rows.withColumn("share", share), reach, ["after"], "share"), "suffixes")
-    second = match_neighbours(first.where("source is null"), reach, ["before"])
-    spans = first.where("source is not null").select("doc_id", "pos", "start", "more", "source").union(
-        second.where("source is not null").select("doc_id", "pos", "start", "more", "source")
-    ).select("doc_id", "start", (F.col("pos") + gram + F.col("more")).alias("stop"), "source")
+    spans = first.where("source is not null").select("doc_id", "start", (F.col("pos") + gram + F.col("more")).alias("stop"), "source")
+    spans = spans.union(match_windows(first.drop("source", "start", "more"), gram, reach))
     order = Window.partitionBy("doc_id").orderBy("start", "stop")
     reached = F.max("stop").over(order.rowsBetween(Window.unboundedPreceding, -1))
     spans = spans.withColumn("new", (reached.isNull() | (F.col("start") > reached)).cast("int"))
