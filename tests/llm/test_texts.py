@@ -146,3 +146,16 @@ def test_page_texts(spark):
     rows = sorted((r.page_id, r.text) for r in main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect())
     assert rows[:12] == [(i, f"Own words {i}") for i in range(12)]
     assert rows[12:] == [(100, "A & B Onetwo three four five é"), (101, ""), (102, ""), (103, "Always the same words Own words z"), (103, "Always the same words Own words z")]
+
+
+def page_texts(spark, bodies):
+    pages = [(i, "https://site.example/", f"<html><body>{body}</body></html>") for i, body in enumerate(bodies)]
+    return [r.text for r in main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_what_a_site_repeats_in_its_articles_is_no_text(spark):
+    story = "<article><div class=x1><p>Read our other stories</p></div><p>Story number {}</p></article>"
+    teasers = "<div><p>The long text of this page is not in an article element at all</p></div><article><p>Teaser</p></article>"
+    texts = page_texts(spark, [*map(story.format, range(12)), teasers])
+    assert texts == [*(f"Story number {i}" for i in range(12)), "The long text of this page is not in an article element at all Teaser"]
+    assert page_texts(spark, ["<article><p>The same page</p></article>"] * 12) == ["The same page"] * 12

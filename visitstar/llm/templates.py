@@ -3,7 +3,8 @@
 Subtrees of a page's elements are hashed with their text and counted by host.
 One that recurs on many pages of its host belongs to the site's template and
 is deleted, as are elements whose tag or class says that they aren't content.
-What a page marks as its article is taken whole.
+Where most of a page's text is in what it marks as its article, short blocks
+outside of that are left out too.
 """
 
 from __future__ import annotations
@@ -23,17 +24,21 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 DROPPED = frozenset("head script style noscript template nav footer aside form button select textarea iframe object svg canvas dialog menu".split())
 ARTICLES = frozenset(("article", "main"))
+#: Elements that hold a page's content, and so are never a part of the template as a whole.
+WHOLE = ARTICLES | {"html", "body"}
 #: Words in a class, id or role that name something other than content.
 NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo banner cookie cookies consent notice notices alert popup modal overlay sidebar "
     "nav navbar navigation menu breadcrumb breadcrumbs footer masthead comment comments disqus newsletter subscribe subscription signup login share sharing social related recommended".split()
 )
+#: Words that a block outside of the article must have, if most of the text is in the article.
+PARAGRAPH = 10
 #: An element that a start tag of the same kind closes.
 CLOSED_BY_NEXT = frozenset("p li dt dd tr td th option".split())
 
 
 class Page(HTMLParser):
-    """Collects text blocks, and hashes the subtrees outside of articles.
+    """Collects text blocks, and hashes the subtrees.
 
     ``drop`` holds the hashes of template subtrees. After ``close``, ``blocks`` has (in an article?, text) in page
     order and ``subtrees`` the hashes found.
@@ -67,10 +72,10 @@ class Page(HTMLParser):
             own, hidden, article, first, content = self.open.pop()
             key = content.intdigest()
             self.open[-1][4].update(key.to_bytes(8))
-            if not (hidden or article or own in INLINE) and first < len(self.blocks):
+            if not (hidden or own in INLINE or own in WHOLE) and first < len(self.blocks):
                 self.subtrees.append(key - (1 << 63))
                 if self.subtrees[-1] in self.drop:
-                    self.blocks[first:] = [x for x in self.blocks[first:] if x[0]]
+                    del self.blocks[first:]
             if own == tag:
                 return
 
@@ -92,8 +97,9 @@ class Page(HTMLParser):
             self.handle_endtag(self.open[-1][0])
 
     def text(self) -> str:
-        marked = [text for article, text in self.blocks if article]
-        return " ".join(marked or [text for _, text in self.blocks])
+        inside = sum(len(text) for article, text in self.blocks if article)
+        mostly = 2 * inside >= sum(len(text) for _, text in self.blocks)
+        return " ".join(text for article, text in self.blocks if article or not mostly or len(text.split()) >= PARAGRAPH)
 
 
 def parse(html: str | None, drop: frozenset[int] = frozenset()) -> Page:
@@ -107,14 +113,16 @@ def main_text(pages: DataFrame, least: int = 10, share: float = 0.05) -> DataFra
     """``page_id, url, text`` for each row; null pages have an empty text.
 
     A subtree belongs to a host's template if it is on at least ``least`` pages and the ``share`` of the host's
-    pages. Pages without a host count as one site.
+    pages, unless these are all copies of one page. Pages without a host count as one site.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "html"):
-            found = [list(dict.fromkeys(parse(html).subtrees)) for html in batch.column("html").to_pylist()]
-            yield pa.record_batch([batch.column("host"), batch.column("key"), pa.array(found, pa.list_(pa.int64()))], ["host", "key", "subtrees"])
+            parsed = [parse(html) for html in batch.column("html").to_pylist()]
+            found = [list(dict.fromkeys(page.subtrees)) for page in parsed]
+            content = [xxhash.xxh3_64_intdigest(page.text()) - (1 << 63) for page in parsed]
+            yield pa.record_batch([batch.column("host"), batch.column("key"), pa.array(content, pa.int64()), pa.array(found, pa.list_(pa.int64()))], ["host", "key", "content", "subtrees"])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "html"):
@@ -123,10 +131,10 @@ def main_text(pages: DataFrame, least: int = 10, share: float = 0.05) -> DataFra
             yield pa.record_batch([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     keyed = pages.select("page_id", "url", "html", host.alias("host"), F.xxhash64("page_id", "url", "html").alias("key"))
-    found = keyed.select("host", "key", "html").mapInArrow(find, "host string, key long, subtrees array<long>")
-    each = found.select("host", "key", F.explode("subtrees").alias("subtree"))
+    found = keyed.select("host", "key", "html").mapInArrow(find, "host string, key long, content long, subtrees array<long>")
+    each = found.select("host", "key", "content", F.explode("subtrees").alias("subtree"))
     sizes = keyed.groupBy("host").agg(F.count("*").alias("pages"))
-    counts = each.groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= least)
+    counts = each.groupBy("host", "subtree").agg(F.count("*").alias("n"), F.min("content").alias("a"), F.max("content").alias("b")).where((F.col("n") >= least) & (F.col("a") < F.col("b")))
     template = counts.join(sizes, "host").where(F.col("n") >= share * F.col("pages")).select("host", "subtree")
     own = each.join(template, ["host", "subtree"]).groupBy("key").agg(F.collect_set("subtree").alias("template"))
     kind = pages.schema["page_id"].dataType.simpleString()
