@@ -17,7 +17,7 @@ from visitstar.llm import byte_pairs, language, queries
 from visitstar.llm.labels import held_out
 from visitstar.llm.mixing import mix, mixed_documents
 from visitstar.llm.repetition import repetition_rules
-from visitstar.llm.templates import main_text
+from visitstar.llm.templates import main_text, parse
 from visitstar.llm.toxicity import toxicity
 from visitstar.llm.quality import site_quality
 
@@ -159,3 +159,12 @@ def test_what_a_site_repeats_in_its_articles_is_no_text(spark):
     texts = page_texts(spark, [*map(story.format, range(12)), teasers])
     assert texts == [*(f"Story number {i}" for i in range(12)), "The long text of this page is not in an article element at all Teaser"]
     assert page_texts(spark, ["<article><p>The same page</p></article>"] * 12) == ["The same page"] * 12
+
+
+@pytest.mark.parametrize("html", [
+    "<body class='no-sidebar'><p>Text</p></body>", "<body class=sidebar><p>Text</p></body>", "<div class=has-sidebar><p>Text</p></div>",
+    "<article class='post comments-open'>Text</article>", "<article class=post id=comments>Text</article>", "<div class=sidebar><main>Text</main></div>",
+    "<p>Text</p><div class='wide sidebar'>Links</div>", "<p>Text</p><div id=ad-3><p>Buy</p></div>", "<p>Text<span class=share>Share</span></p>",
+])
+def test_names_hide_only_what_is_not_content(html):
+    assert parse(html).text() == "Text"

@@ -31,12 +31,23 @@ NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo banner cookie cookies consent notice notices alert popup modal overlay sidebar "
     "nav navbar navigation menu breadcrumb breadcrumbs footer masthead comment comments disqus newsletter subscribe subscription signup login share sharing social related recommended".split()
 )
+#: What may stand beside them in a compound such as site-footer or ad-3.
+BESIDE = frozenset("site page main top bottom left right box bar block area list links widget buttons wrap wrapper container section".split())
 #: Words that a block outside of the article must have, if most of the text is in the article.
 PARAGRAPH = 10
 #: An element that a start tag of the same kind closes.
 CLOSED_BY_NEXT = frozenset("p li dt dd tr td th option".split())
 
 
+def is_named(names: str) -> bool:
+    """Does a class, id or role name something other than content? ``no-sidebar`` and ``has-sidebar`` don't."""
+    for name in names.lower().split():
+        parts = {x for x in re.split(r"[\W_\d]+", name) if x}
+        if not NAMES.isdisjoint(parts) and parts <= NAMES | BESIDE:
+            return True
+    return False
+
+
 class Page(HTMLParser):
     """Collects text blocks, and hashes the subtrees.
 
@@ -47,8 +58,11 @@ class Page(HTMLParser):
     def __init__(self, drop: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
         self.drop, self.blocks, self.subtrees = drop, [], []
-        # Open elements: tag, does it hide its text?, is it in an article?, the first block in it, its hash so far.
-        self.open = [("", False, False, 0, xxhash.xxh3_64())]
+        # Open elements: tag, does it hide its text?, is it in an article?, the first block in it, its hash so far,
+        # does its name say that it isn't content?
+        self.open = [("", False, False, 0, xxhash.xxh3_64(), False)]
+        # So many of them, from the first, have an element of WHOLE in them: their names don't count.
+        self.holders = 0
         self.line: list[str] = []
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -60,8 +74,13 @@ class Page(HTMLParser):
             self.handle_endtag(tag)
         _, hidden, article, *_ = self.open[-1]
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        hidden = hidden or tag in DROPPED or tag == "header" and not article or bool(names) and not NAMES.isdisjoint(re.split(r"[\W_]+", names.lower()))
-        self.open.append((tag, hidden, article or tag in ARTICLES, len(self.blocks), xxhash.xxh3_64(f"{tag} {names}")))
+        hidden = hidden or tag in DROPPED or tag == "header" and not article
+        named = not hidden and bool(names) and tag not in WHOLE and is_named(names)
+        if named:
+            self.flush()
+        if tag in WHOLE and not hidden:
+            self.holders = len(self.open)
+        self.open.append((tag, hidden, article or tag in ARTICLES, len(self.blocks), xxhash.xxh3_64(f"{tag} {names}"), named))
 
     def handle_endtag(self, tag: str) -> None:
         if all(tag != x[0] for x in self.open[1:]):
@@ -69,7 +88,13 @@ class Page(HTMLParser):
         if tag not in INLINE:
             self.flush()
         while True:
-            own, hidden, article, first, content = self.open.pop()
+            if self.open[-1][5]:
+                self.flush()
+            own, hidden, _, first, content, named = self.open.pop()
+            if named and len(self.open) >= self.holders:
+                del self.blocks[first:]
+                hidden, content = True, xxhash.xxh3_64(own)
+            self.holders = min(self.holders, len(self.open))
             key = content.intdigest()
             self.open[-1][4].update(key.to_bytes(8))
             if not (hidden or own in INLINE or own in WHOLE) and first < len(self.blocks):
