@@ -168,3 +168,10 @@ def test_what_a_site_repeats_in_its_articles_is_no_text(spark):
 ])
 def test_names_hide_only_what_is_not_content(html):
     assert parse(html).text() == "Text"
+
+
+def test_no_language_is_left_out(spark):
+    docs = spark.createDataFrame([("one", "a"), ("two", "b"), ("three", "c")], "text string, lang string")
+    assert language.train(docs, languages=3)[0] == ["a", "b", "c"]
+    with pytest.raises(ValueError, match="more than 2 languages"):
+        language.train(docs, languages=2)

@@ -48,7 +48,7 @@ def train(docs: DataFrame, languages: int = 1000) -> tuple[list[str], np.ndarray
     """Languages and log-probabilities (bucket by language) from all rows of ``docs`` that have ``lang`` and ``text``.
 
     Every task counts n-grams by language and Spark adds the counts up. The model's size is bounded by the
-    number of buckets times that of languages, of which the ``languages`` most frequent (then by name) are learned.
+    number of buckets times that of languages. All are learned; more than ``languages`` are an error.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
@@ -64,8 +64,10 @@ def train(docs: DataFrame, languages: int = 1000) -> tuple[list[str], np.ndarray
             yield pa.record_batch([pa.array([lang] * len(some), pa.string()), pa.array(some, pa.int64()), pa.array(own[some], pa.int64())], ["lang", "bucket", "n"])
 
     known = docs.where("lang is not null and text is not null").select("lang", "text")
-    names = sorted(r.lang for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages).collect())
-    sums = known.mapInArrow(run, "lang string, bucket long, n long").where(F.col("lang").isin(names))
+    names = sorted(r.lang for r in known.select("lang").distinct().limit(languages + 1).collect())
+    if len(names) > languages:
+        raise ValueError(f"The column lang has more than {languages} languages, too many for one model: merge some or raise the limit")
+    sums = known.mapInArrow(run, "lang string, bucket long, n long")
     rows = sums.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((BUCKETS, len(names)))
     at = np.searchsorted(np.array(names), rows["lang"].to_numpy()) if names else []
