@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitstar.llm import language, mixing
+from visitstar.llm.angles import nearest_by_angle
 from visitstar.llm.byte_pairs import BytePairs
 from visitstar.llm.labels import held_out
 from visitstar.llm.near_duplicates import near_duplicates
@@ -41,6 +42,11 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
 
 
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth vector, the five others with the largest cosine."""
+    return nearest_by_angle(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of all sources takes, with weights 1, 2 and 3 in turn."""
     return mixing.mix(read_table(spark, folder, "documents"))
