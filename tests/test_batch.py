@@ -76,7 +76,7 @@ def test_star_partitions_sum_to_tables(spark, scratch):
 
 def test_month_filter_reads_one_partition(spark, scratch):
     out = B.BatchOutputs(root=scratch, run_id="t")
-    B.write_event_tables(B.stage_split(spark, _lines(spark), scratch, "t"), scratch, out)
+    B.write_event_tables(B.stage_split(spark, _lines(spark), scratch), scratch, out)
     table = spark.read.parquet(out.tables["pageview_events"])
     plan = R.filter_period(table, "2024-07-10", "2024-07-20")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "event_month" in plan

@@ -147,6 +147,23 @@ def star_integrity(sessions: DataFrame, pageviews: DataFrame, cart_adds: DataFra
     return out
 
 
+def late_arrivals(split: DataFrame) -> DataFrame:
+    """(delay_days, lines): lines whose newest valid event is more than a day older than their file's hour.
+
+    The hour is in the file's name (``...-20240731-1000-...``, UTC); files
+    without one are left out.  The delay is in whole days, rounded down.
+    """
+    name = F.regexp_extract("source_file", r"-(\d{8}-\d{2})00-[^/]*$", 1)
+    hour = F.regexp_replace(name, r"^(\d{4})(\d{2})(\d{2})-(\d{2})$", "$1-$2-$3T$4:00:00Z").try_cast("timestamp")
+    events = split.where(F.col("event_index").isNotNull() & F.col("timestamp").isNotNull() & F.col("event_reason").isNull())
+    newest = events.groupBy("source_file", "line_no").agg(F.max("timestamp").alias("newest"))
+    micros = F.unix_micros(hour) - F.unix_micros("newest")
+    day = 86_400_000_000
+    late = newest.select(micros.alias("delay")).where(F.col("delay") > day)
+    return late.groupBy(F.call_function("div", F.col("delay"), F.lit(day)).alias("delay_days")).agg(
+        F.count(F.lit(1)).alias("lines")).orderBy("delay_days")
+
+
 # --- Reference SQL (DuckDB dialect, tables registered as views by name) ---
 
 AMOUNT_AUDIT_SQL = """

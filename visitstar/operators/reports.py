@@ -18,7 +18,7 @@ from pyspark.sql.window import Window
 
 from visitstar.functions.money import line_total
 from visitstar.functions.timeparse import utc_date
-from visitstar.sinks.tables import MONTH
+from visitstar.sinks.tables import PERIODS
 
 OTHERS = "Others"
 
@@ -79,15 +79,16 @@ def filter_period(df: DataFrame, start, end, session_key: str | None = None,
                   time_col: str = "timestamp") -> DataFrame:
     """Rows whose time lies in [start 00:00 UTC, end 00:00 UTC), optionally of one session.
 
-    When the table carries the month partition column, the matching month
-    range is added as a predicate so Spark reads only those partitions; the
-    time bounds themselves reach the Parquet scan as pushed filters.
+    When the table carries a partition column of its times (by hour, day,
+    month or year), the matching range is added as a predicate so Spark reads
+    only those partitions; the time bounds themselves reach the Parquet scan
+    as pushed filters.
     """
     cond = (F.col(time_col) >= _day_start(start)) & (F.col(time_col) < _day_start(end))
-    if MONTH in df.columns:
-        first = str(start)[:7]
-        last = (_dt.date.fromisoformat(str(end)) - _dt.timedelta(days=1)).isoformat()[:7]
-        cond = cond & (F.col(MONTH) >= first) & (F.col(MONTH) <= last)
+    last_hour = f"{_dt.date.fromisoformat(str(end)) - _dt.timedelta(days=1)}T23"
+    for column, length in PERIODS.values():
+        if column in df.columns:
+            cond = cond & (F.col(column) >= f"{start}T00"[:length]) & (F.col(column) <= last_hour[:length])
     if session_key is not None:
         cond = cond & (F.col("session_key") == session_key)
     return df.where(cond)
@@ -112,6 +113,19 @@ def one_session_per_key(sessions: DataFrame) -> DataFrame:
                                                                "geolocation", "user_agent")])
 
 
+def with_key_facts(events: DataFrame, facts: DataFrame) -> DataFrame:
+    """Events with what is known of their session: ``facts`` has one row per ``session_key``, grouped by it.
+
+    One session key (an uptime probe) can own a large share of all events.
+    Adaptive execution splits such a key over several tasks, but only where both
+    sides come straight from a shuffle for the join.  ``facts`` are grouped by
+    key already and would not be shuffled again, so they join by a key that is
+    put together anew.
+    """
+    facts = facts.withColumn("_key", F.concat("session_key", F.lit(""))).drop("session_key")
+    return events.join(facts, F.col("session_key") == F.col("_key"), "left").drop("_key")
+
+
 # --- traffic ---
 
 def visits_by_page(pageviews: DataFrame) -> DataFrame:
@@ -162,11 +176,9 @@ def visits_over_time(pageviews: DataFrame) -> DataFrame:
 def join_sessions(pageviews: DataFrame, sessions: DataFrame) -> DataFrame:
     """Every page view with its session's attributes, one session row per key.
 
-    A left join keeps page views whose key is unknown.  One session key (an
-    uptime probe) can own a large share of all page views; adaptive execution
-    splits such a partition of the join, as its other side has one row per key.
+    Page views whose key is unknown are kept, with NULL attributes.
     """
-    return pageviews.join(one_session_per_key(sessions), "session_key", "left")
+    return with_key_facts(pageviews, one_session_per_key(sessions))
 
 
 def dashboard_traffic(pageviews: DataFrame, sessions: DataFrame, start, end) -> DataFrame:

@@ -22,7 +22,8 @@ from visitstar.operators import lake as L
 from visitstar.operators import star as ST
 from visitstar.operators import validate as V
 from visitstar.operators.validate import split_visits
-from visitstar.sinks.tables import MONTH, new_run_id, overwrite_table, with_month, write_dead_letters
+from visitstar.sinks.catalog import drop_tables, offer_table
+from visitstar.sinks.tables import MONTH, PERIODS, new_run_id, overwrite_table, with_period, write_dead_letters
 
 EVENT_TABLES = ("pageview_events", "addtocart_events", "purchase_events")
 SESSION_CLUSTER = ["session_id", "user_id"]
@@ -56,6 +57,18 @@ class BatchOutputs:
         for name in self.tables:
             self.read(spark, name).createOrReplaceTempView(prefix + name)
 
+    def offer(self, spark: SparkSession, schema: str, recreate: bool = False) -> None:
+        """Give every table the lasting name ``<schema>.<output>`` in the session's catalog, for use in SQL.
+
+        After a rebuild this shows the new rows under the old names.  With
+        ``recreate`` the names are dropped first, with all that was set on them.
+        """
+        names = {name: f"{schema}.{name}" for name in self.tables if name in self.schemas and self.fmt[name] == "parquet"}
+        if recreate:
+            drop_tables(spark, list(names.values()))
+        for name, offered in names.items():
+            offer_table(spark, offered, self.tables[name], self.schemas[name])
+
     def counts(self, spark: SparkSession) -> DataFrame:
         """(output, rows) for every output, as read back; an empty output counts 0."""
         return row_counts({name: self.read(spark, name) for name in self.tables})
@@ -75,49 +88,52 @@ def row_counts(frames: dict[str, DataFrame]) -> DataFrame:
     return stacked
 
 
-def write_event_table(df: DataFrame, path: str, cluster_by: list[str]) -> StructType:
-    """Write an event table partitioned by UTC month and clustered by key, then time.
+def write_event_table(df: DataFrame, path: str, cluster_by: list[str], granularity: str = "MONTH") -> StructType:
+    """Write an event table partitioned by UTC month (or another granularity) and clustered by key, then time.
 
-    Returns the stored schema (the month column included).
+    Returns the stored schema (the partition column included).
     """
-    rows = with_month(df)
-    overwrite_table(rows, path, partition_by=[MONTH], cluster_by=cluster_by, tiebreak=["timestamp"])
+    rows = with_period(df, granularity)
+    overwrite_table(rows, path, partition_by=[PERIODS[granularity][0]], cluster_by=cluster_by, tiebreak=["timestamp"])
     return rows.schema
 
 
 STAGE_PART = "_part"
 # Staged partitions: one per event route, visit rejects, and accepted visits without events.
-_REJECT_PART = "visit_reject"
+REJECT_PART = "visit_reject"
 _EMPTY_PART = "no_events"
-_ROUTE_OF = {"pageview_events": S.PAGE_VIEW, "addtocart_events": S.ADD_TO_CART, "purchase_events": S.PURCHASE}
+ROUTE_OF = {"pageview_events": S.PAGE_VIEW, "addtocart_events": S.ADD_TO_CART, "purchase_events": S.PURCHASE}
 
 
-def _part(split: DataFrame, *parts: str) -> DataFrame:
+def part(split: DataFrame, *parts: str) -> DataFrame:
     """The staged rows of some partitions only (Spark lists just those folders)."""
     if STAGE_PART not in split.columns:
         return split
     return split.where(F.col(STAGE_PART).isin(*parts))
 
 
-def write_star(split: DataFrame, root: str, outputs: BatchOutputs) -> None:
+def write_star(split: DataFrame, root: str, outputs: BatchOutputs, granularity: str = "MONTH") -> None:
     """Write the four star tables cut from a (staged) split."""
     path = f"{root}/sessions"
     rows = ST.sessions(split)
-    overwrite_table(rows, path, cluster_by=SESSION_CLUSTER)
+    overwrite_table(rows, path, cluster_by=SESSION_CLUSTER, tiebreak=["geolocation", "user_agent"])
     outputs.record("sessions", path, rows.schema)
-    write_event_tables(split, root, outputs)
+    write_event_tables(split, root, outputs, granularity)
 
 
-def write_event_tables(split: DataFrame, root: str, outputs: BatchOutputs) -> None:
+def write_event_tables(split: DataFrame, root: str, outputs: BatchOutputs, granularity: str = "MONTH") -> None:
     for name in EVENT_TABLES:
         path = f"{root}/{name}"
-        rows = ST.STAR_BUILDERS[name](_part(split, _ROUTE_OF[name]))
-        outputs.record(name, path, write_event_table(rows, path, EVENT_CLUSTER))
+        rows = ST.STAR_BUILDERS[name](part(split, ROUTE_OF[name]))
+        outputs.record(name, path, write_event_table(rows, path, EVENT_CLUSTER, granularity))
 
 
-def stage_split(spark: SparkSession, lines: DataFrame, root: str, run_id: str,
+def stage_split(spark: SparkSession, lines: DataFrame, root: str,
                 prior_reason: Column | None = None, visit_payload: Column | None = None) -> DataFrame:
-    """Parse once and write the split to the run folder; return it read back.
+    """Parse once and write the split to a staging folder; return it read back.
+
+    Every run stages in the same folder under ``root``, so the copy of an
+    earlier run is replaced.
 
     The staged table is partitioned by the output each row feeds (an event
     route, a visit reject, or an accepted visit without events), so each event
@@ -126,24 +142,29 @@ def stage_split(spark: SparkSession, lines: DataFrame, root: str, run_id: str,
     split = split_visits(lines, prior_reason=prior_reason)
     if visit_payload is not None:
         split = split.withColumn("line", F.coalesce(F.col("line"), visit_payload))
-    path = f"{root}/_staged/run={run_id}"
+    path = f"{root}/_staged"
     # Only rejected visits need their text later (as dead-letter payload).
     others = [c for c in split.columns if c != "line"]
-    part = (
-        F.when(F.col("reason").isNotNull(), F.lit(_REJECT_PART))
+    feeds = (
+        F.when(F.col("reason").isNotNull(), F.lit(REJECT_PART))
         .when(F.col("route").isNull(), F.lit(_EMPTY_PART))
         .otherwise(F.col("route"))
     )
     staged = split.select(*others, F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
-                          part.alias(STAGE_PART))
-    staged.write.mode("overwrite").partitionBy(STAGE_PART).parquet(path)
+                          feeds.alias(STAGE_PART))
+    overwrite_table(staged, path, partition_by=[STAGE_PART])
     return spark.read.schema(staged.schema).parquet(path)
 
 
 def run_batch(spark: SparkSession, lines: DataFrame, root: str, run_id: str | None = None,
-              prior_reason: Column | None = None, visit_payload: Column | None = None) -> BatchOutputs:
+              prior_reason: Column | None = None, visit_payload: Column | None = None,
+              granularity: str = "MONTH", schema: str | None = None, recreate: bool = False) -> BatchOutputs:
     """Rebuild lake, star tables and dead letters from visit lines.
 
+    ``granularity`` sets the partitions of the event tables.  With ``schema``
+    the tables get lasting names in that schema of the catalog; ``recreate``
+    drops tables of these names first.
+
     ``lines`` has (source_file, line_no, line).  ``prior_reason`` marks rows
     rejected before parsing (text that was not UTF-8) and ``visit_payload``
     gives their dead-letter payload.
@@ -154,18 +175,20 @@ def run_batch(spark: SparkSession, lines: DataFrame, root: str, run_id: str | No
     lake = L.load_lake_typed(lines.where(F.col("line").isNotNull()))
     overwrite_table(lake, lake_path)
     out.record("lake", lake_path, lake.schema)
-    split = stage_split(spark, lines, root, run_id, prior_reason, visit_payload)
-    write_star(split, root, out)
-    letters = ST.dead_letters(_part(split, _REJECT_PART, "invalid"))
+    split = stage_split(spark, lines, root, prior_reason, visit_payload)
+    write_star(split, root, out, granularity)
+    letters = ST.dead_letters(part(split, REJECT_PART, "invalid"))
     path = write_dead_letters(letters, f"{root}/dead_letters", run_id)
     out.record("dead_letters", path, S.DEAD_LETTERS, fmt="json")
+    if schema:
+        out.offer(spark, schema, recreate)
     return out
 
 
 def star_partitions(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
     """Write the event tables as the batch rebuild does and count rows per stored month."""
     out = BatchOutputs(root=root, run_id=new_run_id())
-    split = stage_split(spark, lines, root, out.run_id)
+    split = stage_split(spark, lines, root)
     write_event_tables(split, root, out)
     parts = [
         out.read(spark, name).select(F.lit(name).alias("table_name"), F.col(MONTH).cast("string").alias("month"))
@@ -189,8 +212,8 @@ def run_elt(spark: SparkSession, lines: DataFrame, root: str) -> BatchOutputs:
     lake = L.load_lake_inferred(lines)
     overwrite_table(lake, lake_path)
     out.record("lake", lake_path, lake.schema)
-    staged_path = f"{root}/_staged/run={out.run_id}"
-    L.load_lake_typed(lines).write.mode("overwrite").parquet(staged_path)
+    staged_path = f"{root}/_staged"
+    overwrite_table(L.load_lake_typed(lines), staged_path)
     typed = spark.read.schema(S.VISIT).parquet(staged_path)
     path = f"{root}/sessions"
     rows = L.elt_sessions(typed)

@@ -14,23 +14,34 @@ run until all of it has been processed.
 
 from __future__ import annotations
 
+import secrets
+from functools import cache, reduce
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitstar import schemas as S
 from visitstar.config import new_work_dir
 from visitstar.operators import approx as AP
+from visitstar.operators import behaviour as BH
 from visitstar.operators import lake as L
 from visitstar.operators import quality as Q
 from visitstar.operators import reports as R
 from visitstar.operators import star as ST
 from visitstar.operators import validate as V
+from visitstar.operators.fields import field_types as field_types_of
+from visitstar.operators.propensity import learn_propensity, score_propensity
+from visitstar.operators.sharing import pseudonymised
 from visitstar.plans import batch as B
-from visitstar.sinks.tables import new_run_id, overwrite_table, write_dead_letters
+from visitstar.plans import incremental as I
+from visitstar.sinks import catalog as C
+from visitstar.sinks.tables import PERIODS, new_run_id, overwrite_table, write_dead_letters
 from visitstar.sources.readers import read_table, spread, stream_table
 from visitstar.streaming import jobs as J
 from visitstar.streaming.messages import decode_visit_messages as _decode
 from visitstar.streaming.messages import unwrap_push_envelopes as _unwrap
+from visitstar.streaming.tables import merge_tables, read_stream_table
 
 # Default report period: [start, end) in UTC days, spanning two months.
 PERIOD_START = "2024-07-15"
@@ -159,6 +170,47 @@ def load_lake_inferred(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{root}/lake")
 
 
+def run_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the backlog in three runs, as its files arrive; the ledger of loaded files."""
+    root = new_work_dir(spark, "run_incremental")
+    lines = _lines(spark, folder)
+    for arrived in range(3):
+        loaded = I.run_incremental(spark, lines.where(F.pmod(F.xxhash64("source_file"), F.lit(3)) <= arrived), root)
+    return loaded.read("ledger").select("source_file", *I.COUNTS)
+
+
+def recreate_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the event tables by month, then drop them and create them by day; rows per day."""
+    root = new_work_dir(spark, "recreate_tables")
+    schema = f"events_{root.rsplit('-', 1)[1]}"
+    spark.sql(f"CREATE SCHEMA {schema} LOCATION '{root}'")
+    tables = {f"{schema}.pageview_events": _pv(spark, folder), f"{schema}.addtocart_events": _cart(spark, folder),
+              f"{schema}.purchase_events": _purchases(spark, folder)}
+    C.recreate_event_tables(spark, tables, "MONTH")
+    C.recreate_event_tables(spark, tables, "DAY")
+    parts = [spark.table(name).select(F.lit(name.split(".")[1]).alias("table_name"), PERIODS["DAY"][0]) for name in tables]
+    day = F.concat(F.col(PERIODS["DAY"][0]).cast("string"), F.lit("T00:00:00Z")).cast("timestamp")
+    return reduce(DataFrame.unionByName, parts).groupBy("table_name", day.alias("period")).agg(F.count(F.lit(1)).alias("rows"))
+
+
+OFFERED = {"lake.visits": "lake_visits", "dw.sessions": "dw_sessions", "dw.pageview_events": "dw_pageviews",
+           "dw.addtocart_events": "dw_cart_adds", "dw.purchase_events": "dw_purchases"}
+
+
+def register_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the lake and the star tables, offer them under lasting names, and count rows and NULLs of each column in SQL."""
+    root = new_work_dir(spark, "register_tables")
+    parts = []
+    for name, table in OFFERED.items():
+        rows = _t(spark, folder, table)
+        overwrite_table(rows, f"{root}/{name}")
+        C.offer_table(spark, name, f"{root}/{name}", rows.schema)
+        nulls = ", ".join(f"'{c}', count(*) - count(`{c}`)" for c in rows.columns)
+        parts.append(f"SELECT '{name}' AS table_name, count(*) AS rows, map({nulls}) AS nulls FROM {name}")
+    counts = " UNION ALL ".join(parts)
+    return spark.sql(f"SELECT table_name, column_name, rows, n AS nulls FROM ({counts}) LATERAL VIEW explode(nulls) AS column_name, n")
+
+
 def star_partitions(spark: SparkSession, folder: str) -> DataFrame:
     """Rows stored per month partition of each event table, as read back."""
     return B.star_partitions(spark, _lines(spark, folder), new_work_dir(spark, "star_partitions"))
@@ -324,8 +376,74 @@ def conversion_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return R.conversion_funnel(_pv(spark, folder), _cart(spark, folder), _purchases(spark, folder))
 
 
+def landing_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions, page views and single-page sessions per landing URL."""
+    return BH.landing_pages(_pv(spark, folder))
+
+
+def referrer_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Page views per referrer host."""
+    return BH.referrer_sources(_pv(spark, folder))
+
+
+def abandoned_carts(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions that left goods in the cart, and their value."""
+    return BH.abandoned_carts(_cart(spark, folder), _purchases(spark, folder))
+
+
+def bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products that the same orders hold."""
+    return BH.bought_together(_purchases(spark, folder))
+
+
+def session_features(spark: SparkSession, folder: str) -> DataFrame:
+    """What each session did before its first purchase."""
+    return BH.session_features(_pv(spark, folder), _cart(spark, folder), _purchases(spark, folder))
+
+
+# Sessions from here on are scored by what those before it did.
+CUTOFF = "2024-08-01"
+
+
+def purchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn from the sessions before the cutoff, store the model, and score the later ones with it."""
+    root = new_work_dir(spark, "purchase_propensity")
+    session_features(spark, folder).write.parquet(f"{root}/features")
+    features = spark.read.parquet(f"{root}/features")
+    cutoff = F.lit(f"{CUTOFF}T00:00:00Z").cast("timestamp")
+    learn_propensity(features.where(F.col("started_at") < cutoff)).write().save(f"{root}/model")
+    return score_propensity(PipelineModel.load(f"{root}/model"), features.where(F.col("started_at") >= cutoff))
+
+
+@cache
+def _own_secret() -> str:
+    """A random secret for this process."""
+    return secrets.token_hex(32)
+
+
+def share_tables(spark: SparkSession, folder: str, secret: str | None = None) -> DataFrame:
+    """Write copies of the star tables with pseudonyms; the copied sessions. Without a ``secret``, a random one of this process is used."""
+    root = new_work_dir(spark, "share_tables")
+    secret = secret or _own_secret()
+    rows = {"pageview_events": _pv(spark, folder), "addtocart_events": _cart(spark, folder), "purchase_events": _purchases(spark, folder)}
+    for name, events in rows.items():
+        B.write_event_table(pseudonymised(events, secret), f"{root}/{name}", ["session_pseudonym"])
+    overwrite_table(pseudonymised(_sessions(spark, folder), secret), f"{root}/sessions")
+    return spark.read.parquet(f"{root}/sessions").select("session_pseudonym", "user_pseudonym", "device_type")
+
+
 # --- data quality ---
 
+def field_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields of the backlog's documents with the types of their values."""
+    return field_types_of(_lines(spark, folder))
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Backlog lines that are more than a day older than their file, per day of delay."""
+    return Q.late_arrivals(V.split_visits(_lines(spark, folder)))
+
+
 def session_id_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Session ids reused by several users or devices."""
     return Q.session_id_collisions(_sessions(spark, folder))
@@ -421,6 +539,21 @@ def run_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return J.run_ingest(_messages_stream(spark, folder), root).await_done().counts(spark)
 
 
+def compact_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the messages in several micro-batches with a merge of the tables' files halfway and at the end; files and rows per table."""
+    root = new_work_dir(spark, "compact_tables")
+    messages = _t(spark, folder, "visit_messages")
+    arriving = spark.readStream.schema(S.VISIT_MESSAGES).option("maxFilesPerTrigger", "1")
+    for half in range(2):
+        some = messages.where(F.pmod(F.xxhash64("message_id"), F.lit(2)) == half)
+        some.repartition(4).write.mode("append").parquet(f"{root}/messages")
+        J.run_ingest(arriving.parquet(f"{root}/messages"), root).await_done()
+        merges = merge_tables(spark, root, tuple(S.STAR_TABLES))
+    rows = B.row_counts({m.table_name: read_stream_table(spark, f"{root}/{m.table_name}", m.table_name) for m in merges})
+    files = spark.createDataFrame(merges, "table_name string, files_before long, files_after long")
+    return rows.withColumnRenamed("output", "table_name").join(files, "table_name").select("table_name", "rows", "files_before", "files_after")
+
+
 def run_push_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream push deliveries into the star tables and dead letters; rows per output."""
     root = new_work_dir(spark, "run_push_ingest")

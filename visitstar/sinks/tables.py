@@ -15,10 +15,12 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitstar.functions.timeparse import utc_month
+from visitstar.functions.timeparse import utc_stamp
 
 MONTH = "event_month"
 LOAD_ID = "load_id"
+# Granularities of the event tables: partition column, and how much of ``yyyy-MM-ddTHH`` it holds.
+PERIODS = {"HOUR": ("event_hour", 13), "DAY": ("event_day", 10), "MONTH": (MONTH, 7), "YEAR": ("event_year", 4)}
 
 
 def run_stamp(now: _dt.datetime | None = None) -> str:
@@ -31,9 +33,17 @@ def new_run_id() -> str:
     return f"{run_stamp()}-{uuid.uuid4().hex[:8]}"
 
 
+def with_period(df: DataFrame, granularity: str = "MONTH", time_col: str = "timestamp") -> DataFrame:
+    """Add the partition column of a granularity: the UTC hour, day, month or year as text; NULL time gives NULL."""
+    column, length = PERIODS[granularity]
+    stamp = utc_stamp(F.col(time_col))
+    text = F.concat_ws("-", F.substring(stamp, 1, 4), F.substring(stamp, 5, 2), F.substring(stamp, 7, 5))
+    return df.withColumn(column, F.when(F.col(time_col).isNotNull(), F.left(text, F.lit(length))))
+
+
 def with_month(df: DataFrame, time_col: str = "timestamp") -> DataFrame:
     """Add the UTC month (``yyyy-MM``) partition column; NULL time gives NULL month."""
-    return df.withColumn(MONTH, utc_month(F.col(time_col)))
+    return with_period(df, "MONTH", time_col)
 
 
 def clustered(df: DataFrame, keys: list[str], tiebreak: list[str] | None = None,

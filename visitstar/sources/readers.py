@@ -30,7 +30,7 @@ def read_visit_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "visit_lines")
 
 
-def read_visit_files(spark: SparkSession, pattern: str, numbered: bool = True) -> DataFrame:
+def read_visit_files(spark: SparkSession, pattern: str | list[str], numbered: bool = True) -> DataFrame:
     """The backlog as JSON-lines files: (source_file, line_no, line).
 
     Only ``\n`` ends a line, so a trailing carriage return stays part of the

@@ -20,7 +20,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from visitstar import schemas as S
 from visitstar.functions.text import decode_utf8, payload_text
@@ -29,29 +28,14 @@ from visitstar.operators import star as ST
 from visitstar.operators.validate import split_visits
 from visitstar.sinks.tables import LOAD_ID, MONTH, overwrite_partitions, with_month
 from visitstar.streaming.messages import page_view_elements, unwrap_push_envelopes
+from visitstar.streaming.tables import finish_merges, read_stream_table
 
 log = logging.getLogger("visitstar.metrics")
 
 EVENT_TABLES = ("pageview_events", "addtocart_events", "purchase_events")
 AVAILABLE_NOW = {"availableNow": True}
-
-_PARTITIONS = {
-    "sessions": [LOAD_ID],
-    "pageview_events": [MONTH, LOAD_ID],
-    "addtocart_events": [MONTH, LOAD_ID],
-    "purchase_events": [MONTH, LOAD_ID],
-    "dead_letters": [LOAD_ID],
-    "realtime_events": [LOAD_ID],
-    "open_windows": [LOAD_ID],
-    "live_clicks": [LOAD_ID],
-}
-_SCHEMAS = {
-    **S.STAR_TABLES,
-    "dead_letters": S.DEAD_LETTERS,
-    "realtime_events": S.REALTIME_EVENTS,
-    "open_windows": S.REALTIME_EVENTS,
-    "live_clicks": StructType([StructField("url", StringType(), True), StructField("visits", LongType(), True)]),
-}
+# How the archive keeps messages with line breaks.
+ENCODED = "base64"
 
 
 def load_id(stream: str, batch_id: int | str) -> str:
@@ -59,27 +43,15 @@ def load_id(stream: str, batch_id: int | str) -> str:
     return f"{stream}-{batch_id:010d}" if isinstance(batch_id, int) else f"{stream}-{batch_id}"
 
 
-def read_stream_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a table written by micro-batches; a table never written reads as empty."""
-    cols = [StructField(c, StringType(), True) for c in _PARTITIONS.get(name, [])]
-    schema = StructType(list(_SCHEMAS[name].fields) + cols)
-    try:
-        df = spark.read.schema(schema).parquet(path)
-        df.schema  # resolves the path now
-        return df
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
-
-
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The raw archive as (value, window_start): one message per line.
+    """The raw archive as (value, window_start): one message per row, with exactly its bytes.
 
-    Only ``\\n`` ends a line, so a carriage return inside a message is kept.
+    Only ``\\n`` ends a line, so a carriage return inside a message is kept;
+    messages with line breaks of their own are stored in base64.
     """
-    raw = spark.read.schema("value string, window string").option("lineSep", "\n").text(path)
-    return raw.select("value", F.to_timestamp("window", "yyyyMMdd'T'HHmmssX").alias("window_start"))
+    raw = spark.read.schema("value string, window string, form string").option("lineSep", "\n").text(path)
+    value = F.when(F.col("form") == ENCODED, F.unbase64("value").cast("string")).otherwise(F.col("value"))
+    return raw.select(value.alias("value"), F.to_timestamp("window", "yyyyMMdd'T'HHmmssX").alias("window_start"))
 
 
 @dataclass
@@ -190,6 +162,7 @@ def start_ingest(lines: DataFrame, root: str, stream: str, trigger: dict | None
     def batch_fn(df: DataFrame, batch_id: int) -> None:
         ingest_batch(df, batch_id, root, stream)
 
+    finish_merges(lines.sparkSession, root)
     query = _writer(lines, f"{root}/_checkpoints/{stream}", trigger).foreachBatch(batch_fn).start()
     out.queries.append(query)
     return out
@@ -211,15 +184,19 @@ def archive_raw(messages: DataFrame, root: str, interval: int = 300, trigger: di
                 shards: int = 1) -> StreamOutputs:
     """Archive every message's bytes unchanged, one per line, in a folder per window.
 
-    The folder is the UTC start of the ``interval``-second window holding the
+    A message that has line breaks itself is kept in base64, in a folder of its
+    own within the window's.  The window's folder is the UTC start of the ``interval``-second window holding the
     publish time.  Rows are grouped by window (and spread over ``shards``
     writers per window by message id) before writing, so each micro-batch
     adds ``shards`` files per window at most.  The file sink's commit log
     makes a restart neither lose nor repeat messages.
     """
     path = f"{root}/archive"
+    text = F.col("data").cast("string")
+    broken = F.contains(text, F.lit("\n"))
     rows = messages.select(
-        F.col("data").cast("string").alias("value"),
+        F.when(broken, F.regexp_replace(F.base64("data"), r"[\r\n]", "")).otherwise(text).alias("value"),
+        F.when(broken, F.lit(ENCODED)).otherwise(F.lit("plain")).alias("form"),
         utc_stamp(window_start(F.col("publish_time"), interval)).alias("window"),
         F.pmod(F.xxhash64("message_id"), F.lit(max(shards, 1))).alias("_shard"),
     )
@@ -229,7 +206,7 @@ def archive_raw(messages: DataFrame, root: str, interval: int = 300, trigger: di
     rows = rows.repartition(writers, "window", "_shard").drop("_shard")
     query = (
         _writer(rows, f"{root}/_checkpoints/archive", trigger)
-        .format("text").partitionBy("window").option("path", path).start()
+        .format("text").partitionBy("window", "form").option("path", path).start()
     )
     return StreamOutputs(root=root, queries=[query], archive=path)
 
@@ -326,9 +303,9 @@ def live_clicks_by_page(messages: DataFrame, root: str, trigger: dict | None = N
                         stream: str = "live") -> StreamOutputs:
     """Page views per URL over the validated stream, kept current as data lands.
 
-    An update-mode aggregation emits, per micro-batch, the pages whose count
-    changed; each batch writes them under its load id and the report reads
-    the latest count per page.
+    Every micro-batch writes the whole report, one row per page, to one of two
+    places in turn, so that readers always find a complete one and old reports
+    don't pile up.
     """
     lines = message_lines(messages)
     split = split_visits(lines, prior_reason=F.col("_prior"))
@@ -337,16 +314,18 @@ def live_clicks_by_page(messages: DataFrame, root: str, trigger: dict | None = N
     path = f"{root}/live_clicks"
 
     def batch_fn(df: DataFrame, batch_id: int) -> None:
-        overwrite_partitions(df.withColumn(LOAD_ID, F.lit(load_id(stream, batch_id))), path, [LOAD_ID])
+        rows = df.withColumns({"batch": F.lit(batch_id).cast("long"), LOAD_ID: F.lit(load_id(stream, batch_id % 2))})
+        overwrite_partitions(rows, path, [LOAD_ID])
 
-    query = _writer(counts, f"{root}/_checkpoints/{stream}", trigger, mode="update").foreachBatch(batch_fn).start()
+    query = _writer(counts, f"{root}/_checkpoints/{stream}", trigger, mode="complete").foreachBatch(batch_fn).start()
     return StreamOutputs(root=root, tables={"live_clicks": path}, queries=[query])
 
 
 def latest_clicks(spark: SparkSession, path: str) -> DataFrame:
-    """The current count per page: the row of the latest batch that updated it."""
+    """The current count per page: the report of the latest batch."""
     rows = read_stream_table(spark, path, "live_clicks")
-    return rows.groupBy("url").agg(F.max_by("visits", LOAD_ID).alias("visits"))
+    latest = rows.agg(F.max("batch")).first()[0]
+    return rows.where(F.col("batch") == F.lit(latest)).select("url", "visits")
 
 
 # --- the whole stream job ---
