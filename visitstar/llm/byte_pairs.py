@@ -1,6 +1,6 @@
 """Byte-level BPE: texts to token ids and back, for rank files in tiktoken's format.
 
-Each worker holds the vocabulary and the merge table in an in-process DuckDB.
+Each task holds the vocabulary and the merge table in an in-process DuckDB.
 The pieces that the split pattern finds are encoded by a recursive query: a
 row for each token position joins the merge table, and each round contracts
 every piece's leftmost pair of lowest rank, until no pair is left.  Decoding
@@ -12,14 +12,12 @@ from __future__ import annotations
 import base64
 import heapq
 import re
-import uuid
 from collections.abc import Iterator
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from visitstar.llm.text import text_slices
@@ -30,8 +28,10 @@ SPACE = "\t-\r \x85\xa0  -     　"
 UNITS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: Longer pieces (in bytes, at most 256) are contracted with a heap, as one round for each pair would take quadratic time.
 LONG_PIECE = 256
-#: Units whose ids a worker remembers; when there are more, it starts anew.
-REMEMBERED = 250_000
+#: Units, and pieces, whose ids a task remembers; when there are more, it starts anew.
+REMEMBERED = 500_000
+#: Pieces in one query.
+AT_ONCE = 20_000
 
 # positions: piece << 8 | position in the piece, token. The lowest (rank, position) of a piece's pairs is contracted:
 # the left half becomes the merged token, whose id is its rank, and the right half goes.
@@ -67,10 +67,10 @@ def read_ranks(df: DataFrame) -> dict[bytes, int]:
 
 
 class Codec:
-    """Encodes and decodes within one worker."""
+    """Encodes and decodes within one task."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks, self.known = ranks, {}
+        self.ranks, self.known, self.ids = ranks, {}, {}
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.pieces = regex.compile(PATTERN)
         merges = [(ranks[t[:i]], ranks[t[i:]], r) for t, r in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
@@ -127,14 +127,18 @@ class Codec:
         return [ids[a:b] for a, b in zip(ends, ends[1:])]
 
     def _learn(self, units: list[str]) -> None:
-        """Remember the ids (as bytes) of units not met before."""
+        """Remember the ids (as bytes) of units not met before, and those of their pieces."""
         parts = [[p.encode() for p in own] for own in map(self.pieces.findall, units)]
-        pieces = {p for own in parts for p in own}
-        ids = {p: np.int32(self.ranks[p]).tobytes() for p in pieces if p in self.ranks}
-        ids |= {p: np.array(self._contract(p), np.int32).tobytes() for p in pieces if len(p) > LONG_PIECE and p not in ids}
-        rest = list(pieces.difference(ids))
-        for start in range(0, len(rest), 10_000):
-            some = rest[start : start + 10_000]
+        new = {p for own in parts for p in own}.difference(self.ids)
+        if len(self.ids) + len(new) > REMEMBERED:
+            self.ids.clear()
+            new = {p for own in parts for p in own}
+        ids = self.ids
+        ids |= {p: np.int32(self.ranks[p]).tobytes() for p in new if p in self.ranks}
+        ids |= {p: np.array(self._contract(p), np.int32).tobytes() for p in new if len(p) > LONG_PIECE and p not in ids}
+        rest = sorted(new.difference(ids), key=len)  # those of equal length need about as many rounds
+        for start in range(0, len(rest), AT_ONCE):
+            some = rest[start : start + AT_ONCE]
             ids.update(zip(some, self._encode_pieces(some)))
         self.known.update(zip(units, [ids[own[0]] if len(own) == 1 else b"".join([ids[p] for p in own]) for own in parts]))
 
@@ -157,57 +161,56 @@ class Codec:
         return out
 
 
-_CODECS: dict[str, Codec] = {}
+def encoded(codec: Codec, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches, size=1 << 20):
+        ids = codec.encode(batch.column("text").to_pylist())
+        offsets = np.cumsum([0, *map(len, ids)])
+        lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(ids)))
+        yield pa.record_batch([batch.column("key"), lists], ["key", "tokens"])
 
 
-def _codec(name: str, ranks: Broadcast) -> Codec:
-    """The worker's codec for broadcast ranks, made once and kept between tasks."""
-    if name not in _CODECS:
-        _CODECS.clear()
-        _CODECS[name] = Codec(ranks.value)
-    return _CODECS[name]
+def decoded(codec: Codec, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for whole in batches:
+        ends = np.cumsum(whole.column("tokens").value_lengths().fill_null(0).to_numpy())
+        start = 0
+        while start < whole.num_rows:
+            stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + 200_000, side="right")))
+            batch = whole.slice(start, stop - start)
+            yield pa.record_batch([*batch.columns, pa.array(codec.decode(batch.column("tokens")), pa.binary())], ["key", "tokens", "decoded"])
+            start = stop
+            pa.default_memory_pool().release_unused()
 
 
 class BytePairs:
     """Encodes and decodes the texts of a DataFrame with the ranks in a tiktoken file.
 
-    A vocabulary file has a bounded size (some 50,000 to 200,000 tokens), so its ranks are broadcast.
+    A vocabulary file has a bounded size (some 50,000 to 200,000 tokens), so its ranks are broadcast. Each task
+    makes a codec from them and lets it go at its end.
     """
 
     def __init__(self, spark, path: str):
         self.ranks = spark.sparkContext.broadcast(read_ranks(spark.read.text(path)))
-        self.name = uuid.uuid4().hex
 
-    def encode(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-        """Each row's key and ``tokens``; null and empty texts give an empty array. Repeated rows stay."""
-        name, ranks = self.name, self.ranks
+    def _run(self, rows: DataFrame, key: str, out: str, *steps) -> DataFrame:
+        ranks = self.ranks
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in text_slices(batches, size=1 << 20):
-                ids = _codec(name, ranks).encode(batch.column("text").to_pylist())
-                offsets = np.cumsum([0, *map(len, ids)])
-                lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(ids)))
-                yield pa.record_batch([batch.column("key"), lists], ["key", "tokens"])
+            codec = Codec(ranks.value)
+            for step in steps:
+                batches = step(codec, batches)
+            return batches
+
+        kind = rows.schema["key"].dataType.simpleString()
+        return rows.mapInArrow(run, f"key {kind}, {out}").withColumnRenamed("key", key)
 
-        rows = docs.select(docs[key].alias("key"), docs[text].alias("text"))
-        return rows.mapInArrow(run, f"key {rows.schema['key'].dataType.simpleString()}, tokens array<int>").withColumnRenamed("key", key)
+    def encode(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+        """Each row's key and ``tokens``; null and empty texts give an empty array. Repeated rows stay."""
+        return self._run(docs.select(docs[key].alias("key"), docs[text].alias("text")), key, "tokens array<int>", encoded)
 
-    def decode(self, encoded: DataFrame, key: str = "doc_id") -> DataFrame:
+    def decode(self, rows: DataFrame, key: str = "doc_id") -> DataFrame:
         """Each row's key, ``tokens`` and ``decoded``, the bytes that the ids stand for."""
-        name, ranks = self.name, self.ranks
+        return self._run(rows.select(rows[key].alias("key"), "tokens"), key, "tokens array<int>, decoded binary", decoded)
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for whole in batches:
-                ends = np.cumsum(whole.column("tokens").value_lengths().fill_null(0).to_numpy())
-                start = 0
-                while start < whole.num_rows:
-                    stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + 200_000, side="right")))
-                    batch = whole.slice(start, stop - start)
-                    decoded = pa.array(_codec(name, ranks).decode(batch.column("tokens")), pa.binary())
-                    yield pa.record_batch([*batch.columns, decoded], ["key", "tokens", "decoded"])
-                    start = stop
-                    pa.default_memory_pool().release_unused()
-
-        rows = encoded.select(encoded[key].alias("key"), "tokens")
-        kind = rows.schema["key"].dataType.simpleString()
-        return rows.mapInArrow(run, f"key {kind}, tokens array<int>, decoded binary").withColumnRenamed("key", key)
+    def round_trip(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+        """What ``decode`` gives for what ``encode`` gives, in one pass."""
+        return self._run(docs.select(docs[key].alias("key"), docs[text].alias("text")), key, "tokens array<int>, decoded binary", encoded, decoded)

@@ -82,8 +82,7 @@ def repetitive_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str, vocabularies: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of its token ids and of the text decoded from them."""
-    codec = byte_pairs(spark, vocabularies)
-    coded = codec.decode(codec.encode(read_table(spark, folder, "documents")))
+    coded = byte_pairs(spark, vocabularies).round_trip(read_table(spark, folder, "documents"))
     ids = F.array_join(F.col("tokens").cast("array<string>"), ",")
     return coded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
