@@ -161,6 +161,18 @@ def test_what_a_site_repeats_in_its_articles_is_no_text(spark):
     assert page_texts(spark, ["<article><p>The same page</p></article>"] * 12) == ["The same page"] * 12
 
 
+def test_headings_and_sentences_that_articles_share_stay(spark):
+    story = "<h1>Title {0}</h1><article><h2>Summary</h2><p>Story {0}.</p><p>All rights reserved.</p><div><a href=/a>More</a> <a href=/b>News</a></div></article><div>Menu {0}</div>"
+    assert page_texts(spark, map(story.format, range(12))) == [f"Title {i} Summary Story {i}. All rights reserved." for i in range(12)]
+
+
+def test_few_labels_flag_nothing(spark):
+    docs = frame(spark, [f"text {i} you fool" for i in range(40)])
+    for toxic in ([0], [1], [0, 1], [0, 0, 1, 1, 1]):
+        labels = spark.createDataFrame([(i, t) for i, t in enumerate(toxic)], "doc_id long, toxic int")
+        assert {(r.score, r.predicted) for r in toxicity(docs, labels).collect()} == {(0.0, 0)}
+
+
 @pytest.mark.parametrize("html", [
     "<body class='no-sidebar'><p>Text</p></body>", "<body class=sidebar><p>Text</p></body>", "<div class=has-sidebar><p>Text</p></div>",
     "<article class='post comments-open'>Text</article>", "<article class=post id=comments>Text</article>", "<div class=sidebar><main>Text</main></div>",

@@ -3,8 +3,9 @@
 Subtrees of a page's elements are hashed with their text and counted by host.
 One that recurs on many pages of its host belongs to the site's template and
 is deleted, as are elements whose tag or class says that they aren't content.
-Where most of a page's text is in what it marks as its article, short blocks
-outside of that are left out too.
+In an article only boxes and lists can be template: a heading or paragraph that
+many articles share stays.  Where most of a page's text is in what it marks as
+its article, only headings and paragraphs are kept of the rest.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from visitstar.llm.tables import saved
 from visitstar.llm.text import text_slices
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -33,8 +35,10 @@ NAMES = frozenset(
 )
 #: What may stand beside them in a compound such as site-footer or ad-3.
 BESIDE = frozenset("site page main top bottom left right box bar block area list links widget buttons wrap wrapper container section".split())
-#: Words that a block outside of the article must have, if most of the text is in the article.
-PARAGRAPH = 10
+#: Elements that hold running text, which is content outside of the article too.
+PROSE = frozenset("h1 h2 h3 h4 h5 h6 p blockquote pre".split())
+#: Elements that can be a part of the template in an article.
+BOXES = frozenset("div section header ul ol dl table figure".split())
 #: An element that a start tag of the same kind closes.
 CLOSED_BY_NEXT = frozenset("p li dt dd tr td th option".split())
 
@@ -51,8 +55,8 @@ def is_named(names: str) -> bool:
 class Page(HTMLParser):
     """Collects text blocks, and hashes the subtrees.
 
-    ``drop`` holds the hashes of template subtrees. After ``close``, ``blocks`` has (in an article?, text) in page
-    order and ``subtrees`` the hashes found.
+    ``drop`` holds the hashes of template subtrees. After ``close``, ``blocks`` has (is it content by its place?, is it in
+    an article?, text) in page order and ``subtrees`` the hashes found.
     """
 
     def __init__(self, drop: frozenset[int] = frozenset()):
@@ -90,14 +94,14 @@ class Page(HTMLParser):
         while True:
             if self.open[-1][5]:
                 self.flush()
-            own, hidden, _, first, content, named = self.open.pop()
+            own, hidden, article, first, content, named = self.open.pop()
             if named and len(self.open) >= self.holders:
                 del self.blocks[first:]
                 hidden, content = True, xxhash.xxh3_64(own)
             self.holders = min(self.holders, len(self.open))
             key = content.intdigest()
             self.open[-1][4].update(key.to_bytes(8))
-            if not (hidden or own in INLINE or own in WHOLE) and first < len(self.blocks):
+            if not (hidden or own in INLINE or own in WHOLE or article and own not in BOXES) and first < len(self.blocks):
                 self.subtrees.append(key - (1 << 63))
                 if self.subtrees[-1] in self.drop:
                     del self.blocks[first:]
@@ -112,7 +116,9 @@ class Page(HTMLParser):
         text = " ".join("".join(self.line).split())
         self.line.clear()
         if text:
-            self.blocks.append((self.open[-1][2], text))
+            article = self.open[-1][2]
+            block = next((x[0] for x in reversed(self.open) if x[0] not in INLINE), "")
+            self.blocks.append((article or block in PROSE, article, text))
             self.open[-1][4].update(text)
 
     def close(self) -> None:
@@ -122,9 +128,9 @@ class Page(HTMLParser):
             self.handle_endtag(self.open[-1][0])
 
     def text(self) -> str:
-        inside = sum(len(text) for article, text in self.blocks if article)
-        mostly = 2 * inside >= sum(len(text) for _, text in self.blocks)
-        return " ".join(text for article, text in self.blocks if article or not mostly or len(text.split()) >= PARAGRAPH)
+        inside = sum(len(text) for _, article, text in self.blocks if article)
+        mostly = 2 * inside >= sum(len(text) for *_, text in self.blocks)
+        return " ".join(text for content, _, text in self.blocks if content or not mostly)
 
 
 def parse(html: str | None, drop: frozenset[int] = frozenset()) -> Page:
@@ -147,7 +153,7 @@ def main_text(pages: DataFrame, least: int = 10, share: float = 0.05) -> DataFra
             parsed = [parse(html) for html in batch.column("html").to_pylist()]
             found = [list(dict.fromkeys(page.subtrees)) for page in parsed]
             content = [xxhash.xxh3_64_intdigest(page.text()) - (1 << 63) for page in parsed]
-            yield pa.record_batch([batch.column("host"), batch.column("key"), pa.array(content, pa.int64()), pa.array(found, pa.list_(pa.int64()))], ["host", "key", "content", "subtrees"])
+            yield pa.record_batch([batch.column("host"), pa.array(content, pa.int64()), pa.array(found, pa.list_(pa.int64()))], ["host", "content", "subtrees"])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "html"):
@@ -155,12 +161,13 @@ def main_text(pages: DataFrame, least: int = 10, share: float = 0.05) -> DataFra
             texts = [parse(html, frozenset(template or ())).text() for html, template in rows]
             yield pa.record_batch([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    keyed = pages.select("page_id", "url", "html", host.alias("host"), F.xxhash64("page_id", "url", "html").alias("key"))
-    found = keyed.select("host", "key", "html").mapInArrow(find, "host string, key long, content long, subtrees array<long>")
-    each = found.select("host", "key", "content", F.explode("subtrees").alias("subtree"))
-    sizes = keyed.groupBy("host").agg(F.count("*").alias("pages"))
+    sited = pages.select("page_id", "url", "html", host.alias("host"))
+    found = saved(sited.select("host", "html").mapInArrow(find, "host string, content long, subtrees array<long>"), "subtrees")
+    each = found.select("host", "content", F.explode("subtrees").alias("subtree"))
+    sizes = found.groupBy("host").agg(F.count("*").alias("pages"))
     counts = each.groupBy("host", "subtree").agg(F.count("*").alias("n"), F.min("content").alias("a"), F.max("content").alias("b")).where((F.col("n") >= least) & (F.col("a") < F.col("b")))
-    template = counts.join(sizes, "host").where(F.col("n") >= share * F.col("pages")).select("host", "subtree")
-    own = each.join(template, ["host", "subtree"]).groupBy("key").agg(F.collect_set("subtree").alias("template"))
+    # By the share, a host has at most 1 / share times as many of them as a page has subtrees.
+    template = counts.join(sizes, "host").where(F.col("n") >= share * F.col("pages")).groupBy("host").agg(F.collect_set("subtree").alias("template"))
     kind = pages.schema["page_id"].dataType.simpleString()
-    return keyed.join(own, "key", "left").select("page_id", "url", "html", "template").mapInArrow(read, f"page_id {kind}, url string, text string")
+    rows = sited.join(saved(template, "template"), "host", "left")
+    return rows.select("page_id", "url", "html", "template").mapInArrow(read, f"page_id {kind}, url string, text string")
