@@ -21,5 +21,6 @@ def training_labels(labels: DataFrame, column: str, most: int = 50_000) -> DataF
     return F.broadcast(once.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
 
 
-def has_both_classes(rows: DataFrame) -> bool:
-    return rows.agg(F.count_distinct("label")).first()[0] > 1
+def has_both_classes(rows: DataFrame, least: int = 1) -> bool:
+    """Do ``rows`` have both labels, 0 and 1, at least so many times each?"""
+    return rows.agg(F.least(F.count_if(F.col("label") > 0), F.count_if(F.col("label") <= 0))).first()[0] >= least

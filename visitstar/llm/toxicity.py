@@ -24,6 +24,8 @@ WORDS = re.compile(r"\w+")
 OBFUSCATED = re.compile(r"[^\W\d_][0134570@$*]+[^\W\d_]")
 #: Words by which a reader is addressed, in English, German, French and Spanish.
 SECOND_PERSON = frozenset("you your yours yourself u ur du dich dir dein deine ihr euch tu te toi ton ta tes vous votre vos tú ti tus usted ustedes vosotros".split())
+#: Documents of either class that must be labelled.
+LABELS = 5
 FEATURES = ["density", "hits", "kinds", "cluster", "addressed", "capitals", "marks", "obfuscated"]
 #: Lengths of the beginnings by which words are learned, besides the whole word, so that its endings count as one.
 STEMS = range(4, 9)
@@ -91,18 +93,20 @@ def toxicity(docs: DataFrame, labels: DataFrame, most: int = 50_000) -> DataFram
     """``doc_id, held_out, score, predicted`` for each document; empty and null texts are scored as texts without words.
 
     The trees, the lexicon and the calibration learn from at most ``most`` labelled documents that aren't held
-    out; a quarter of these calibrates. If labels of one class only (or none) are known, every score is 0.
+    out; a quarter of these calibrates, or all where the quarter has labels of one class only. With fewer than
+    LABELS of either class nothing can be learned, and every score is 0.
     """
     known = training_labels(labels, "toxic", most)
     rows = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"))
-    if not has_both_classes(docs.select("doc_id").join(known, "doc_id")):
+    if not has_both_classes(docs.select("doc_id").join(known, "doc_id"), LABELS):
         return rows.withColumns({"score": F.lit(0.0), "predicted": F.lit(0)})
     described = saved(describe(docs, learn_lexicon(docs, known)), "toxicity")
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(described)
     sample = vectors.join(known, "doc_id").withColumn("calibrates", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) == 0)
+    apart = sample.where("calibrates")
     trees = GBTClassifier(maxIter=15, maxDepth=3, stepSize=0.3, seed=1).fit(sample.where("not calibrates"))
     raw = lambda df: trees.transform(df).withColumn("margin", vector_to_array("probability")[1])
-    isotonic = IsotonicRegression(featuresCol="margin", labelCol="label", predictionCol="calibrated").fit(raw(sample.where("calibrates")))
+    isotonic = IsotonicRegression(featuresCol="margin", labelCol="label", predictionCol="calibrated").fit(raw(apart if has_both_classes(apart) else sample))
     # The trees' own order within a step of the calibration stays visible.
     score = F.least(F.greatest(0.98 * F.col("calibrated") + 0.02 * F.col("margin"), F.lit(0.0)), F.lit(1.0))
     scored = isotonic.transform(raw(vectors)).withColumn("score", score)
