@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitstar.llm.tables import saved
+from visitstar.llm.tables import packed, saved
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Between the end of a word and the white space after it.
@@ -82,11 +82,11 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), epo
 
     Documents without words add nothing to a mix and are left out. A repeated ``doc_id`` is taken as its first row says.
     """
-    shares = mix(docs, weights, epochs).groupBy("doc_id").agg(F.max(F.struct("taken", "size")).alias("share"))
-    shares = shares.select(F.col("doc_id").alias("_id"), F.col("share.taken").alias("_taken"), F.col("share.size").alias("_size"))
-    taken = docs.join(shares, F.expr("doc_id <=> _id")).where("_taken > 0")
-    copies = taken.withColumn("_copy", F.explode(F.expr("sequence(1L, cast(ceil(_taken / _size) as long))")))
-    words = F.least("_size", F.col("_taken") - (F.col("_copy") - 1) * F.col("_size"))
+    rows, whole = packed(docs, "doc_id", "text")
+    shares = mix(docs, weights, epochs).groupBy(F.col("doc_id").alias("id")).agg(F.max(F.struct("taken", "size")).alias("share"))
+    taken = rows.join(shares.select("id", "share.*"), F.expr("doc_id <=> id")).where("taken > 0")
+    copies = taken.withColumn("copy", F.explode(F.expr("sequence(1L, cast(ceil(taken / size) as long))")))
+    words = F.least("size", F.col("taken") - (F.col("copy") - 1) * F.col("size"))
     start = F.array_join(F.slice(F.split("text", WORD_END, (words + 1).cast("int")), F.lit(1), words.cast("int")), "")
-    text = F.when(words < F.col("_size"), start).otherwise(F.col("text"))
-    return copies.withColumn("text", text).select(*[F.col(f"`{c}`") for c in docs.columns])
+    text = F.when(words < F.col("size"), start).otherwise(F.col("text"))
+    return whole(copies.withColumn("text", text))

@@ -15,8 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-from visitstar.llm.tables import saved
+from visitstar.llm.tables import packed, saved
 from visitstar.llm.text import STEP, Words, scramble, text_slices, whole_groups
 
 #: Bytes of a word's hash by which matches are extended.
@@ -195,7 +196,7 @@ def without_shared_passages(docs: DataFrame, least: int = 50) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             words, texts = None, batch.column("text").to_pylist()
-            for i, spans in enumerate(batch.column("_spans").to_pylist()):
+            for i, spans in enumerate(batch.column("spans").to_pylist()):
                 if spans:
                     words = words or Words(batch.column("text"))
                     end = words.offsets[i + 1]
@@ -205,12 +206,12 @@ def without_shared_passages(docs: DataFrame, least: int = 50) -> DataFrame:
                         kept.append(words.data[at : starts[min(span["start"], last)]].tobytes())
                         at = starts[min(span["stop"], last)]
                     texts[i] = b"".join([*kept, words.data[at:end].tobytes()]).decode()
-            gone = [bool(spans) and not text.strip() for spans, text in zip(batch.column("_spans").to_pylist(), texts)]
-            yield pa.record_batch([batch.column("_row"), pa.array(texts, pa.string()), pa.array(gone)], ["_row", "text", "gone"])
-
-    spans = shared_passages(docs, least).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct("start", "stop")).alias("_spans"))
-    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
-    rows = docs.join(spans, F.expr("doc_id = _id"), "left").select(others.alias("_row"), "text", "_spans")
-    kind = rows.schema["_row"].dataType.simpleString()
-    cut = rows.mapInArrow(run, f"_row {kind}, text string, gone boolean").where("not gone")
-    return cut.select(*[F.col("text") if c == "text" else F.col(f"_row.`{c}`") for c in docs.columns])
+            gone = [bool(spans) and not text.strip() for spans, text in zip(batch.column("spans").to_pylist(), texts)]
+            yield pa.record_batch([batch.column("row"), pa.array(texts, pa.string()), pa.array(gone)], ["row", "text", "gone"])
+
+    rows, whole = packed(docs, "doc_id", "text")
+    spans = shared_passages(docs, least).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    rows = rows.join(spans, "doc_id", "left").select(F.struct("doc_id", "others").alias("row"), "text", "spans")
+    kind = StructType([rows.schema["row"], StructField("text", StringType()), StructField("gone", BooleanType())])
+    cut = rows.mapInArrow(run, kind).where("not gone")
+    return whole(cut.select("row.*", "text"))
