@@ -15,21 +15,23 @@ from visitstar.llm.mixing import mixed_documents
 from visitstar.llm.near_duplicates import near_duplicates
 from visitstar.llm.passages import without_shared_passages
 from visitstar.llm.queries import byte_pairs
-from visitstar.llm.tables import saved
+from visitstar.llm.tables import packed, saved
 from visitstar.sources.readers import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents whose text is in a known language; ``lang`` becomes the language found."""
+    rows, whole = packed(docs, "text", "lang")
     found = language.predictor(spark, language.train(docs))(F.col("text"))
-    kept = docs.withColumn("_found", found).where(F.col("_found.lang_pred") != language.UNKNOWN)
-    return kept.withColumn("lang", F.col("_found.lang_pred")).select(*[F.col(f"`{c}`") for c in docs.columns])
+    kept = rows.withColumn("found", found).where(F.col("found.lang_pred") != language.UNKNOWN)
+    return whole(kept.withColumn("lang", F.col("found.lang_pred")))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates, and one of fully repeated rows."""
-    kept = near_duplicates(docs).where("kept and doc_id is not null").select("doc_id", F.lit(True).alias("_kept")).distinct()
-    return docs.join(kept, "doc_id", "left").where("_kept or doc_id is null").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    rows, whole = packed(docs, "doc_id", "text")
+    kept = near_duplicates(docs).where("kept and doc_id is not null").select("doc_id", "kept").distinct()
+    return whole(rows.join(kept, "doc_id", "left").where("kept or doc_id is null").dropDuplicates(["doc_id", "text"]))
 
 
 def first_of_each_passage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,8 +46,7 @@ def weighted_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document of the mix, and the text decoded from them."""
-    codec = byte_pairs(spark)
-    coded = codec.decode(codec.encode(docs))
+    coded = byte_pairs(spark).round_trip(docs)
     return coded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), "tokens", F.col("decoded").cast("string").alias("text"))
 
 
