@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitstar.llm.components import components
-from visitstar.llm.tables import saved
+from visitstar.llm.tables import rejoined, saved
 from visitstar.llm.text import Words, group_bounds, scramble, text_slices, whole_groups
 
 #: Minwise tokens of a sketch.
@@ -63,7 +63,7 @@ def sketch(docs: DataFrame, width: int) -> DataFrame:
 
 def occupied(entries: DataFrame) -> DataFrame:
     """Entries with company in their node, and the number in it, ``n``."""
-    return entries.join(entries.groupBy("path").agg(F.count("*").alias("n")).where("n > 1"), "path")
+    return rejoined(entries, entries.groupBy("path").agg(F.count("*").alias("n")).where("n > 1"), "path")
 
 
 def agreement(a: str, b: str) -> str:

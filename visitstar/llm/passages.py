@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-from visitstar.llm.tables import packed, saved
+from visitstar.llm.tables import packed, rejoined, saved
 from visitstar.llm.text import STEP, Words, scramble, text_slices, whole_groups
 
 #: Bytes of a word's hash by which matches are extended.
@@ -174,7 +174,7 @@ def shared_passages(docs: DataFrame, least: int = 50) -> DataFrame:
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = anchors(texts, gram, span)
     common = found.groupBy("gram").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("gram")
-    places = found.join(common, "gram").groupBy("doc_id").agg(F.collect_set(F.struct("pos", "gram")).alias("places"))
+    places = rejoined(found, common, "gram").groupBy("doc_id").agg(F.collect_set(F.struct("pos", "gram")).alias("places"))
     rows = suffixes(texts.join(places, "doc_id"), gram, reach)
     # A gram that many documents share is dealt out at first.
     share = F.pmod(F.xxhash64("doc_id"), F.lit(64)).cast("int")

@@ -20,6 +20,17 @@ def packed(docs: DataFrame, *used: str) -> tuple[DataFrame, Callable[[DataFrame]
     return docs.select(*used, F.struct(*others, F.lit(None).cast("int").alias("nothing else")).alias("others")), whole
 
 
+def rejoined(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """Rows joined with what was found by grouping them by ``key``, a whole number; rows without a group go.
+
+    Spark splits a key that has many rows only where both sides are shuffled for the join itself. Groups lie by
+    their key already, so the join goes by its hash instead, which is another number for every number.
+    """
+    hashed = F.xxhash64(F.col(key).cast("long"))
+    found = groups.withColumn("joined by", hashed).drop(key)
+    return rows.withColumn("joined by", hashed).join(found, "joined by").drop("joined by")
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` and read it back: later steps neither repeat its work nor depend on one executor's copy."""
     spark = df.sparkSession
