@@ -11,8 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from visitstar import schemas as S
 from visitstar.operators import behaviour as BH
 from visitstar.operators import reports as R
+from visitstar.operators import users as U
 from visitstar.operators.fields import field_types
 from visitstar.operators.sharing import pseudonymised
 from visitstar.plans import queries as P
@@ -134,6 +136,28 @@ def test_late_arrivals(spark):
     assert rows(late_arrivals(split)) == [(1, 2)]
 
 
+def lake(spark, *visits):
+    """Visits of (user, device, events); an event is (type, day of July 2024, amount, currency)."""
+    details = lambda amount, currency: (*[None] * 8, amount, currency, None)
+    rows = [("s", user, device, None, None, events and [((kind, day and dt.datetime(2024, 7, day), details(amount, currency)),) for kind, day, amount, currency in events])
+            for user, device, events in visits]
+    return spark.createDataFrame(rows, S.VISIT)
+
+
+def test_user_activity(spark):
+    first = ("u", "tv", [("page_view", 2, None, None), ("purchase", 5, 1.1, "usd"), ("purchase", None, 2.2, "USD"), ("purchase", 3, 9.0, "EUR"), ("search", 9, None, None)])
+    got = U.user_activity(lake(spark, first, first, ("u", None, None), ("u", "pc", [("add_item_to_cart", None, None, None)]), (None, "tv", []))).collect()
+    assert sorted(map(tuple, got), key=str) == sorted([
+        ("u", 3, 2, 1, 1, 3, 3.3, dt.datetime(2024, 7, 2), dt.datetime(2024, 7, 9)), (None, 1, 1, 0, 0, 0, 0.0, None, None)], key=str)
+
+
+def test_returning_users(spark):
+    seen = lambda user, *days: (user, "tv", [("x", day, None, None) for day in days])
+    got = rows(U.returning_users(lake(spark, seen("a", 1, 7, 8), seen("a", 22), seen("b", 7, None), seen("c", 8), seen(None, 1), ("d", "tv", None))))
+    week = dt.date(2024, 7, 1)
+    assert got == [(week, 0, 2, 1.0), (week, 1, 1, 0.5), (week, 3, 1, 0.5), (dt.date(2024, 7, 8), 0, 1, 1.0)]
+
+
 def test_share_tables_keeps_joins(spark):
     folder = data_dir("odd")
     views, sessions = read_table(spark, folder, "dw_pageviews"), read_table(spark, folder, "dw_sessions")

@@ -29,6 +29,7 @@ from visitstar.operators import lake as L
 from visitstar.operators import quality as Q
 from visitstar.operators import reports as R
 from visitstar.operators import star as ST
+from visitstar.operators import users as U
 from visitstar.operators import validate as V
 from visitstar.operators.fields import field_types as field_types_of
 from visitstar.operators.propensity import learn_propensity, score_propensity
@@ -274,6 +275,16 @@ def visits_by_page_lake(spark: SparkSession, folder: str) -> DataFrame:
     return L.visits_by_page_lake(_lake(spark, folder))
 
 
+def user_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """What each user viewed, put in the cart, ordered and spent, and when they were seen."""
+    return U.user_activity(_lake(spark, folder))
+
+
+def returning_users(spark: SparkSession, folder: str) -> DataFrame:
+    """How many users of each starting week are active in the weeks after."""
+    return U.returning_users(_lake(spark, folder))
+
+
 # --- reports over the star tables ---
 
 def visits_by_page(spark: SparkSession, folder: str) -> DataFrame:
