@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from visitstar import schemas as S
 from visitstar.operators import behaviour as BH
+from visitstar.operators import journeys as JO
 from visitstar.operators import reports as R
 from visitstar.operators import users as U
 from visitstar.operators.fields import field_types
@@ -54,6 +55,38 @@ def test_referrer_sources(spark):
     assert rows(BH.referrer_sources(views)) == sorted([("missing", None, 1), ("empty", None, 1), ("host", "news.example.org", 2), ("other", None, 4), ("host", "Ä.example", 1), ("host", "h", 1)], key=str)
 
 
+def test_page_flow(spark):
+    late = dt.datetime(2024, 7, 3)
+    given = [("a", at(1), "/x"), ("a", at(1), "/x"), ("a", at(2), None), ("a", at(2), "/y"), ("a", late, "/x"), ("b", at(1), "/x"), ("b", None, "/z"), ("c", late, "/x"), ("c", at(5), "/x")]
+    views = spark.createDataFrame([(*row, "") for row in given], VIEWS)
+    assert rows(JO.page_flow(views)) == sorted([
+        ("/x", "/y", False, 1, 0.2), ("/y", None, False, 1, 1.0), (None, "/x", False, 1, 1.0), ("/x", "/x", False, 1, 0.2), ("/x", None, True, 3, 0.6)], key=str)
+
+
+def test_revenue_sources(spark):
+    shop, late = "https://shop.example/p", dt.datetime(2024, 7, 3)
+    views = spark.createDataFrame([
+        ("a", at(1), shop, "http://b.example/"), ("a", at(1), shop, "http://A.example:80/"), ("a", at(3), shop, shop), ("a", at(5), None, "http://c.example"),
+        ("b", at(9), shop, "http://b.example/"), ("c", None, shop, "http://b.example/"), ("d", at(1), shop, "")], VIEWS)
+    sale = lambda key, time, amount, currency: (key, time, "o", currency, amount, None)
+    orders = spark.createDataFrame([
+        sale("a", at(1), 1.1, "usd"), sale("a", at(1), 1.1, "usd"), sale("a", at(4), 2.2, "USD"), sale("a", late, 5.0, "EUR"), sale("a", at(0), None, "USD"),
+        sale("b", at(8), 3.0, None), sale("b", None, 4.0, "USD"), sale("c", late, 1.0, "USD"), sale("d", late, float("nan"), "USD")], BUYS)
+    assert rows(JO.revenue_sources(views, orders)) == sorted([("a.example", 2, 3.3), ("c.example", 1, 0.0), (None, 5, 5.0)], key=str)
+
+
+def test_automated_traffic(spark):
+    """User agents and page views are made up for the test."""
+    agents = [("crawler", "Example-Crawler/1.0"), ("person", "Mozilla/5.0 (X11)"), ("person", None), ("daily", "x"), ("quiet", "curl/8.0")]
+    sessions = spark.createDataFrame(agents, "session_key string, user_agent string")
+    visits = [("person", at(s), f"/{s}") for s in range(9)] + [("person", None, "/")] + [("daily", dt.datetime(2024, 7, d), f"/{d}") for d in (1, 2, 3)]
+    visits += [("fast", at(s), "/same") for s in range(5)] * 2 + [("crawler", at(1), None)]
+    found = JO.automated_traffic(sessions, spark.createDataFrame([(*v, "") for v in visits], VIEWS), days=3, per_minute=10, repeats=5)
+    assert rows(found) == sorted([("crawler", ["declared"], 1, 1, 1), ("daily", ["tireless"], 3, 3, 1), ("fast", ["monotonous"], 5, 1, 5), ("quiet", ["declared"], 0, 0, 0)], key=str)
+    left = JO.without_sessions(spark.createDataFrame([(*v, "") for v in visits], VIEWS), found)
+    assert {r.session_key for r in left.collect()} == {"person"}
+
+
 def test_abandoned_carts(spark):
     cart = adds(spark, ("a", 1, 2, 1.1), ("a", 1, 2, 1.1), ("a", 5, None, 3.0), ("a", None, 1, 1.0), ("b", 1, 1, 1.0), ("b", 3, 2, 0.1), ("c", None, 3, 0.1), ("d", 9, 1, 1.0))
     orders = buys(spark, ("b", 2, "o", None), ("b", 1, "o", None), ("d", None, "p", None), ("d", 1, "p", None))

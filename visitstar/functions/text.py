@@ -1,4 +1,4 @@
-"""Byte and text decoding for stream messages and push envelopes."""
+"""Byte and text decoding for stream messages and push envelopes, and hosts of URLs."""
 
 from __future__ import annotations
 
@@ -25,3 +25,11 @@ def decode_base64_text(data: Column) -> Column:
 def payload_text(data: Column) -> Column:
     """Text form of raw bytes for a dead letter: the text if UTF-8, else base64."""
     return F.coalesce(decode_utf8(data), F.regexp_replace(F.base64(data), r"[\r\n]", ""))
+
+
+def url_host(url: Column) -> Column:
+    """Host of a URL without user and port, A-Z in lower case; NULL when there is none."""
+    authority = F.regexp_extract(url, r"(?s)^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]+)", 1)
+    host = F.regexp_replace(F.regexp_replace(authority, r"(?s)^.*@", ""), r":[0-9]*$", "")
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    return F.when(host != "", F.translate(host, upper, upper.lower()))

@@ -25,6 +25,7 @@ from visitstar import schemas as S
 from visitstar.config import new_work_dir
 from visitstar.operators import approx as AP
 from visitstar.operators import behaviour as BH
+from visitstar.operators import journeys as JO
 from visitstar.operators import lake as L
 from visitstar.operators import quality as Q
 from visitstar.operators import reports as R
@@ -397,6 +398,21 @@ def referrer_sources(spark: SparkSession, folder: str) -> DataFrame:
     return BH.referrer_sources(_pv(spark, folder))
 
 
+def page_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """Where visitors go from each page, and where they leave."""
+    return JO.page_flow(_pv(spark, folder))
+
+
+def revenue_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases and revenue per outside host that brought the visitor."""
+    return JO.revenue_sources(_pv(spark, folder), _purchases(spark, folder))
+
+
+def automated_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions that programs drive, and how they show it."""
+    return JO.automated_traffic(_sessions(spark, folder), _pv(spark, folder))
+
+
 def abandoned_carts(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions that left goods in the cart, and their value."""
     return BH.abandoned_carts(_cart(spark, folder), _purchases(spark, folder))
