@@ -77,11 +77,12 @@ def _reject_level() -> Column:
     )
 
 
-def dead_letters(split: DataFrame, text: str = "line", visit_payload: Column | None = None) -> DataFrame:
+def dead_letters(split: DataFrame, text: str = "line", visit_payload: Column | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Rejected visits (payload: the text unchanged) and rejected events (payload: the element as JSON).
 
     ``visit_payload`` stands in for the text of visit rejects that have none
     (bytes that were not UTF-8).  Both kinds come from one filter of the split.
+    ``keep`` names further columns to take along.
     """
     text_payload = F.col(text) if visit_payload is None else F.coalesce(F.col(text), visit_payload)
     level = _reject_level()
@@ -89,6 +90,7 @@ def dead_letters(split: DataFrame, text: str = "line", visit_payload: Column | N
         level.alias("level"),
         F.coalesce(F.col("reason"), F.col("event_reason")).alias("reason"),
         F.when(F.col("reason").isNotNull(), text_payload).otherwise(F.col("payload")).alias("payload"),
+        *keep,
     )
 
 

@@ -29,6 +29,7 @@ Of repeated keys the last one counts, as in most JSON parsers.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -139,9 +140,11 @@ EVENT_COLUMNS = (
 )
 
 
-def route_elements(elements: DataFrame, element: str = "_e") -> DataFrame:
+def route_elements(elements: DataFrame, element: str = "_e", detail: Callable[[str, Column], Column] = lambda key, value: value) -> DataFrame:
     """Classify event elements (one VARIANT per row) and extract their typed columns.
 
+    ``detail`` may change the value of a detail key before it is judged.
+
     Adds the columns of ``EVENT_COLUMNS`` except ``event_index``; drops the
     element.  Rows whose element is SQL NULL (a visit with no events) get
     NULL in every added column.
@@ -154,7 +157,7 @@ def route_elements(elements: DataFrame, element: str = "_e") -> DataFrame:
         "_ts": field(F.col("_ev"), "$.timestamp"),
         "_det": field(F.col("_ev"), "$.details"),
     })
-    step3 = step2.withColumns({f"_d_{k}": field(F.col("_det"), f"$.{k}") for k in _DETAIL_KEYS}).withColumns({
+    step3 = step2.withColumns({f"_d_{k}": detail(k, field(F.col("_det"), f"$.{k}")) for k in _DETAIL_KEYS}).withColumns({
         "_k_det": F.schema_of_variant(F.col("_det")),
         "_k_et": F.schema_of_variant(F.col("_et")),
         "_k_ts": F.schema_of_variant(F.col("_ts")),
@@ -241,11 +244,16 @@ def split_visits(
     own verdict is ``event_reason``).  No VARIANT is left, so the result can
     be written once and split into every output.
     """
-    judged = judge_visits(lines, text, prior_reason, key)
+    elements = visit_elements(judge_visits(lines, text, prior_reason, key))
+    keep = [c for c in elements.columns if c not in ("event_index", "_e")]
+    return route_elements(elements).select(*keep, *EVENT_COLUMNS)
+
+
+def visit_elements(judged: DataFrame) -> DataFrame:
+    """Judged visits with one row per event element ``_e``, numbered by ``event_index``; both are NULL where there is none."""
     keep = [c for c in judged.columns if c != "_events"]
     exploded = judged.select(*keep, F.posexplode_outer("_events").alias("event_index", "_e"))
-    routed = route_elements(exploded.withColumn("event_index", F.col("event_index").cast("int")))
-    return routed.select(*keep, *EVENT_COLUMNS)
+    return exploded.withColumn("event_index", F.col("event_index").cast("int"))
 
 
 def validate_visits(lines: DataFrame) -> DataFrame:
@@ -323,13 +331,17 @@ def _dt(path: str) -> str:
 
 def routed_sql(lines: str) -> str:
     """(source_file, line_no, event_index, route, reason, event_time, el) per event of accepted visits."""
-    return f"""
-WITH v AS (SELECT source_file, line_no, line FROM ({verdicts_sql(lines)}) WHERE reason IS NULL),
-e AS (
+    return routed_elements_sql(f"""
   SELECT source_file, line_no,
          CAST(generate_subscripts(json_extract(line, '$.events[*]'), 1) - 1 AS INTEGER) AS event_index,
          unnest(json_extract(line, '$.events[*]')) AS el
-  FROM v),
+  FROM (SELECT source_file, line_no, line FROM ({verdicts_sql(lines)}) WHERE reason IS NULL)""")
+
+
+def routed_elements_sql(elements: str) -> str:
+    """The same for a query of event elements (source_file, line_no, event_index, el)."""
+    return f"""
+WITH e AS ({elements}),
 f AS (
   SELECT *,
     CASE WHEN json_type(el, '$.event.event_type') = 'VARCHAR'

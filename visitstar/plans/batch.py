@@ -142,6 +142,11 @@ def stage_split(spark: SparkSession, lines: DataFrame, root: str,
     split = split_visits(lines, prior_reason=prior_reason)
     if visit_payload is not None:
         split = split.withColumn("line", F.coalesce(F.col("line"), visit_payload))
+    return staged(spark, split, root)
+
+
+def staged(spark: SparkSession, split: DataFrame, root: str) -> DataFrame:
+    """Write a split to the staging folder of ``root`` and read it back."""
     path = f"{root}/_staged"
     # Only rejected visits need their text later (as dead-letter payload).
     others = [c for c in split.columns if c != "line"]
@@ -150,20 +155,22 @@ def stage_split(spark: SparkSession, lines: DataFrame, root: str,
         .when(F.col("route").isNull(), F.lit(_EMPTY_PART))
         .otherwise(F.col("route"))
     )
-    staged = split.select(*others, F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
-                          feeds.alias(STAGE_PART))
-    overwrite_table(staged, path, partition_by=[STAGE_PART])
-    return spark.read.schema(staged.schema).parquet(path)
+    rows = split.select(*others, F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
+                        feeds.alias(STAGE_PART))
+    overwrite_table(rows, path, partition_by=[STAGE_PART])
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def run_batch(spark: SparkSession, lines: DataFrame, root: str, run_id: str | None = None,
               prior_reason: Column | None = None, visit_payload: Column | None = None,
-              granularity: str = "MONTH", schema: str | None = None, recreate: bool = False) -> BatchOutputs:
+              granularity: str = "MONTH", schema: str | None = None, recreate: bool = False,
+              replace_letters: bool = False) -> BatchOutputs:
     """Rebuild lake, star tables and dead letters from visit lines.
 
     ``granularity`` sets the partitions of the event tables.  With ``schema``
     the tables get lasting names in that schema of the catalog; ``recreate``
-    drops tables of these names first.
+    drops tables of these names first.  Dead letters of earlier runs stay
+    beside the new ones unless ``replace_letters`` is set.
 
     ``lines`` has (source_file, line_no, line).  ``prior_reason`` marks rows
     rejected before parsing (text that was not UTF-8) and ``visit_payload``
@@ -178,7 +185,7 @@ def run_batch(spark: SparkSession, lines: DataFrame, root: str, run_id: str | No
     split = stage_split(spark, lines, root, prior_reason, visit_payload)
     write_star(split, root, out, granularity)
     letters = ST.dead_letters(part(split, REJECT_PART, "invalid"))
-    path = write_dead_letters(letters, f"{root}/dead_letters", run_id)
+    path = write_dead_letters(letters, f"{root}/dead_letters", run_id, replace_letters)
     out.record("dead_letters", path, S.DEAD_LETTERS, fmt="json")
     if schema:
         out.offer(spark, schema, recreate)

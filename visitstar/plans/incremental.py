@@ -17,11 +17,13 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from visitstar import schemas as S
 from visitstar.operators import star as ST
+from visitstar.operators.recovery import split_with_recovery
 from visitstar.operators.validate import INVALID
-from visitstar.plans.batch import EVENT_CLUSTER, EVENT_TABLES, REJECT_PART, ROUTE_OF, SESSION_CLUSTER, part, stage_split
+from visitstar.plans.batch import EVENT_CLUSTER, EVENT_TABLES, REJECT_PART, ROUTE_OF, SESSION_CLUSTER, part, stage_split, staged
 from visitstar.sinks.tables import MONTH, overwrite_table, with_month
 
 LOAD = "load"
+RECOVERED = 0  # the load that holds recovered events; the first load of files has number 1
 COUNTS = ("lines", "sessions", "pageviews", "cart_adds", "purchases", "dead_letters")
 LEDGER = StructType([StructField("source_file", StringType()), *[StructField(c, LongType()) for c in COUNTS]])
 COMMITS = StructType([StructField("files", LongType())])
@@ -95,3 +97,25 @@ def new_visit_files(spark: SparkSession, pattern: str, root: str) -> list[str]:
     """Paths of the JSON-lines files that match ``pattern`` and aren't loaded into ``root`` yet; no file is opened for this."""
     found = spark.read.format("binaryFile").load(pattern).select(F.col("path").alias("source_file"))
     return [row.source_file for row in found.join(LoadedTables(spark, root).read("ledger"), "source_file", "left_anti").select("source_file").collect()]
+
+
+def recover_events(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
+    """Bring rejected events whose damage can be undone into the star tables, and leave the others as dead letters.
+
+    ``lines`` holds all files that are loaded into ``root`` (others are left
+    alone).  Recovered events are a load of their own, which every run of this
+    job replaces; so none is added twice, and a run that stopped is repeated.
+    Returns the recovered events.
+    """
+    loaded = LoadedTables(spark, root)
+    ledger = loaded.read("ledger").select("source_file", LOAD)
+    absent = ledger.join(lines.select("source_file"), "source_file", "left_anti").select("source_file").head(1)
+    if absent:
+        raise ValueError(f"the dead letters of {absent[0].source_file} would be lost: its lines are not given")
+    split = staged(spark, split_with_recovery(lines.join(ledger, "source_file")), root)
+    recovered = part(split, *ROUTE_OF.values()).where("recovered")
+    for name in EVENT_TABLES:
+        rows = with_month(ST.STAR_BUILDERS[name](recovered))
+        overwrite_table(rows, f"{root}/{name}/{LOAD}={RECOVERED}", partition_by=[MONTH], cluster_by=EVENT_CLUSTER, tiebreak=["timestamp"])
+    overwrite_table(ST.dead_letters(part(split, REJECT_PART, INVALID), keep=(LOAD,)), f"{root}/dead_letters", partition_by=[LOAD])
+    return recovered.select("source_file", "line_no", "event_index", "session_key", "route")

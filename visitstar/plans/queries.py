@@ -36,9 +36,10 @@ from visitstar.operators.fields import field_types as field_types_of
 from visitstar.operators.propensity import learn_propensity, score_propensity
 from visitstar.operators.sharing import pseudonymised
 from visitstar.plans import batch as B
+from visitstar.plans import corrections as CO
 from visitstar.plans import incremental as I
 from visitstar.sinks import catalog as C
-from visitstar.sinks.tables import PERIODS, new_run_id, overwrite_table, write_dead_letters
+from visitstar.sinks.tables import MONTH, PERIODS, new_run_id, overwrite_table, write_dead_letters
 from visitstar.sources.readers import read_table, spread, stream_table
 from visitstar.streaming import jobs as J
 from visitstar.streaming.messages import decode_visit_messages as _decode
@@ -181,6 +182,45 @@ def run_incremental(spark: SparkSession, folder: str) -> DataFrame:
     return loaded.read("ledger").select("source_file", *I.COUNTS)
 
 
+def recover_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the backlog, then bring rejected events whose damage can be undone into the star tables; the recovered events."""
+    root = new_work_dir(spark, "recover_events")
+    I.run_incremental(spark, _lines(spark, folder), root)
+    return I.recover_events(spark, _lines(spark, folder), root)
+
+
+RELOADED = "2024-07"
+
+
+def reload_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the star tables, then reload one month of the event tables from the backlog; rows per table and month."""
+    root = new_work_dir(spark, "reload_month")
+    overwrite_table(_sessions(spark, folder), f"{root}/sessions")
+    events = {"pageview_events": _pv(spark, folder), "addtocart_events": _cart(spark, folder), "purchase_events": _purchases(spark, folder)}
+    for name, rows in events.items():
+        B.write_event_table(rows, f"{root}/{name}", B.EVENT_CLUSTER)
+    CO.reload_month(spark, _lines(spark, folder), root, RELOADED)
+    months = [spark.read.parquet(f"{root}/{name}").select(F.lit(name).alias("table_name"), F.col(MONTH).cast("string").alias("month")) for name in events]
+    sessions = spark.read.parquet(f"{root}/sessions").select(F.lit("sessions").alias("table_name"), F.lit(None).cast("string").alias("month"))
+    return reduce(DataFrame.unionByName, months, sessions).groupBy("table_name", "month").agg(F.count(F.lit(1)).alias("rows"))
+
+
+# Users who ask to be erased, for the ready-made query.
+ERASED = "user_id LIKE '%7'"
+
+
+def erase_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the backlog, build all outputs, then erase the users whose id ends in 7; rows per output before and after."""
+    root = new_work_dir(spark, "erase_users")
+    CO.store_backlog(spark, _lines(spark, folder), root)
+    built = B.run_batch(spark, CO.read_backlog(spark, root), root)
+    overwrite_table(built.read(spark, "sessions").where(ERASED).select("user_id").distinct(), f"{root}-requests")
+    count = lambda out: {**{r.output: r.rows for r in out.counts(spark).collect()}, "backlog": CO.read_backlog(spark, root).count()}
+    before = count(built)
+    after = count(CO.erase_users(spark, spark.read.parquet(f"{root}-requests"), root))
+    return spark.createDataFrame([(name, n, after[name]) for name, n in before.items()], "output string, rows_before long, rows_after long")
+
+
 def recreate_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Store the event tables by month, then drop them and create them by day; rows per day."""
     root = new_work_dir(spark, "recreate_tables")

@@ -87,8 +87,11 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], fmt:
     )
 
 
-def write_dead_letters(rejects: DataFrame, folder: str, run_id: str) -> str:
-    """Write (level, reason, payload) as JSON lines to a new folder for this run."""
+def write_dead_letters(rejects: DataFrame, folder: str, run_id: str, replace: bool = False) -> str:
+    """Write (level, reason, payload) as JSON lines to a new folder for this run; with ``replace``, those of earlier runs go first."""
+    letters = rejects.select("level", "reason", "payload")
+    if replace:
+        letters.limit(0).write.mode("overwrite").json(folder)
     path = f"{folder.rstrip('/')}/run={run_id}"
-    rejects.select("level", "reason", "payload").write.mode("errorifexists").json(path)
+    letters.write.mode("errorifexists").json(path)
     return path
