@@ -50,13 +50,18 @@ def split_with_recovery(lines: DataFrame) -> DataFrame:
     elements = visit_elements(judge_visits(lines))
     keep = [c for c in elements.columns if c != "_e"]
     values = [c for c in EVENT_COLUMNS if c != "event_index"]
-    first = route_elements(elements.withColumn("_raw", F.col("_e")))
-    again = first.select(*keep, F.struct(*values).alias("_first"), F.when(F.col("route") == INVALID, F.col("_raw")).alias("_e"))
-    second = route_elements(again.withColumn("_e", _wrapped(F.col("_e"))), detail=_number_in_text)
+    first = _computed(route_elements(elements.withColumn("_raw", F.col("_e"))))
+    rejected = F.when(F.col("route") == INVALID, F.col("_raw"))
+    again = first.select(*keep, F.struct(*values).alias("_first"), _wrapped(rejected).alias("_e"))
+    second = _computed(route_elements(_computed(again), detail=_number_in_text))
     recovered = F.coalesce(F.col("route").isin(*S.EVENT_TYPES), F.lit(False))
-    judged = second.select(*keep, "_first", F.struct(*values).alias("_second"), recovered.alias("recovered"))
-    best = F.when(F.col("recovered"), F.col("_second")).otherwise(F.col("_first")).alias("_best")
-    return judged.select(*keep, "recovered", best).select(*keep, "recovered", "_best.*")
+    best = [F.when(recovered, F.col(c)).otherwise(F.col(f"_first.{c}")).alias(c) for c in values]
+    return second.select(*keep, recovered.alias("recovered"), *best)
+
+
+def _computed(df: DataFrame) -> DataFrame:
+    """The same rows through a generator, which keeps Spark from putting the columns' long expressions into each later use of them."""
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
 
 
 # --- Reference SQL (DuckDB dialect, tables registered as views by name) ---
