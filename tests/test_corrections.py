@@ -76,9 +76,9 @@ def test_recovered_events_are_added_once(spark, scratch, monkeypatch):
     I.recover_events(spark, lines, scratch)  # f1 isn't loaded yet and is left alone
     loaded = I.run_incremental(spark, lines, scratch)
     before = V.split_visits(lines).transform(ST.reject_summary).where("level = 'event'").agg(F.sum("rejects")).first()[0]
-    for at in (2, 4, 5):  # at the staged split comes nothing to undo; within the star tables and at the dead letters
+    for at in (1, 3, 4):  # within the star tables, and at the dead letters
         with monkeypatch.context() as patched:
-            failing(patched, I, "overwrite_table", at - 1)
+            failing(patched, I, "overwrite_table", at)
             with pytest.raises(InterruptedError):
                 I.recover_events(spark, lines, scratch)
     recovered = I.recover_events(spark, lines, scratch).count()

@@ -75,6 +75,7 @@ CASES = {
     "json null": (["null"], 0, 0, 1, {"malformed_json"}),
     "scalar": (['"visit"'], 0, 0, 1, {"malformed_json"}),
     "trailing text": ([text(visit()) + " x"], 0, 0, 1, {"malformed_json"}),
+    "end of an array": ([text(visit()) + end for end in (',0]{"b":2}', ' , 0 ]', ',"0"],[1', ",0]")], 0, 0, 4, {"malformed_json"}),
     "user absent": ([text(visit(_drop(["user_id"])))], 0, 0, 1, {"missing_field"}),
     "user null": ([text(visit(_set(["user_id"], None)))], 0, 0, 1, {"bad_type"}),
     "user numeric": ([text(visit(_set(["user_id"], 5678)))], 0, 0, 1, {"bad_type"}),

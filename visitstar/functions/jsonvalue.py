@@ -16,18 +16,24 @@ INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 # Names for any JSON number; decimals show up as DECIMAL(p,s).
 NUMBER_KINDS = INTEGER_KINDS + ("FLOAT", "DOUBLE")
 
+# An object, then a single value and the end of an array around both.
+_CLOSES_ARRAY = r"\}\s*,[^{}\[\]]*\]"
+
 
 def parse_json_object(text: Column) -> Column:
     """VARIANT of the text when it is exactly one JSON object, else NULL.
 
     The parser ignores what follows a complete value, so the text is read as
     the first of two array elements: only then is the second one found, and
-    neither a second document nor any other text hides behind the first.
+    neither a second document nor any other text hides behind the first.  A
+    text that closes this array itself, as in ``{},0]{}``, is no value of an
+    object and is caught by that.
     """
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
     first = field(pair, "$[0]")
     alone = (F.try_variant_get(pair, "$[1]", "string") == "0") & field(pair, "$[2]").isNull()
-    return F.when(alone & json_kind(first).startswith("OBJECT"), first)
+    inside = F.when(text.rlike(_CLOSES_ARRAY), F.try_parse_json(F.concat(F.lit('{"x":'), text, F.lit("}"))).isNotNull()).otherwise(True)
+    return F.when(alone & json_kind(first).startswith("OBJECT") & inside, first)
 
 
 def field(v: Column, path: str) -> Column:
