@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.test_growing_tables import STAR, failing, stored
+from visitstar.operators import lake as L
 from visitstar.operators import star as ST
 from visitstar.operators import validate as V
 from visitstar.operators.recovery import split_with_recovery
@@ -115,6 +116,13 @@ def test_only_the_chosen_month_is_reloaded(spark, scratch, monkeypatch):
         CO.reload_month(spark, right, scratch, "2024-7")
 
 
+def test_no_filter_parses_lines_again(spark):
+    lines, users = backlog(spark, visit("a"), "{broken", '["a"]'), spark.createDataFrame([("a",)], "user_id string")
+    for rows in (L.load_lake_typed(lines), CO.lines_of_others(lines, users)):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString().lower().replace("_", "")
+        assert "parsejson" in plan and not [line for line in plan.splitlines() if "filter" in line and "parsejson" in line]
+
+
 def test_nothing_of_erased_users_is_left(spark, scratch, monkeypatch):
     cart = {"event": event()}
     keep = [visit("ab", cart), visit(None, cart), '{"user_id": "ab", "a', '{"a', "", 'x "', visit("c", event(product_id="gone-1")), '{"user_id": 5}']

@@ -38,10 +38,14 @@ def load_lake_typed(lines: DataFrame, text: str = "line") -> DataFrame:
     Lines that are not one JSON object are skipped.  A value that does not
     fit its field becomes NULL and the rest of the visit survives.  Event
     times are ISO-8601 text read as UTC when zone-less.
+
+    A generator leaves out the other lines: a filter would parse each line once
+    for every use of the parsed value.
     """
     last_key_wins(lines.sparkSession)
-    doc = F.from_json(F.col(text), _VISIT_TEXT_TIME)
-    parsed = lines.where(parse_json_object(F.col(text)).isNotNull()).select(doc.alias("v")).select("v.*")
+    judged = lines.select(F.col(text).alias("_text"), parse_json_object(F.col(text)).isNotNull().alias("_object"))
+    visit = F.when(F.col("_object"), F.array(F.from_json("_text", _VISIT_TEXT_TIME)))
+    parsed = judged.select(F.explode(visit).alias("v")).select("v.*")
 
     def fix(e: Column) -> Column:
         ev = e["event"]

@@ -73,8 +73,9 @@ def lines_of_others(lines: DataFrame, users: DataFrame) -> DataFrame:
     doc = lines.withColumn("_doc", parse_json_object(F.col("line")))
     quoted = F.split("line", '"', -1)
     within = F.when(F.col("_doc").isNull() & (F.size(quoted) > 2), F.slice(quoted, 2, F.greatest(F.size(quoted) - 2, F.lit(0))))
-    named = doc.select(*lines.columns, as_string(field(F.col("_doc"), "$.user_id")).alias("_owner"), within.alias("_quoted"))
-    damaged = named.select("source_file", "line_no", F.explode("_quoted").alias("_user"))
+    named = doc.select(*lines.columns, as_string(field(F.col("_doc"), "$.user_id")).alias("_owner"))
+    # Exploding a column by name would add a filter on it, which parses each line several times more.
+    damaged = doc.select("source_file", "line_no", F.explode(within).alias("_user"))
     found = damaged.join(users, "_user", "left_semi").select(F.col("source_file").alias("_file"), F.col("line_no").alias("_no"))
     others = named.join(users, F.col("_owner") == F.col("_user"), "left_anti")
     return others.join(found, (F.col("source_file") == F.col("_file")) & (F.col("line_no") == F.col("_no")), "left_anti").select(*lines.columns)
