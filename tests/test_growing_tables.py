@@ -103,6 +103,22 @@ def ingest(spark, root: str, batches: int, start: int = 0) -> None:
         J.run_ingest(spark.readStream.schema(S.VISIT_MESSAGES).parquet(f"{root}/in"), root).await_done()
 
 
+def test_all_cores_parse_a_micro_batch_that_is_one_file(spark, scratch, monkeypatch):
+    tasks, split = [], J.split_visits
+
+    def counted(lines, **options):
+        tasks.append(lines.select(F.spark_partition_id()).distinct().count())
+        return split(lines, **options)
+
+    monkeypatch.setattr(J, "split_visits", counted)
+    ingest(spark, scratch, 1)
+    messages(spark, f"{scratch}/in", range(3, 300))
+    J.run_ingest(spark.readStream.schema(S.VISIT_MESSAGES).parquet(f"{scratch}/in"), scratch).await_done()
+    assert tasks[1] == spark.sparkContext.defaultParallelism
+    assert len(glob.glob(f"{scratch}/sessions/load_id=*/*.parquet")) == 2
+    assert sum(stored(lambda name: T.read_stream_table(spark, f"{scratch}/{name}", name), ["sessions"])["sessions"].values()) == 300
+
+
 def test_merging_keeps_rows_also_when_it_stops_and_the_ingest_goes_on(spark, scratch, monkeypatch):
     read = lambda name: T.read_stream_table(spark, f"{scratch}/{name}", name)
     ingest(spark, scratch, 4)
